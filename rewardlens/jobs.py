@@ -12,8 +12,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rewardlens.plans import audit, clean
+from rewardlens.plans import audit, clean, reports
+from rewardlens.plans import state as state_plans
 from rewardlens.sources.tables import read_table
+from rewardlens.sources.versioned import new_run_folder, publish, read_current, work_root
 
 # Default audit date for the jobs below; pass as_of=None to judge as of today.
 AUDIT_DATE = "2025-01-01"
@@ -81,3 +83,118 @@ def referral_rule_flags(spark: SparkSession, prefix: str, as_of: AsOf = AUDIT_DA
 
 def referral_audit_report(spark: SparkSession, prefix: str, as_of: AsOf = AUDIT_DATE) -> DataFrame:
     return audit.referral_report(enriched(spark, prefix), as_of)
+
+
+# ---------------------------------------------------------------- current state
+
+
+def _table_root(spark: SparkSession, name: str, root: str | None) -> str:
+    return root if root is not None else new_run_folder(work_root(spark), name)
+
+
+def latest_referral_state(spark: SparkSession, prefix: str, table_root: str | None = None) -> DataFrame:
+    """Current row per referral, published as a table keyed by referral_id and read back.
+
+    ``table_root`` defaults to a new folder under the session's checkpoint folder.
+    """
+    root = _table_root(spark, "latest_referral_state", table_root)
+    state = state_plans.latest_referral_state(clean.clean_user_referrals(read_table(spark, prefix, "user_referrals")))
+    publish(state, root, cluster_by="referral_id")
+    return read_current(spark, root)
+
+
+# Updates before this instant (UTC) form the base load; later ones arrive as the delta.
+DELTA_CUTOFF = dt.datetime(2025, 1, 1)
+
+
+def merge_referral_delta(
+    spark: SparkSession, prefix: str, table_root: str | None = None, cutoff: dt.datetime = DELTA_CUTOFF
+) -> DataFrame:
+    """Load the referrals updated before ``cutoff`` into a keyed table, then upsert the rest.
+
+    The base is published as the table's first version and the delta merged into
+    it as the next; the table read back holds each referral's current state.
+    """
+    root = _table_root(spark, "merge_referral_delta", table_root)
+    rows = clean.clean_user_referrals(read_table(spark, prefix, "user_referrals"))
+    base, delta = state_plans.split_by_update(rows, cutoff)
+    state_plans.publish_state(base, root)
+    state_plans.merge_delta(spark, root, delta)
+    return read_current(spark, root)
+
+
+def _latest_state(spark: SparkSession, prefix: str) -> DataFrame:
+    return state_plans.latest_referral_state(clean.clean_user_referrals(read_table(spark, prefix, "user_referrals")))
+
+
+# ---------------------------------------------------------------- report analytics
+
+
+def verdict_summary_by_status(spark: SparkSession, prefix: str, as_of: AsOf = AUDIT_DATE) -> DataFrame:
+    return reports.verdict_summary_by_status(audited(spark, prefix, as_of))
+
+
+def rule_hit_counts(spark: SparkSession, prefix: str, as_of: AsOf = AUDIT_DATE) -> DataFrame:
+    return reports.rule_hit_counts(audited(spark, prefix, as_of))
+
+
+def undecided_referral_reasons(spark: SparkSession, prefix: str, as_of: AsOf = AUDIT_DATE) -> DataFrame:
+    return reports.undecided_referral_reasons(audited(spark, prefix, as_of), as_of)
+
+
+def referrer_reward_summary(spark: SparkSession, prefix: str, as_of: AsOf = AUDIT_DATE) -> DataFrame:
+    return reports.referrer_reward_summary(audited(spark, prefix, as_of))
+
+
+def club_monthly_referrals(spark: SparkSession, prefix: str, as_of: AsOf = AUDIT_DATE) -> DataFrame:
+    return reports.club_monthly_referrals(audited(spark, prefix, as_of))
+
+
+def source_category_monthly(spark: SparkSession, prefix: str, as_of: AsOf = AUDIT_DATE) -> DataFrame:
+    return reports.source_category_monthly(audited(spark, prefix, as_of))
+
+
+def top_referrers_monthly(spark: SparkSession, prefix: str, as_of: AsOf = AUDIT_DATE) -> DataFrame:
+    return reports.top_referrers_monthly(audited(spark, prefix, as_of))
+
+
+def cross_year_month_matches(spark: SparkSession, prefix: str, as_of: AsOf = AUDIT_DATE) -> DataFrame:
+    return reports.cross_year_month_matches(audited(spark, prefix, as_of))
+
+
+def deleted_referrers_with_grants(spark: SparkSession, prefix: str) -> DataFrame:
+    return reports.deleted_referrers_with_grants(enriched(spark, prefix))
+
+
+def location_mismatch_referrals(spark: SparkSession, prefix: str, as_of: AsOf = AUDIT_DATE) -> DataFrame:
+    return reports.location_mismatch_referrals(audited(spark, prefix, as_of))
+
+
+def club_flow_matrix(spark: SparkSession, prefix: str, as_of: AsOf = AUDIT_DATE) -> DataFrame:
+    return reports.club_flow_matrix(audited(spark, prefix, as_of))
+
+
+def cumulative_reward_days_per_referrer(spark: SparkSession, prefix: str, as_of: AsOf = AUDIT_DATE) -> DataFrame:
+    return reports.cumulative_reward_days_per_referrer(audited(spark, prefix, as_of))
+
+
+def reward_days_liability_monthly(spark: SparkSession, prefix: str, as_of: AsOf = AUDIT_DATE) -> DataFrame:
+    return reports.reward_days_liability_monthly(audited(spark, prefix, as_of))
+
+
+def rolling_7day_referrals_per_club(spark: SparkSession, prefix: str, as_of: AsOf = AUDIT_DATE) -> DataFrame:
+    return reports.rolling_7day_referrals_per_club(audited(spark, prefix, as_of))
+
+
+# Seed of the review sample; change it to draw a different, equally repeatable sample.
+REVIEW_SEED = 20250101
+
+
+def sample_referrals_for_review(spark: SparkSession, prefix: str, seed: int = REVIEW_SEED, as_of: AsOf = AUDIT_DATE) -> DataFrame:
+    return reports.sample_referrals_for_review(referral_audit_report(spark, prefix, as_of), seed)
+
+
+def verdict_change_between_dates(
+    spark: SparkSession, prefix: str, as_of_a: AsOf = "2024-07-01", as_of_b: AsOf = AUDIT_DATE
+) -> DataFrame:
+    return reports.verdict_change_between_dates(enriched(spark, prefix), as_of_a, as_of_b)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -117,21 +118,29 @@ def enrich_referrals(clean: Mapping[str, DataFrame]) -> DataFrame:
     return df.select(*ENRICHED_COLUMNS)
 
 
+def earned_reward_conditions(as_of: str | dt.date | None) -> dict[str, Column]:
+    """The ten conditions of the earned-reward rule V1, by name, in rule order."""
+    d, s = F.col("reward_days"), F.col("referral_status")
+    t, r = F.col("transaction_at"), F.col("referral_at")
+    return {
+        "reward": d > 0,
+        "status": s == SUCCESSFUL,
+        "transaction_id": F.col("transaction_id").isNotNull(),
+        "paid": F.col("transaction_status") == "Paid",
+        "new": F.col("transaction_type") == "New",
+        "after": t > r,
+        "same_month": F.month(t) == F.month(r),
+        "active": F.col("membership_expired_date") > as_date(as_of),
+        "not_deleted": F.col("is_deleted") == F.lit(False),
+        "granted": F.col("is_reward_granted") == F.lit(True),
+    }
+
+
 def valid_rules(as_of: str | dt.date | None) -> dict[str, Column]:
     """V1 earned reward and V2 nothing owed, as possibly-NULL boolean columns."""
     d, s = F.col("reward_days"), F.col("referral_status")
-    t, r = F.col("transaction_at"), F.col("referral_at")
     return {
-        "v1": (d > 0)
-        & (s == SUCCESSFUL)
-        & F.col("transaction_id").isNotNull()
-        & (F.col("transaction_status") == "Paid")
-        & (F.col("transaction_type") == "New")
-        & (t > r)
-        & (F.month(t) == F.month(r))
-        & (F.col("membership_expired_date") > as_date(as_of))
-        & (F.col("is_deleted") == F.lit(False))
-        & (F.col("is_reward_granted") == F.lit(True)),
+        "v1": reduce(lambda a, b: a & b, earned_reward_conditions(as_of).values()),
         "v2": s.isin(PENDING, UNSUCCESSFUL) & d.isNull(),
     }
 
@@ -172,9 +181,9 @@ def source_category(source: Column, lead_category: Column) -> Column:
     return out
 
 
-def report_columns(audited: DataFrame) -> DataFrame:
-    """The 21 report columns after the row id, in report order."""
-    return audited.select(
+def report_exprs() -> list:
+    """The 21 report columns after the row id, in report order, as expressions over audited rows."""
+    return [
         "referral_id",
         "referral_source",
         source_category(F.col("referral_source"), F.col("lead_category")).alias("referral_source_category"),
@@ -196,7 +205,12 @@ def report_columns(audited: DataFrame) -> DataFrame:
         "updated_at",
         F.when(F.col("is_reward_granted"), F.col("log_created_at")).alias("reward_granted_at"),
         F.col("verdict").alias("is_business_logic_valid"),
-    )
+    ]
+
+
+def report_columns(audited: DataFrame) -> DataFrame:
+    """The 21 report columns after the row id, in report order."""
+    return audited.select(*report_exprs())
 
 
 def referral_report(enriched: DataFrame, as_of: str | dt.date | None = None) -> DataFrame:
@@ -260,13 +274,25 @@ LEFT JOIN clean_paid_transactions t ON r.transaction_id = t.transaction_id
 LEFT JOIN clean_lead_log d ON r.referee_id = d.lead_id AND r.referral_source = 'Lead'"""
 
 
+def earned_conditions_sql(as_of: str) -> dict[str, str]:
+    """The ten V1 conditions as DuckDB expressions over the enriched columns."""
+    return {
+        "reward": "reward_days > 0",
+        "status": "referral_status = 'Berhasil'",
+        "transaction_id": "transaction_id IS NOT NULL",
+        "paid": "transaction_status = 'Paid'",
+        "new": "transaction_type = 'New'",
+        "after": "transaction_at > referral_at",
+        "same_month": "month(transaction_at) = month(referral_at)",
+        "active": f"membership_expired_date > DATE '{as_of}'",
+        "not_deleted": "is_deleted = FALSE",
+        "granted": "is_reward_granted = TRUE",
+    }
+
+
 def audited_sql(as_of: str) -> str:
     """Enriched rows with the rule flags and verdict, as a SELECT over an ``enriched`` CTE."""
-    v1 = (
-        "(reward_days > 0 AND referral_status = 'Berhasil' AND transaction_id IS NOT NULL AND transaction_status = 'Paid' "
-        "AND transaction_type = 'New' AND transaction_at > referral_at AND month(transaction_at) = month(referral_at) "
-        f"AND membership_expired_date > DATE '{as_of}' AND is_deleted = FALSE AND is_reward_granted = TRUE)"
-    )
+    v1 = "(" + " AND ".join(f"({c})" for c in earned_conditions_sql(as_of).values()) + ")"
     rules = {
         "v1": v1,
         "v2": "(referral_status IN ('Menunggu', 'Tidak Berhasil') AND reward_days IS NULL)",
