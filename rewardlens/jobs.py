@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rewardlens.plans import audit, clean, reports
+from rewardlens.plans import audit, clean, referrals, reports
 from rewardlens.plans import state as state_plans
 from rewardlens.sources.tables import read_table
 from rewardlens.sources.versioned import new_run_folder, publish, read_current, work_root
@@ -198,3 +198,143 @@ def verdict_change_between_dates(
     spark: SparkSession, prefix: str, as_of_a: AsOf = "2024-07-01", as_of_b: AsOf = AUDIT_DATE
 ) -> DataFrame:
     return reports.verdict_change_between_dates(enriched(spark, prefix), as_of_a, as_of_b)
+
+
+# ---------------------------------------------------------------- table analytics
+
+
+def _clean(spark: SparkSession, prefix: str, name: str) -> DataFrame:
+    cleaners = {
+        "user_referrals": clean.clean_user_referrals,
+        "user_referral_logs": clean.clean_user_referral_logs,
+        "grant_log_rows": clean.grant_log_rows,
+        "user_logs": clean.clean_user_logs,
+        "paid_transactions": clean.clean_paid_transactions,
+        "lead_log": clean.clean_lead_log,
+        "lead_rows": clean.lead_rows,
+        "user_referral_statuses": clean.clean_statuses,
+        "referral_rewards": clean.clean_rewards,
+    }
+    raw = {"grant_log_rows": "user_referral_logs", "lead_rows": "lead_log"}.get(name, name)
+    return cleaners[name](read_table(spark, prefix, raw))
+
+
+def phone_number_normalization(spark: SparkSession, prefix: str) -> DataFrame:
+    return referrals.phone_number_normalization(_clean(spark, prefix, "user_logs"), _clean(spark, prefix, "user_referrals"))
+
+
+def duplicate_transaction_claims(spark: SparkSession, prefix: str) -> DataFrame:
+    return referrals.duplicate_transaction_claims(_clean(spark, prefix, "user_referrals"))
+
+
+def self_referral_suspects(spark: SparkSession, prefix: str) -> DataFrame:
+    return referrals.self_referral_suspects(_clean(spark, prefix, "user_referrals"), _clean(spark, prefix, "user_logs"))
+
+
+def shared_referee_phones(spark: SparkSession, prefix: str) -> DataFrame:
+    return referrals.shared_referee_phones(_clean(spark, prefix, "user_referrals"))
+
+
+def repeat_referrer_referee_pairs(spark: SparkSession, prefix: str) -> DataFrame:
+    return referrals.repeat_referrer_referee_pairs(_clean(spark, prefix, "user_referrals"))
+
+
+def lead_channel_conversion(spark: SparkSession, prefix: str) -> DataFrame:
+    return referrals.lead_channel_conversion(
+        _clean(spark, prefix, "lead_log"), _clean(spark, prefix, "user_referrals"), _clean(spark, prefix, "user_referral_statuses")
+    )
+
+
+def lead_multi_channel_touch(spark: SparkSession, prefix: str) -> DataFrame:
+    return referrals.lead_multi_channel_touch(_clean(spark, prefix, "lead_rows"), _clean(spark, prefix, "lead_log"))
+
+
+def multi_profile_members(spark: SparkSession, prefix: str) -> DataFrame:
+    return referrals.multi_profile_members(_clean(spark, prefix, "user_logs"))
+
+
+def reward_revocations(spark: SparkSession, prefix: str) -> DataFrame:
+    return referrals.reward_revocations(_clean(spark, prefix, "grant_log_rows"))
+
+
+def successful_without_log(spark: SparkSession, prefix: str) -> DataFrame:
+    return referrals.successful_without_log(
+        _clean(spark, prefix, "user_referrals"),
+        _clean(spark, prefix, "user_referral_statuses"),
+        _clean(spark, prefix, "referral_rewards"),
+        _clean(spark, prefix, "grant_log_rows"),
+    )
+
+
+def logs_before_referral(spark: SparkSession, prefix: str) -> DataFrame:
+    return referrals.logs_before_referral(_clean(spark, prefix, "grant_log_rows"), _clean(spark, prefix, "user_referrals"))
+
+
+def transaction_status_changes(spark: SparkSession, prefix: str) -> DataFrame:
+    return referrals.transaction_status_changes(_clean(spark, prefix, "paid_transactions"))
+
+
+def reward_grant_latency(spark: SparkSession, prefix: str) -> DataFrame:
+    return referrals.reward_grant_latency(
+        _clean(spark, prefix, "user_referrals"), _clean(spark, prefix, "user_referral_logs"), _clean(spark, prefix, "paid_transactions")
+    )
+
+
+def referrer_cohort_retention(spark: SparkSession, prefix: str) -> DataFrame:
+    return referrals.referrer_cohort_retention(_clean(spark, prefix, "user_referrals"))
+
+
+def weekday_hour_heatmap(spark: SparkSession, prefix: str) -> DataFrame:
+    return referrals.weekday_hour_heatmap(_latest_state(spark, prefix))
+
+
+def time_to_status_update(spark: SparkSession, prefix: str) -> DataFrame:
+    return referrals.time_to_status_update(_latest_state(spark, prefix), _clean(spark, prefix, "user_referral_statuses"))
+
+
+def unclaimed_transactions_monthly(spark: SparkSession, prefix: str) -> DataFrame:
+    return referrals.unclaimed_transactions_monthly(_clean(spark, prefix, "paid_transactions"), _clean(spark, prefix, "user_referrals"))
+
+
+def status_reward_matrix(spark: SparkSession, prefix: str) -> DataFrame:
+    return referrals.status_reward_matrix(
+        _latest_state(spark, prefix), _clean(spark, prefix, "user_referral_statuses"), _clean(spark, prefix, "referral_rewards")
+    )
+
+
+def pending_referral_aging(spark: SparkSession, prefix: str, as_of: AsOf = AUDIT_DATE) -> DataFrame:
+    return referrals.pending_referral_aging(_latest_state(spark, prefix), _clean(spark, prefix, "user_referral_statuses"), as_of)
+
+
+def expiring_referrers_with_pending(spark: SparkSession, prefix: str, as_of: AsOf = AUDIT_DATE) -> DataFrame:
+    return referrals.expiring_referrers_with_pending(
+        _latest_state(spark, prefix), _clean(spark, prefix, "user_referral_statuses"), _clean(spark, prefix, "user_logs"), as_of
+    )
+
+
+def referees_became_members(spark: SparkSession, prefix: str) -> DataFrame:
+    return referrals.referees_became_members(_clean(spark, prefix, "user_referrals"), _clean(spark, prefix, "user_logs"))
+
+
+def referral_to_purchase_lag(spark: SparkSession, prefix: str) -> DataFrame:
+    return referrals.referral_to_purchase_lag(_clean(spark, prefix, "user_referrals"), _clean(spark, prefix, "paid_transactions"))
+
+
+def approx_lag_quantiles(spark: SparkSession, prefix: str) -> DataFrame:
+    return referrals.approx_lag_quantiles(_clean(spark, prefix, "user_referrals"), _clean(spark, prefix, "paid_transactions"))
+
+
+def approx_distinct_referees_per_club(spark: SparkSession, prefix: str) -> DataFrame:
+    return referrals.approx_distinct_referees_per_club(_clean(spark, prefix, "user_referrals"), _clean(spark, prefix, "user_logs"))
+
+
+def heavy_hitter_referrers(spark: SparkSession, prefix: str) -> DataFrame:
+    return referrals.heavy_hitter_referrers(_latest_state(spark, prefix))
+
+
+def zone_order_inversions(spark: SparkSession, prefix: str) -> DataFrame:
+    return referrals.zone_order_inversions(_clean(spark, prefix, "user_referrals"), _clean(spark, prefix, "paid_transactions"))
+
+
+def referee_entity_resolution(spark: SparkSession, prefix: str) -> DataFrame:
+    return referrals.referee_entity_resolution(_clean(spark, prefix, "user_referrals"))

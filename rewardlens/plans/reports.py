@@ -226,7 +226,7 @@ def sample_referrals_for_review(report: DataFrame, seed: int) -> DataFrame:
     give the same sample on any cluster layout.
     """
     label = verdict_label(F.col("is_business_logic_valid"))
-    uniform = (F.xxhash64(F.lit(seed), F.col("referral_details_id")) & F.lit((1 << 53) - 1)).cast("double") / F.lit(float(1 << 53))
+    uniform = F.xxhash64(F.lit(seed), F.col("referral_details_id")).bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / F.lit(float(1 << 53))
     rate = F.when(label == "valid", REVIEW_RATES["valid"]).when(label == "invalid", REVIEW_RATES["invalid"]).otherwise(REVIEW_RATES["undecided"])
     return report.filter(uniform < rate).select("referral_details_id", "referral_id", label.alias("verdict"))
 
