@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rewardlens.plans import audit, clean, referrals, reports
+from rewardlens.plans import audit, clean, quality, referrals, reports
 from rewardlens.plans import state as state_plans
 from rewardlens.sources.tables import read_table
 from rewardlens.sources.versioned import new_run_folder, publish, read_current, work_root
@@ -338,3 +338,60 @@ def zone_order_inversions(spark: SparkSession, prefix: str) -> DataFrame:
 
 def referee_entity_resolution(spark: SparkSession, prefix: str) -> DataFrame:
     return referrals.referee_entity_resolution(_clean(spark, prefix, "user_referrals"))
+
+
+# ---------------------------------------------------------------- data quality
+
+
+def data_quality_profile(spark: SparkSession, prefix: str, table_root: str | None = None) -> DataFrame:
+    """Profile every column of the seven raw exports and publish it as this run's profile table."""
+    root = _table_root(spark, "data_quality_profile", table_root)
+    publish(quality.data_quality_profile(_all_raw(spark, prefix)), root)
+    return read_current(spark, root)
+
+
+def quarantine_bad_referrals(spark: SparkSession, prefix: str, table_root: str | None = None) -> DataFrame:
+    """Route unauditable referral rows to a quarantine table and the rest to a passing table.
+
+    Both are published under ``table_root`` (``quarantine`` and ``passing``);
+    the quarantined rows are returned.
+    """
+    root = _table_root(spark, "quarantine_bad_referrals", table_root)
+    bad, good = quality.quarantine_split(
+        read_table(spark, prefix, "user_referrals"), _clean(spark, prefix, "user_referral_statuses"), _clean(spark, prefix, "referral_rewards")
+    )
+    publish(bad, f"{root}/quarantine")
+    publish(good, f"{root}/passing")
+    return read_current(spark, f"{root}/quarantine")
+
+
+def referential_integrity_report(spark: SparkSession, prefix: str) -> DataFrame:
+    names = ("user_referrals", "grant_log_rows", "user_logs", "user_referral_statuses", "referral_rewards", "paid_transactions", "lead_log")
+    return quality.referential_integrity_report({n: _clean(spark, prefix, n) for n in names})
+
+
+def value_vocabularies(spark: SparkSession, prefix: str) -> DataFrame:
+    return quality.value_vocabularies(_raw(spark, prefix, "paid_transactions", "user_referrals", "lead_log", "user_logs"))
+
+
+def report_row_multiplicity(spark: SparkSession, prefix: str) -> DataFrame:
+    raw = _all_raw(spark, prefix)
+    cleaned = audit.clean_all(raw)
+    return quality.report_row_multiplicity(cleaned, audit.enrich_referrals(cleaned))
+
+
+def ingest_raw_exports(spark: SparkSession, prefix: str, table_root: str | None = None, fmt: str = "parquet") -> DataFrame:
+    """Land the seven raw exports (Parquet or headed CSV) as columnar tables and summarize the load.
+
+    Each table is read with its declared columns (a mismatch fails the run),
+    published as a new version under ``table_root/<table>``, and counted from
+    what was written.
+    """
+    from rewardlens.sources.tables import TABLE_NAMES
+
+    root = _table_root(spark, "ingest_raw_exports", table_root)
+    landed = {}
+    for name in TABLE_NAMES:
+        publish(read_table(spark, prefix, name, fmt), f"{root}/{name}")
+        landed[name] = read_current(spark, f"{root}/{name}")
+    return quality.load_summary(landed)
