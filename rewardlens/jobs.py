@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rewardlens.plans import audit, clean, quality, referrals, reports
+from rewardlens.plans import audit, clean, graphs, quality, referrals, reports
 from rewardlens.plans import state as state_plans
 from rewardlens.sources.tables import read_table
 from rewardlens.sources.versioned import new_run_folder, publish, read_current, work_root
@@ -395,3 +395,18 @@ def ingest_raw_exports(spark: SparkSession, prefix: str, table_root: str | None
         publish(read_table(spark, prefix, name, fmt), f"{root}/{name}")
         landed[name] = read_current(spark, f"{root}/{name}")
     return quality.load_summary(landed)
+
+
+# ---------------------------------------------------------------- referral graph
+
+
+def referral_chain_depth(spark: SparkSession, prefix: str) -> DataFrame:
+    return graphs.referral_chain_depth(_clean(spark, prefix, "user_referrals"))
+
+
+def referral_network_components(spark: SparkSession, prefix: str) -> DataFrame:
+    return graphs.referral_network_components(_clean(spark, prefix, "user_referrals"), _clean(spark, prefix, "user_logs"))
+
+
+def referrer_influence_rank(spark: SparkSession, prefix: str) -> DataFrame:
+    return graphs.referrer_influence_rank(_clean(spark, prefix, "user_referrals"))
