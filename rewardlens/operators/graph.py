@@ -13,8 +13,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rounds between checkpoints of an iterative state.
-CHECKPOINT_EVERY = 5
+# Rounds between checkpoints of the reachability state.
+CHECKPOINT_EVERY = 4
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the session's checkpoint folder and continue from the written copy.
+
+    Each round's input is itself a checkpoint, so the second pass a reliable
+    checkpoint makes over its input re-reads files and one round of work only.
+    """
+    return df.checkpoint()
 
 
 def reach_levels(edges: DataFrame, sources: DataFrame, max_rounds: int = 10_000) -> DataFrame:
@@ -24,96 +33,84 @@ def reach_levels(edges: DataFrame, sources: DataFrame, max_rounds: int = 10_000)
     reaches itself at depth 0. Pairs already reached are never expanded again,
     so cycles end the search.
     """
-    seen = sources.select(F.col("node").alias("source"), "node", F.lit(0).alias("depth")).distinct().checkpoint()
+    seen = cut_lineage(sources.select(F.col("node").alias("source"), "node", F.lit(0).alias("depth")).distinct())
     frontier = seen
     depth = 0
     while depth < max_rounds:
         depth += 1
-        step = (
+        step = cut_lineage(
             frontier.join(edges, frontier["node"] == edges["src"])
             .select("source", F.col("dst").alias("node"))
             .distinct()
             .join(seen.select("source", "node"), ["source", "node"], "left_anti")
             .withColumn("depth", F.lit(depth))
-            .checkpoint()
         )
         if step.isEmpty():
             break
         seen = seen.unionByName(step)
         if depth % CHECKPOINT_EVERY == 0:
-            seen = seen.checkpoint()
+            seen = cut_lineage(seen)
         frontier = step
     return seen
 
 
 def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Smallest labelled node per connected component, by label propagation.
+    """Smallest labelled node per connected component, by label propagation with shortcuts.
 
     ``edges`` has columns u, v (undirected); ``nodes`` has node and label, where
     label is the node's own id, or NULL for helper nodes that connect others but
-    must never name a component. Returns (node, component) for every node.
+    must never name a component. Each round a node takes the smallest label among
+    itself and its neighbours, then jumps to the label of its label (pointer
+    jumping), which halves remaining distances and ends in about log(diameter)
+    rounds. Labels are always ids of the same component and only decrease.
+    Returns (node, component) for every node.
     """
-    both = edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct().checkpoint()
-    labels = nodes.select("node", F.col("label").alias("component")).checkpoint()
+    both = cut_lineage(edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct())
+    labels = cut_lineage(nodes.select("node", F.col("label").alias("component")))
     while True:
         offered = both.join(labels, both["u"] == labels["node"]).groupBy(F.col("v").alias("_n")).agg(F.min("component").alias("_offer"))
-        nxt = labels.join(offered, labels["node"] == offered["_n"], "left").select(
-            "node",
-            F.when(F.col("component").isNull(), F.col("_offer"))
-            .when(F.col("_offer").isNull(), F.col("component"))
-            .otherwise(F.least("component", "_offer"))
-            .alias("component"),
-            F.coalesce(F.col("_offer") < F.col("component"), F.col("component").isNull() & F.col("_offer").isNotNull()).alias("_changed"),
-        ).checkpoint()
-        labels = nxt.select("node", "component")
-        if nxt.filter(F.col("_changed")).isEmpty():
+        moved = labels.join(offered, labels["node"] == offered["_n"], "left").select(
+            "node", "component", F.least("component", "_offer").alias("_step")
+        )
+        hop = labels.select(F.col("node").alias("_via"), F.col("component").alias("_jump"))
+        nxt = cut_lineage(
+            moved.join(hop, moved["_step"] == hop["_via"], "left").select("node", "component", F.least("_step", "_jump").alias("_new"))
+        )
+        changed = F.coalesce(F.col("_new") < F.col("component"), F.col("component").isNull() & F.col("_new").isNotNull())
+        labels = nxt.select("node", F.col("_new").alias("component"))
+        if nxt.filter(changed).isEmpty():
             return labels
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, max_rounds: int = 500) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-13, max_rounds: int = 1000) -> DataFrame:
     """PageRank over distinct directed edges (src, dst), ranks summing to 1.
 
-    rank(v) = (1 - d)/N + d * (sum over u->v of rank(u)/outdeg(u) + dangling mass / N),
-    iterated from the uniform vector until the L1 change of a round is below
-    ``tolerance`` (tested every few rounds, when the state is checkpointed). The dangling mass and N are one-row aggregates joined back,
-    so no value passes through the driver except the convergence test.
+    The fixed point of rank(v) = (1 - d)/N + d * (sum over u->v of rank(u)/outdeg(u)
+    + dangling mass / N) is proportional to the solution of
+    x(v) = 1 + d * sum over u->v of x(u)/outdeg(u): substituting rank = c * x
+    leaves the constant c = ((1 - d) + d * dangling mass) / N, and the ranks
+    sum to 1 when c = 1 / sum(x). Iterating x removes the global dangling term
+    from every round, and on an acyclic graph it is exact after (longest path + 1)
+    rounds; cycles converge geometrically. Rounds stop when the L1 change is at
+    most ``tolerance`` times sum(x).
     """
     nodes = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct()
     out_deg = edges.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("_out"))
-    info = nodes.join(out_deg, "node", "left").withColumn("_out", F.coalesce("_out", F.lit(0))).checkpoint()
-    size = info.agg(F.count(F.lit(1)).cast("double").alias("_N")).withColumn("_one", F.lit(0)).checkpoint()
-    ranks = info.withColumn("_one", F.lit(0)).join(F.broadcast(size), "_one").select("node", "_out", (F.lit(1.0) / F.col("_N")).alias("rank"))
-    ranks = ranks.checkpoint()
-    links = edges.join(info.select(F.col("node").alias("src"), "_out"), "src").checkpoint()
-    for round_no in range(1, max_rounds + 1):
-        contrib = (
-            links.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.sum(F.col("rank") / F.col("_out")).alias("_in"))
+    links = edges.join(out_deg.select(F.col("node").alias("src"), "_out"), "src").select("src", "dst", (F.lit(damping) / F.col("_out")).alias("_w"))
+    links = cut_lineage(links)
+    x = cut_lineage(nodes.select("node", F.lit(1.0).alias("x")))
+    for _ in range(max_rounds):
+        inflow = links.join(x.select(F.col("node").alias("src"), "x"), "src").groupBy(F.col("dst").alias("node")).agg(
+            F.sum(F.col("_w") * F.col("x")).alias("_in")
         )
-        dangling = ranks.filter(F.col("_out") == 0).agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("_dangling")).withColumn("_one", F.lit(0))
-        shared = dangling.join(size, "_one")
-        nxt = (
-            ranks.select("node", "_out", F.col("rank").alias("_old"))
-            .join(contrib, "node", "left")
-            .withColumn("_one", F.lit(0))
-            .join(F.broadcast(shared), "_one")
-            .select(
-                "node",
-                "_out",
-                "_old",
-                (
-                    F.lit(1.0 - damping) / F.col("_N")
-                    + F.lit(damping) * (F.coalesce(F.col("_in"), F.lit(0.0)) + F.col("_dangling") / F.col("_N"))
-                ).alias("rank"),
-            )
+        nxt = cut_lineage(
+            x.select("node", F.col("x").alias("_old"))
+            .join(inflow, "node", "left")
+            .select("node", "_old", (F.lit(1.0) + F.coalesce(F.col("_in"), F.lit(0.0))).alias("x"))
         )
-        ranks = nxt.select("node", "_out", "rank")
-        if round_no % CHECKPOINT_EVERY and round_no < max_rounds:
-            continue
-        nxt = nxt.checkpoint()
-        ranks = nxt.select("node", "_out", "rank")
-        change = nxt.agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0]
-        if change is None or change < tolerance:
+        change, total = nxt.agg(F.sum(F.abs(F.col("x") - F.col("_old"))), F.sum("x")).first()
+        x = nxt.select("node", "x")
+        if not change or change <= tolerance * total:
             break
-    return ranks.select("node", "rank")
+    total = x.agg(F.sum("x").alias("_total")).withColumn("_one", F.lit(0))
+    return x.withColumn("_one", F.lit(0)).join(F.broadcast(total), "_one").select("node", (F.col("x") / F.col("_total")).alias("rank"))

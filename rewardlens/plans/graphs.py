@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rewardlens.functions.phone import normalize_phone
-from rewardlens.operators.graph import connected_components, pagerank, reach_levels
+from rewardlens.operators.graph import connected_components, cut_lineage, pagerank, reach_levels
 
 
 def referral_edges(referrals: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def referral_edges(referrals: DataFrame) -> DataFrame:
 
 def referral_chain_depth(referrals: DataFrame) -> DataFrame:
     """Per node reachable from a root referrer: the fewest referral steps from a root and how many roots reach it."""
-    edges = referral_edges(referrals).checkpoint()
+    edges = cut_lineage(referral_edges(referrals))
     targets = edges.select(F.col("dst").alias("node")).distinct()
     roots = edges.select(F.col("src").alias("node")).distinct().join(targets, "node", "left_anti")
     levels = reach_levels(edges, roots)
@@ -37,10 +37,12 @@ def referral_chain_depth(referrals: DataFrame) -> DataFrame:
 
 def referral_network_components(referrals: DataFrame, users: DataFrame) -> DataFrame:
     """Connected groups of ids linked by referrals or by a shared normalized phone number."""
-    ref_edges = referrals.filter(F.col("referrer_id").isNotNull() & F.col("referee_id").isNotNull()).select(
-        F.col("referrer_id").alias("u"), F.col("referee_id").alias("v")
+    ref_edges = cut_lineage(
+        referrals.filter(F.col("referrer_id").isNotNull() & F.col("referee_id").isNotNull())
+        .select(F.col("referrer_id").alias("u"), F.col("referee_id").alias("v"))
+        .distinct()
     )
-    phones = (
+    phones = cut_lineage(
         referrals.select(F.col("referee_id").alias("id"), normalize_phone(F.col("referee_phone")).alias("phone"))
         .unionByName(users.select(F.col("user_id").alias("id"), normalize_phone(F.col("phone_number")).alias("phone")))
         .filter(F.col("id").isNotNull() & F.col("phone").isNotNull())
@@ -48,9 +50,9 @@ def referral_network_components(referrals: DataFrame, users: DataFrame) -> DataF
     )
     shared = phones.groupBy("phone").agg(F.count(F.lit(1)).alias("_ids")).filter(F.col("_ids") >= 2).select("phone")
     phone_edges = phones.join(shared, "phone").select(F.col("id").alias("u"), F.concat(F.lit("\u0000phone:"), "phone").alias("v"))
-    edges = ref_edges.unionByName(phone_edges).distinct().checkpoint()
+    edges = ref_edges.unionByName(phone_edges).distinct()
     people = ref_edges.select(F.col("u").alias("node")).unionByName(ref_edges.select(F.col("v").alias("node")))
-    people = people.unionByName(phones.join(shared, "phone").select(F.col("id").alias("node"))).distinct()
+    people = cut_lineage(people.unionByName(phones.join(shared, "phone").select(F.col("id").alias("node"))).distinct())
     helpers = phone_edges.select(F.col("v").alias("node")).distinct()
     nodes = people.withColumn("label", F.col("node")).unionByName(helpers.withColumn("label", F.lit(None).cast("string")))
     labels = connected_components(edges, nodes)
@@ -61,7 +63,7 @@ def referral_network_components(referrals: DataFrame, users: DataFrame) -> DataF
 
 def referrer_influence_rank(referrals: DataFrame) -> DataFrame:
     """PageRank over referee -> referrer edges, with each node's number of distinct referees."""
-    edges = referral_edges(referrals).select(F.col("dst").alias("src"), F.col("src").alias("dst")).checkpoint()
+    edges = cut_lineage(referral_edges(referrals).select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     ranks = pagerank(edges)
     referees = edges.groupBy(F.col("dst").alias("node")).agg(F.count(F.lit(1)).alias("referees"))
     return ranks.join(referees, "node", "left").select(
