@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rewardlens.plans import audit, clean, graphs, quality, referrals, reports
 from rewardlens.plans import state as state_plans
 from rewardlens.sources.tables import read_table
+from rewardlens.streaming import referral_streams as streams
 from rewardlens.sources.versioned import new_run_folder, publish, read_current, work_root
 
 # Default audit date for the jobs below; pass as_of=None to judge as of today.
@@ -410,3 +411,61 @@ def referral_network_components(spark: SparkSession, prefix: str) -> DataFrame:
 
 def referrer_influence_rank(spark: SparkSession, prefix: str) -> DataFrame:
     return graphs.referrer_influence_rank(_clean(spark, prefix, "user_referrals"))
+
+
+# ---------------------------------------------------------------- streams
+
+
+def _stream_work(spark: SparkSession, name: str, work_dir: str | None) -> str:
+    return work_dir if work_dir is not None else new_run_folder(work_root(spark), name)
+
+
+def stream_transaction_dedup(spark: SparkSession, prefix: str, work_dir: str | None = None) -> DataFrame:
+    """Purchases read as a stream, each distinct row emitted once, cleaned."""
+    work = _stream_work(spark, "stream_transaction_dedup", work_dir)
+    return streams.transaction_dedup(spark, streams.table_stream(spark, streams.export_glob(prefix, "paid_transactions"), "paid_transactions"), work)
+
+
+def stream_referral_audit_append(spark: SparkSession, prefix: str, work_dir: str | None = None, as_of: AsOf = AUDIT_DATE) -> DataFrame:
+    """Referrals read as a stream, judged against the other six tables and appended to the report."""
+    work = _stream_work(spark, "stream_referral_audit_append", work_dir)
+    others = _raw(spark, prefix, "user_referral_logs", "user_logs", "user_referral_statuses", "referral_rewards", "paid_transactions", "lead_log")
+    others["user_referrals"] = read_table(spark, prefix, "user_referrals")
+    source = streams.table_stream(spark, streams.export_glob(prefix, "user_referrals"), "user_referrals")
+    return streams.referral_audit_append(spark, source, others, work, as_of)
+
+
+def stream_hourly_referral_counts(spark: SparkSession, prefix: str, work_dir: str | None = None) -> DataFrame:
+    work = _stream_work(spark, "stream_hourly_referral_counts", work_dir)
+    return streams.hourly_referral_counts(spark, streams.table_stream(spark, streams.export_glob(prefix, "user_referrals"), "user_referrals"), work)
+
+
+def stream_daily_paid_by_location(spark: SparkSession, prefix: str, work_dir: str | None = None) -> DataFrame:
+    work = _stream_work(spark, "stream_daily_paid_by_location", work_dir)
+    return streams.daily_paid_by_location(
+        spark, streams.table_stream(spark, streams.export_glob(prefix, "paid_transactions"), "paid_transactions"), work
+    )
+
+
+def stream_referral_upsert_sink(spark: SparkSession, prefix: str, work_dir: str | None = None) -> DataFrame:
+    work = _stream_work(spark, "stream_referral_upsert_sink", work_dir)
+    return streams.referral_upsert_sink(spark, streams.table_stream(spark, streams.export_glob(prefix, "user_referrals"), "user_referrals"), work)
+
+
+def stream_latest_grant_state(spark: SparkSession, prefix: str, work_dir: str | None = None) -> DataFrame:
+    work = _stream_work(spark, "stream_latest_grant_state", work_dir)
+    return streams.latest_grant_state(
+        spark, streams.table_stream(spark, streams.export_glob(prefix, "user_referral_logs"), "user_referral_logs"), work
+    )
+
+
+def stream_revocation_alerts(spark: SparkSession, prefix: str, work_dir: str | None = None) -> DataFrame:
+    work = _stream_work(spark, "stream_revocation_alerts", work_dir)
+    return streams.revocation_alerts(
+        spark, streams.table_stream(spark, streams.export_glob(prefix, "user_referral_logs"), "user_referral_logs"), work
+    )
+
+
+def stream_referrer_burst_sessions(spark: SparkSession, prefix: str, work_dir: str | None = None) -> DataFrame:
+    work = _stream_work(spark, "stream_referrer_burst_sessions", work_dir)
+    return streams.referrer_burst_sessions(spark, streams.table_stream(spark, streams.export_glob(prefix, "user_referrals"), "user_referrals"), work)

@@ -16,6 +16,7 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def _commits(spark: SparkSession, root: str) -> DataFrame | None:
@@ -66,6 +67,24 @@ def publish(df: DataFrame, root: str, version: int | None = None, fmt: str = "pa
     return version
 
 
+def append_part(df: DataFrame, root: str, part: int) -> None:
+    """Add ``df`` as part number ``part`` of the append log at ``root``; a part already committed is skipped."""
+    publish(df, root, version=part)
+
+
+def read_all_parts(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    """Every committed part of the append log at ``root`` (one folder per part), as one DataFrame."""
+    commits = _commits(spark, root)
+    folders = (
+        []
+        if commits is None
+        else [r["folder"] for r in commits.groupBy("version").agg(F.min("folder").alias("folder")).collect()]
+    )
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*folders)
+
+
 def read_current(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame:
     """The newest committed version of the table at ``root``."""
     last = latest_commit(spark, root)
