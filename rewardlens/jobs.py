@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rewardlens.plans import audit, clean, graphs, quality, referrals, reports
+from rewardlens.plans import audit, clean, graphs, models, quality, referrals, reports
 from rewardlens.plans import state as state_plans
 from rewardlens.sources.tables import read_table
 from rewardlens.streaming import referral_streams as streams
@@ -469,3 +469,55 @@ def stream_revocation_alerts(spark: SparkSession, prefix: str, work_dir: str | N
 def stream_referrer_burst_sessions(spark: SparkSession, prefix: str, work_dir: str | None = None) -> DataFrame:
     work = _stream_work(spark, "stream_referrer_burst_sessions", work_dir)
     return streams.referrer_burst_sessions(spark, streams.table_stream(spark, streams.export_glob(prefix, "user_referrals"), "user_referrals"), work)
+
+
+# ---------------------------------------------------------------- history, forecasts, models
+
+
+def member_profile_history(
+    spark: SparkSession, prefix: str, table_root: str | None = None, export_date: dt.date = dt.date.fromisoformat(AUDIT_DATE)
+) -> DataFrame:
+    """Fold the profile export of ``export_date`` into a type-2 history table and read it back.
+
+    With an existing ``table_root`` the export is merged into the stored history;
+    otherwise a new history starts in a fresh folder under the checkpoint folder.
+    """
+    root = _table_root(spark, "member_profile_history", table_root)
+    try:
+        history = read_current(spark, root)
+    except FileNotFoundError:
+        history = None
+    merged = models.merge_profile_export(history, _clean(spark, prefix, "user_logs"), export_date)
+    publish(merged, root)
+    return read_current(spark, root).select(*models.HISTORY_COLUMNS)
+
+
+def monthly_reward_days_forecast(spark: SparkSession, prefix: str, as_of: AsOf = AUDIT_DATE) -> DataFrame:
+    return models.monthly_reward_days_forecast(audited(spark, prefix, as_of))
+
+
+def _success_features(spark: SparkSession, prefix: str) -> DataFrame:
+    return models.referral_features(
+        _latest_state(spark, prefix), _clean(spark, prefix, "user_referral_statuses"), _clean(spark, prefix, "user_logs"), _clean(spark, prefix, "lead_log")
+    )
+
+
+def referral_success_model(spark: SparkSession, prefix: str) -> DataFrame:
+    """Success probability of each pending referral, from a model trained on decided ones.
+
+    The held-out area under the ROC curve is attached as a column, so each
+    scoring run carries the quality of the model that produced it.
+    """
+    from pyspark.sql import functions as F
+
+    scores, auc = models.referral_success_model(_success_features(spark, prefix))
+    return scores.withColumn("holdout_auc", F.lit(auc))
+
+
+def referrer_anomaly_scores(spark: SparkSession, prefix: str) -> DataFrame:
+    refs = _clean(spark, prefix, "user_referrals")
+    bursts = streams.burst_sessions(refs.filter(refs["referrer_id"].isNotNull() & refs["referral_id"].isNotNull() & refs["referral_at"].isNotNull()))
+    features = models.referrer_anomaly_features(
+        refs, _clean(spark, prefix, "user_logs"), _clean(spark, prefix, "paid_transactions"), _clean(spark, prefix, "grant_log_rows"), bursts
+    )
+    return models.referrer_anomaly_scores(features)
