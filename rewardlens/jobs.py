@@ -521,3 +521,23 @@ def referrer_anomaly_scores(spark: SparkSession, prefix: str) -> DataFrame:
         refs, _clean(spark, prefix, "user_logs"), _clean(spark, prefix, "paid_transactions"), _clean(spark, prefix, "grant_log_rows"), bursts
     )
     return models.referrer_anomaly_scores(features)
+
+
+# ---------------------------------------------------------------- end to end
+
+
+def audit_end_to_end(spark: SparkSession, prefix: str, output_path: str | None = None, as_of: AsOf = AUDIT_DATE) -> DataFrame:
+    """The whole audit: load the seven exports, clean, join, judge, publish the CSV report, read it back.
+
+    ``output_path`` defaults to a new folder under the checkpoint folder.
+    """
+    out = _table_root(spark, "audit_end_to_end", output_path)
+    report = audit.run_audit(spark, prefix, out, as_of)
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in report.schema.fields)
+    return read_current(spark, out, schema=schema)
+
+
+def sql_over_views(spark: SparkSession, prefix: str, as_of: AsOf = AUDIT_DATE) -> DataFrame:
+    """The enriched referral rows read through Spark SQL over the registered views."""
+    audit.register_views(audit.clean_all(_all_raw(spark, prefix)), as_of)
+    return spark.sql("SELECT * FROM enriched")

@@ -222,6 +222,19 @@ def referral_report(enriched: DataFrame, as_of: str | dt.date | None = None) ->
     return with_row_id(report_columns(audited_rows(enriched, as_of)), "referral_details_id", order_by=["referral_at"])
 
 
+def register_views(tables: Mapping[str, DataFrame], as_of: str | dt.date | None = None) -> None:
+    """Expose cleaned tables, the enriched rows and the report columns to Spark SQL by name.
+
+    Each cleaned table is registered under its export name; ``enriched`` and
+    ``referral_report`` (report columns without the row id) are added on top.
+    """
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    enriched = enrich_referrals(tables)
+    enriched.createOrReplaceTempView("enriched")
+    report_columns(audited_rows(enriched, as_of)).createOrReplaceTempView("referral_report")
+
+
 def unparsable_counts(raw: Mapping[str, DataFrame]) -> DataFrame:
     """Rows per table and column whose cleaned text did not parse (times, flags, dates, zones)."""
     from rewardlens.plans.quality import data_quality_profile
