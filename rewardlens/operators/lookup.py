@@ -2,9 +2,11 @@
 
 ``lookup`` adds columns from a right table matched on equal keys (NULL never
 matches). Repeated right keys multiply left rows, as a left outer join does.
-The right side is broadcast only after a bounded count proves it is small;
-otherwise Spark picks the strategy, and adaptive execution can still turn the
-join into a broadcast at run time or split skewed partitions.
+No side is broadcast by hint: the planner broadcasts a side whose size
+statistics are under ``spark.sql.autoBroadcastJoinThreshold`` (the two status
+and reward lookups), and adaptive execution re-checks with the sizes measured
+at run time, turning sort-merge joins into broadcasts or splitting skewed
+partitions (one referrer may hold a large share of the referrals).
 """
 
 from __future__ import annotations
@@ -14,14 +16,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest right side, in rows, that is broadcast on request.
-BROADCAST_MAX_ROWS = 100_000
-
-
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads no more than max_rows + 1."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
 
 def lookup(
     left: DataFrame,
@@ -30,7 +24,6 @@ def lookup(
     right_on: Sequence[str] | str,
     columns: Mapping[str, str | Column],
     when: Column | None = None,
-    broadcast_if_small: bool = False,
 ) -> DataFrame:
     """Left-join ``right`` and add ``columns`` (output name -> right column or expression).
 
@@ -44,8 +37,6 @@ def lookup(
         *[F.col(k).alias(f"_rk{i}") for i, k in enumerate(right_on)],
         *[(F.col(v) if isinstance(v, str) else v).alias(f"_rv_{name}") for name, v in columns.items()],
     )
-    if broadcast_if_small and has_at_most(r, BROADCAST_MAX_ROWS):
-        r = F.broadcast(r)
     cond = None
     for i, k in enumerate(left_on):
         term = left[k] == r[f"_rk{i}"]

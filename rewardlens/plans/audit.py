@@ -89,9 +89,9 @@ def enrich_referrals(clean: Mapping[str, DataFrame]) -> DataFrame:
         {c: c for c in ("name", "phone_number", "homeclub", "membership_expired_date", "is_deleted")},
     )
     df = lookup(
-        df, clean["user_referral_statuses"], "user_referral_status_id", "id", {"referral_status": "description"}, broadcast_if_small=True
+        df, clean["user_referral_statuses"], "user_referral_status_id", "id", {"referral_status": "description"}
     )
-    df = lookup(df, clean["referral_rewards"], "referral_reward_id", "id", {"reward_days": "reward_days"}, broadcast_if_small=True)
+    df = lookup(df, clean["referral_rewards"], "referral_reward_id", "id", {"reward_days": "reward_days"})
     df = lookup(
         df,
         clean["paid_transactions"],

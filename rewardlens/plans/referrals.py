@@ -27,11 +27,11 @@ LATE_GRANT_HOURS = 168
 
 
 def _status_of(df: DataFrame, statuses: DataFrame) -> DataFrame:
-    return lookup(df, statuses, "user_referral_status_id", "id", {"status": "description"}, broadcast_if_small=True)
+    return lookup(df, statuses, "user_referral_status_id", "id", {"status": "description"})
 
 
 def _reward_of(df: DataFrame, rewards: DataFrame) -> DataFrame:
-    return lookup(df, rewards, "referral_reward_id", "id", {"reward_days": "reward_days"}, broadcast_if_small=True)
+    return lookup(df, rewards, "referral_reward_id", "id", {"reward_days": "reward_days"})
 
 
 def phone_number_normalization(users: DataFrame, referrals: DataFrame) -> DataFrame:
