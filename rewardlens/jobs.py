@@ -541,3 +541,17 @@ def sql_over_views(spark: SparkSession, prefix: str, as_of: AsOf = AUDIT_DATE) -
     """The enriched referral rows read through Spark SQL over the registered views."""
     audit.register_views(audit.clean_all(_all_raw(spark, prefix)), as_of)
     return spark.sql("SELECT * FROM enriched")
+
+
+# ---------------------------------------------------------------- shared materialization
+
+
+def publish_audited(spark: SparkSession, prefix: str, table_root: str, as_of: AsOf = AUDIT_DATE) -> DataFrame:
+    """Write the audited rows (enriched columns, rule flags, verdict) once and return the written table.
+
+    Every report analytic in :mod:`rewardlens.plans.reports` takes audited rows;
+    feeding them this table instead of rebuilding the audit per job turns the
+    six-join pipeline into a single scan for each of them.
+    """
+    publish(audited(spark, prefix, as_of), table_root)
+    return read_current(spark, table_root)

@@ -66,3 +66,10 @@ def test_scans_read_only_needed_columns(spark, prefix):
     assert scans
     status_scan = [s for s in scans if "user_referral_statuses" in s]
     assert status_scan and all("ReadSchema: struct<id:bigint,description:string>" in s for s in status_scan)
+
+
+def test_published_audit_feeds_report_plans(spark, prefix, scratch):
+    from rewardlens.plans import reports
+
+    stored = jobs.publish_audited(spark, prefix, f"{scratch}/audited")
+    assert rows_of_spark(reports.club_monthly_referrals(stored)) == rows_of_spark(jobs.club_monthly_referrals(spark, prefix))

@@ -50,6 +50,7 @@ def test_ingest_from_csv_lands_every_row(spark, scratch):
 
 
 def test_table_with_other_columns_is_rejected(spark, scratch):
+    # A made-up rewards export for the test, with a column name the declared schema does not have.
     bad = f"{scratch}/bad"
     spark.createDataFrame([(1, "x")], "id bigint, label string").write.parquet(f"{bad}/referral_rewards.parquet")
     with pytest.raises(ValueError):
