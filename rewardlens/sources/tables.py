@@ -37,6 +37,24 @@ TABLE_NAMES = tuple(RAW_SCHEMAS)
 _EXTENSIONS = {"parquet": "parquet", "csv": "csv"}
 
 
+def read_csv(spark: SparkSession, path: str, infer: bool = False) -> DataFrame:
+    """Read any headed CSV, keeping text exactly; ``infer`` types columns from their values.
+
+    Inference costs an extra pass over the file and can turn text such as phone
+    number ``0812`` into a number, so the exports are read with declared types
+    (:func:`read_table`) instead.
+    """
+    return (
+        spark.read.option("header", True)
+        .option("inferSchema", infer)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("multiLine", True)
+        .option("escape", '"')
+        .csv(path)
+    )
+
+
 def table_path(prefix: str, name: str, fmt: str = "parquet") -> str:
     return f"{prefix.rstrip('/')}/{name}.{_EXTENSIONS[fmt]}"
 
@@ -54,7 +72,7 @@ def read_table(spark: SparkSession, prefix: str, name: str, fmt: str = "parquet"
     path = table_path(prefix, name, fmt)
     declared = _declared_columns(name)
     if fmt == "csv":
-        header = spark.read.option("header", True).option("inferSchema", False).csv(path).columns
+        header = read_csv(spark, path).columns
         _check_columns(name, header, declared)
         df = (
             spark.read.schema(RAW_SCHEMAS[name])
@@ -91,14 +109,16 @@ def load_tables(
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write a headed CSV folder, replacing earlier output at ``path``.
+    """Write a headed CSV folder at ``path``, which must not exist yet.
 
     Text is written as is (no padding trimmed). ``single_file`` funnels the output
     through one task, as a small report for people may want; leave it off at scale.
+    To replace earlier output, publish a new version instead
+    (:func:`rewardlens.sources.versioned.publish` with ``fmt="csv"``).
     """
     out = df.repartition(1) if single_file else df
     (
-        out.write.mode("overwrite")
+        out.write.mode("errorifexists")
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -108,8 +128,8 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
 
 
 def write_parquet(df: DataFrame, path: str, cluster_by: str | None = None, partitions: int | None = None) -> None:
-    """Write a Parquet folder, replacing earlier output; optionally clustered by a key."""
+    """Write a Parquet folder at ``path`` (which must not exist yet), optionally clustered by a key."""
     out = df
     if cluster_by is not None:
         out = (out.repartition(partitions, cluster_by) if partitions else out.repartition(cluster_by)).sortWithinPartitions(cluster_by)
-    out.write.mode("overwrite").parquet(path)
+    out.write.mode("errorifexists").parquet(path)
