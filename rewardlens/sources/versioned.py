@@ -19,6 +19,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+# Options of published CSV: headed, text written as is, times with all six fraction digits.
+CSV_OPTIONS = {
+    "header": True,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
+
 def _commits(spark: SparkSession, root: str) -> DataFrame | None:
     try:
         return spark.read.schema("version long, folder string, fmt string").json(f"{root}/_commits/*/*.json")
@@ -59,7 +68,7 @@ def publish(df: DataFrame, root: str, version: int | None = None, fmt: str = "pa
         out = out.repartition(cluster_by).sortWithinPartitions(cluster_by)
     writer = out.write.mode("errorifexists")
     if fmt == "csv":
-        writer.option("header", True).option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(folder)
+        writer.options(**CSV_OPTIONS).csv(folder)
     else:
         writer.parquet(folder)
     record = spark.createDataFrame([(version, folder, fmt)], "version long, folder string, fmt string")
@@ -95,7 +104,7 @@ def read_current(spark: SparkSession, root: str, schema: str | None = None) -> D
     if schema is not None:
         reader = reader.schema(schema)
     if fmt == "csv":
-        return reader.option("header", True).csv(folder)
+        return reader.options(**CSV_OPTIONS).csv(folder)
     return reader.parquet(folder)
 
 
