@@ -23,23 +23,41 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def with_row_id(df: DataFrame, name: str, order_by: Sequence[str] = (), chunk: int = 100_000) -> DataFrame:
-    """Add ``name`` (bigint) as the first column: row position 0 .. count-1 in the stated order."""
+def ordered_positions(df: DataFrame, order_by: Sequence[str] = (), partition_by: Sequence[str] = ()) -> DataFrame:
+    """Distinct rows of ``df`` with ``_copies`` (how often each occurs) and ``_first``, the 0-based
+    position of its first copy within its ``partition_by`` group in the stated order.
+
+    Rows are range-partitioned on (group keys, order), so a group larger than any
+    task is split across ranges; each range numbers its rows, and the group's
+    per-range totals (one row per group and range) give each range's offset.
+    NULL group keys form one group.
+    """
     cols = df.columns
-    key_cols = list(order_by) + [c for c in cols if c not in order_by]
-    order = [F.col(c).asc_nulls_last() for c in key_cols]
+    keys = list(partition_by)
+    sort_cols = list(order_by) + [c for c in cols if c not in order_by and c not in keys]
+    order = [F.col(c).asc_nulls_last() for c in sort_cols]
     grouped = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    ranged = grouped.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
-    in_range = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranged = grouped.repartitionByRange(*[F.col(k).asc_nulls_last() for k in keys], *order).withColumn("_range", F.spark_partition_id())
+    in_range = Window.partitionBy("_range", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     numbered = ranged.withColumn("_upto", F.sum("_copies").over(in_range))
-    totals = numbered.groupBy("_range").agg(F.max("_upto").alias("_total"))
+    totals = numbered.groupBy("_range", *keys).agg(F.max("_upto").alias("_total"))
+    before = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     offsets = totals.select(
-        "_range",
-        (F.sum("_total").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("_total")).alias(
-            "_offset"
-        ),
+        F.col("_range").alias("_o_range"),
+        *[F.col(k).alias(f"_o_{i}") for i, k in enumerate(keys)],
+        (F.sum("_total").over(before) - F.col("_total")).alias("_offset"),
     )
-    start = numbered.join(F.broadcast(offsets), "_range").withColumn("_first", F.col("_offset") + F.col("_upto") - F.col("_copies"))
+    if not keys:
+        offsets = F.broadcast(offsets)
+    cond = [F.col("_range") == F.col("_o_range")] + [F.col(k).eqNullSafe(F.col(f"_o_{i}")) for i, k in enumerate(keys)]
+    joined = numbered.join(offsets, cond)
+    return joined.select(*cols, "_copies", (F.col("_offset") + F.col("_upto") - F.col("_copies")).alias("_first"))
+
+
+def with_row_id(df: DataFrame, name: str, order_by: Sequence[str] = (), chunk: int = 100_000) -> DataFrame:
+    """Add ``name`` (bigint) as the first column: row position 0 .. count-1 in the stated order."""
+    cols = df.columns
+    start = ordered_positions(df, order_by)
     light = start.filter(F.col("_copies") <= F.lit(chunk)).select(*cols, "_first", "_copies")
     light_rows = light.withColumn(name, F.explode(F.sequence(F.col("_first"), F.col("_first") + F.col("_copies") - 1)))
     heavy = start.filter(F.col("_copies") > F.lit(chunk))

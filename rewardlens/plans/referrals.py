@@ -17,6 +17,7 @@ from rewardlens.functions.clock import HOME_ZONE, as_date, hours_between, month_
 from rewardlens.functions.phone import normalize_phone
 from rewardlens.functions.text import club_key, unicode_name_key
 from rewardlens.operators.lookup import lookup
+from rewardlens.operators.row_id import ordered_positions
 from rewardlens.plans import sqlparts as q
 from rewardlens.plans.audit import LEAD_SOURCE, PENDING, SUCCESSFUL
 from rewardlens.plans.clean import CLEAN_CTES_SQL
@@ -322,15 +323,31 @@ def lag_pairs(referrals: DataFrame, purchases: DataFrame) -> DataFrame:
     return pairs.withColumn("lag", hours_between(F.col("referral_at"), F.col("transaction_at")))
 
 
+def exact_quantiles(df: DataFrame, value: str, group: str, quantiles: dict[str, float]) -> DataFrame:
+    """Per group, the value at position ceil(q * n) of the ascending order, for each named q.
+
+    Positions come from :func:`rewardlens.operators.row_id.ordered_positions`, so
+    a group holding a large share of the rows is still spread over many tasks.
+    """
+    sizes = df.groupBy(F.col(group).alias("_g")).agg(F.count(F.lit(1)).alias("_n"))
+    ranked = ordered_positions(df.select(group, value), order_by=[value], partition_by=[group])
+    ranked = ranked.join(sizes, ranked[group].eqNullSafe(sizes["_g"]))
+    picks = []
+    for name, q in quantiles.items():
+        target = F.ceil(F.col("_n") * F.lit(q)) - 1
+        covers = (F.col("_first") <= target) & (target < F.col("_first") + F.col("_copies"))
+        picks.append(F.max(F.when(covers, F.col(value))).alias(name))
+    return ranked.groupBy(group).agg(*picks)
+
+
 def referral_to_purchase_lag(referrals: DataFrame, purchases: DataFrame) -> DataFrame:
     """Per purchase club: pairs, negative lags, exact median and 90th percentile and mean lag in hours."""
-    return lag_pairs(referrals, purchases).groupBy("purchase_club").agg(
-        F.count(F.lit(1)).alias("pairs"),
-        F.count_if(F.col("lag") < 0).alias("negative"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY lag)").alias("median_hours"),
-        F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY lag)").alias("p90_hours"),
-        F.avg("lag").alias("mean_hours"),
+    pairs = lag_pairs(referrals, purchases)
+    stats = pairs.groupBy("purchase_club").agg(
+        F.count(F.lit(1)).alias("pairs"), F.count_if(F.col("lag") < 0).alias("negative"), F.avg("lag").alias("mean_hours")
     )
+    points = exact_quantiles(pairs, "lag", "purchase_club", {"median_hours": 0.5, "p90_hours": 0.9})
+    return stats.join(points, "purchase_club").select("purchase_club", "pairs", "negative", "median_hours", "p90_hours", "mean_hours")
 
 
 # Accuracy of the approximate quantiles: rank error at most pairs / accuracy.

@@ -113,3 +113,21 @@ def test_running_sum_shares_ties_and_spans_days(spark):
     )
     got = sorted((r.k, r.at, r.total) for r in running_sum(df, "k", "at", "v", "total").collect() if r.at is not None)
     assert [x[2] for x in got] == [1, 6, 6, 10, 5]
+
+
+def test_exact_quantiles_with_a_dominant_group(spark):
+    import math
+
+    from rewardlens.plans.referrals import exact_quantiles
+
+    # Made-up values for the test: one group holds most rows, with repeats, next to small and single-row groups.
+    rows = [("big", float(i % 97)) for i in range(3000)] + [("small", v) for v in (5.0, 1.0, 3.0)] + [("one", 7.0), (None, 2.0), (None, 4.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: (r.m, r.p) for r in exact_quantiles(df, "v", "g", {"m": 0.5, "p": 0.9}).collect()}
+    groups = {}
+    for g, v in rows:
+        groups.setdefault(g, []).append(v)
+    for g, values in groups.items():
+        values.sort()
+        n = len(values)
+        assert got[g] == (values[math.ceil(0.5 * n) - 1], values[math.ceil(0.9 * n) - 1])
