@@ -65,12 +65,14 @@ def test_local_clocks(spark):
 
 
 def test_phone_normalization(spark):
+    # Made-up phone numbers for the test.
     values = ["0812 3456 7890", "+62 812-3456-7890", "(0812) 3456 7890", "62 812-3456-7890", "0812", "081234567890 081234567891", "abc"]
     got = [r.p for r in _one_col(spark, values).select(normalize_phone(F.col("v")).alias("p")).collect()]
     assert got == ["+6281234567890"] * 4 + [None, None, None]
 
 
 def test_dedup_ignoring_id_keeps_smallest(spark):
+    # Made-up lead rows for the test.
     df = spark.createDataFrame([(7, "L1", "x"), (3, "L1", "x"), (5, "L1", " x")], "id bigint, lead_id string, cat string")
     assert sorted(tuple(r) for r in dedup_ignoring(df, "id").collect()) == [(3, "L1", "x"), (5, "L1", " x")]
 
@@ -88,6 +90,7 @@ def test_first_per_key_and_latest_rows(spark):
 
 
 def test_lookup_keeps_left_rows_and_gates(spark):
+    # Made-up keys for the test, including a NULL key on both sides.
     left = spark.createDataFrame([("a", "Lead"), ("a", "User Sign Up"), (None, "Lead")], "k string, src string")
     right = spark.createDataFrame([("a", "x"), ("a", "y"), (None, "z")], "k string, v string")
     out = lookup(left, right, "k", "k", {"v": "v"}, when=F.col("src") == "Lead")

@@ -10,6 +10,7 @@ from rewardlens.operators.rules import verdict_label
 from rewardlens.plans.audit import RULES, audited_rows
 
 AS_OF = "2024-06-15"
+# A made-up joined referral row for the test; each case below changes it one way.
 BASE = {
     "status": "Berhasil",
     "days": 10,
