@@ -16,7 +16,7 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 # Options of published CSV: headed, text written as is, times with all six fraction digits.
@@ -49,12 +49,20 @@ def is_committed(spark: SparkSession, root: str, version: int) -> bool:
     return commits is not None and commits.filter(F.col("version") == version).limit(1).count() > 0
 
 
-def publish(df: DataFrame, root: str, version: int | None = None, fmt: str = "parquet", cluster_by: str | None = None) -> int:
+def publish(
+    df: DataFrame,
+    root: str,
+    version: int | None = None,
+    fmt: str = "parquet",
+    cluster_by: str | None = None,
+    partition_by: str | None = None,
+) -> int:
     """Write ``df`` as a new version of the table at ``root`` and commit it.
 
     ``version`` defaults to one past the newest commit. When that version is
     already committed, nothing is written and the version is returned, which
-    makes replays idempotent.
+    makes replays idempotent. ``partition_by`` writes one sub-folder per value of
+    that column, so readers filtering on it list only the folders they need.
     """
     spark = df.sparkSession
     if version is None:
@@ -67,6 +75,8 @@ def publish(df: DataFrame, root: str, version: int | None = None, fmt: str = "pa
     if cluster_by is not None:
         out = out.repartition(cluster_by).sortWithinPartitions(cluster_by)
     writer = out.write.mode("errorifexists")
+    if partition_by is not None:
+        writer = writer.partitionBy(partition_by)
     if fmt == "csv":
         writer.options(**CSV_OPTIONS).csv(folder)
     else:
@@ -76,22 +86,34 @@ def publish(df: DataFrame, root: str, version: int | None = None, fmt: str = "pa
     return version
 
 
-def append_part(df: DataFrame, root: str, part: int) -> None:
-    """Add ``df`` as part number ``part`` of the append log at ``root``; a part already committed is skipped."""
-    publish(df, root, version=part)
+def append_part(df: DataFrame, root: str, part: int, partition_by: str | None = None) -> None:
+    """Append ``df`` as part number ``part`` of the append log at ``root``.
+
+    All parts share one folder (optionally partitioned by ``partition_by``); each
+    row carries its part's token, and the part counts only once its commit record
+    exists, so files of a part that stopped half way are ignored. A part already
+    committed is skipped.
+    """
+    spark = df.sparkSession
+    if is_committed(spark, root, part):
+        return
+    token = f"{part:012d}-{uuid.uuid4().hex}"
+    writer = df.withColumn("_token", F.lit(token)).write.mode("append")
+    if partition_by is not None:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(f"{root}/log")
+    record = spark.createDataFrame([(part, token, "log")], "version long, folder string, fmt string")
+    record.coalesce(1).write.mode("errorifexists").json(f"{root}/_commits/{part:012d}-{uuid.uuid4().hex}")
 
 
 def read_all_parts(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
-    """Every committed part of the append log at ``root`` (one folder per part), as one DataFrame."""
+    """Every committed part of the append log at ``root`` as one DataFrame (``schema`` includes any partition column)."""
     commits = _commits(spark, root)
-    folders = (
-        []
-        if commits is None
-        else [r["folder"] for r in commits.groupBy("version").agg(F.min("folder").alias("folder")).collect()]
-    )
-    if not folders:
+    tokens = [] if commits is None else [r["folder"] for r in commits.groupBy("version").agg(F.min("folder").alias("folder")).collect()]
+    if not tokens:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*folders)
+    full = StructType(list(schema.fields) + [StructField("_token", StringType())])
+    return spark.read.schema(full).parquet(f"{root}/log").filter(F.col("_token").isin(tokens)).drop("_token")
 
 
 def read_current(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame:
