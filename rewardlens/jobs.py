@@ -38,26 +38,32 @@ def _all_raw(spark: SparkSession, prefix: str) -> dict[str, DataFrame]:
 
 
 def clean_user_referrals(spark: SparkSession, prefix: str) -> DataFrame:
+    """Distinct raw referral rows, text cleaned, referral and update times parsed to UTC."""
     return clean.clean_user_referrals(read_table(spark, prefix, "user_referrals"))
 
 
 def clean_user_referral_logs(spark: SparkSession, prefix: str) -> DataFrame:
+    """The latest grant-log rows of each referral, ties kept (NULL times count as oldest)."""
     return clean.clean_user_referral_logs(read_table(spark, prefix, "user_referral_logs"))
 
 
 def clean_user_logs(spark: SparkSession, prefix: str) -> DataFrame:
+    """Member profile versions: copies under a new id dropped, text cleaned, club upper-cased."""
     return clean.clean_user_logs(read_table(spark, prefix, "user_logs"))
 
 
 def clean_paid_transactions(spark: SparkSession, prefix: str) -> DataFrame:
+    """Distinct purchases, cleaned, wording title-cased, with the purchase's local clock time."""
     return clean.clean_paid_transactions(read_table(spark, prefix, "paid_transactions"))
 
 
 def clean_lead_log(spark: SparkSession, prefix: str) -> DataFrame:
+    """One row per cleaned lead_id: the row with the smallest id."""
     return clean.clean_lead_log(read_table(spark, prefix, "lead_log"))
 
 
 def reward_and_status_lookups(spark: SparkSession, prefix: str) -> DataFrame:
+    """Both lookup tables as one list of (kind, id, label, reward_days), one row per distinct triple."""
     return clean.reward_and_status_lookups(read_table(spark, prefix, "user_referral_statuses"), read_table(spark, prefix, "referral_rewards"))
 
 
@@ -70,6 +76,7 @@ def enriched(spark: SparkSession, prefix: str) -> DataFrame:
 
 
 def enrich_referrals(spark: SparkSession, prefix: str) -> DataFrame:
+    """Each cleaned referral with its latest grant rows, referrer profile, status, reward, purchase and lead."""
     return enriched(spark, prefix)
 
 
@@ -79,10 +86,12 @@ def audited(spark: SparkSession, prefix: str, as_of: AsOf = AUDIT_DATE) -> DataF
 
 
 def referral_rule_flags(spark: SparkSession, prefix: str, as_of: AsOf = AUDIT_DATE) -> DataFrame:
+    """referral_id, the eight rule flags and the verdict, one row per enriched row."""
     return audit.referral_rule_flags(enriched(spark, prefix), as_of)
 
 
 def referral_audit_report(spark: SparkSession, prefix: str, as_of: AsOf = AUDIT_DATE) -> DataFrame:
+    """The 22-column audit report: one row per enriched row."""
     return audit.referral_report(enriched(spark, prefix), as_of)
 
 
@@ -132,58 +141,72 @@ def _latest_state(spark: SparkSession, prefix: str) -> DataFrame:
 
 
 def verdict_summary_by_status(spark: SparkSession, prefix: str, as_of: AsOf = AUDIT_DATE) -> DataFrame:
+    """Report rows and distinct referrals per (referral_status, verdict label)."""
     return reports.verdict_summary_by_status(audited(spark, prefix, as_of))
 
 
 def rule_hit_counts(spark: SparkSession, prefix: str, as_of: AsOf = AUDIT_DATE) -> DataFrame:
+    """For each of the eight rules, the rows where it holds and their distinct referrals (zeros included)."""
     return reports.rule_hit_counts(audited(spark, prefix, as_of))
 
 
 def undecided_referral_reasons(spark: SparkSession, prefix: str, as_of: AsOf = AUDIT_DATE) -> DataFrame:
+    """For each undecided row, the earned-reward conditions that are false or unknown, in rule order."""
     return reports.undecided_referral_reasons(audited(spark, prefix, as_of), as_of)
 
 
 def referrer_reward_summary(spark: SparkSession, prefix: str, as_of: AsOf = AUDIT_DATE) -> DataFrame:
+    """Per referrer (NULL as one group): row and referral counts, verdict counts and earned reward days."""
     return reports.referrer_reward_summary(audited(spark, prefix, as_of))
 
 
 def club_monthly_referrals(spark: SparkSession, prefix: str, as_of: AsOf = AUDIT_DATE) -> DataFrame:
+    """Per referrer home club and local referral month: referrals, successful ones and valid ones."""
     return reports.club_monthly_referrals(audited(spark, prefix, as_of))
 
 
 def source_category_monthly(spark: SparkSession, prefix: str, as_of: AsOf = AUDIT_DATE) -> DataFrame:
+    """Monthly funnel per referral source category: referrals, with a purchase, with a paid purchase."""
     return reports.source_category_monthly(audited(spark, prefix, as_of))
 
 
 def top_referrers_monthly(spark: SparkSession, prefix: str, as_of: AsOf = AUDIT_DATE) -> DataFrame:
+    """Each local month's best ``k`` referrers by valid referrals; ties at the boundary are kept."""
     return reports.top_referrers_monthly(audited(spark, prefix, as_of))
 
 
 def cross_year_month_matches(spark: SparkSession, prefix: str, as_of: AsOf = AUDIT_DATE) -> DataFrame:
+    """Rows that earned a reward only because the month test ignores the year."""
     return reports.cross_year_month_matches(audited(spark, prefix, as_of))
 
 
 def deleted_referrers_with_grants(spark: SparkSession, prefix: str) -> DataFrame:
+    """Granted rewards whose referrer profile is marked deleted."""
     return reports.deleted_referrers_with_grants(enriched(spark, prefix))
 
 
 def location_mismatch_referrals(spark: SparkSession, prefix: str, as_of: AsOf = AUDIT_DATE) -> DataFrame:
+    """Referrals whose purchase club differs from the referrer's home club (case and outer space ignored)."""
     return reports.location_mismatch_referrals(audited(spark, prefix, as_of))
 
 
 def club_flow_matrix(spark: SparkSession, prefix: str, as_of: AsOf = AUDIT_DATE) -> DataFrame:
+    """Distinct referrals from each referrer home club to each purchase club."""
     return reports.club_flow_matrix(audited(spark, prefix, as_of))
 
 
 def cumulative_reward_days_per_referrer(spark: SparkSession, prefix: str, as_of: AsOf = AUDIT_DATE) -> DataFrame:
+    """Running total of each referrer's earned reward days in time order (ties share a total)."""
     return reports.cumulative_reward_days_per_referrer(audited(spark, prefix, as_of))
 
 
 def reward_days_liability_monthly(spark: SparkSession, prefix: str, as_of: AsOf = AUDIT_DATE) -> DataFrame:
+    """Reward days owed per local month of earning, with earned referrals and referrers."""
     return reports.reward_days_liability_monthly(audited(spark, prefix, as_of))
 
 
 def rolling_7day_referrals_per_club(spark: SparkSession, prefix: str, as_of: AsOf = AUDIT_DATE) -> DataFrame:
+    """Per home club and local day: referrals that day and distinct referrals over the trailing seven days."""
     return reports.rolling_7day_referrals_per_club(audited(spark, prefix, as_of))
 
 
@@ -192,12 +215,14 @@ REVIEW_SEED = 20250101
 
 
 def sample_referrals_for_review(spark: SparkSession, prefix: str, seed: int = REVIEW_SEED, as_of: AsOf = AUDIT_DATE) -> DataFrame:
+    """Repeatable stratified sample of report rows, heavier on invalid and undecided verdicts."""
     return reports.sample_referrals_for_review(referral_audit_report(spark, prefix, as_of), seed)
 
 
 def verdict_change_between_dates(
     spark: SparkSession, prefix: str, as_of_a: AsOf = "2024-07-01", as_of_b: AsOf = AUDIT_DATE
 ) -> DataFrame:
+    """How many rows move between verdict labels when the audit date changes from a to b."""
     return reports.verdict_change_between_dates(enriched(spark, prefix), as_of_a, as_of_b)
 
 
@@ -221,44 +246,54 @@ def _clean(spark: SparkSession, prefix: str, name: str) -> DataFrame:
 
 
 def phone_number_normalization(spark: SparkSession, prefix: str) -> DataFrame:
+    """Every distinct member and referee phone text with its international form."""
     return referrals.phone_number_normalization(_clean(spark, prefix, "user_logs"), _clean(spark, prefix, "user_referrals"))
 
 
 def duplicate_transaction_claims(spark: SparkSession, prefix: str) -> DataFrame:
+    """Purchases claimed by two or more distinct referrals."""
     return referrals.duplicate_transaction_claims(_clean(spark, prefix, "user_referrals"))
 
 
 def self_referral_suspects(spark: SparkSession, prefix: str) -> DataFrame:
+    """Referrals whose referee is the referrer, by id or by normalized phone number."""
     return referrals.self_referral_suspects(_clean(spark, prefix, "user_referrals"), _clean(spark, prefix, "user_logs"))
 
 
 def shared_referee_phones(spark: SparkSession, prefix: str) -> DataFrame:
+    """Normalized phone numbers used by two or more distinct referees."""
     return referrals.shared_referee_phones(_clean(spark, prefix, "user_referrals"))
 
 
 def repeat_referrer_referee_pairs(spark: SparkSession, prefix: str) -> DataFrame:
+    """Referrer and referee pairs with two or more distinct referrals, with first and last referral time."""
     return referrals.repeat_referrer_referee_pairs(_clean(spark, prefix, "user_referrals"))
 
 
 def lead_channel_conversion(spark: SparkSession, prefix: str) -> DataFrame:
+    """Per campaign channel: leads, leads that were referred, and leads whose referral succeeded."""
     return referrals.lead_channel_conversion(
         _clean(spark, prefix, "lead_log"), _clean(spark, prefix, "user_referrals"), _clean(spark, prefix, "user_referral_statuses")
     )
 
 
 def lead_multi_channel_touch(spark: SparkSession, prefix: str) -> DataFrame:
+    """Leads seen in two or more channels, with the channel the audit credits and all channels."""
     return referrals.lead_multi_channel_touch(_clean(spark, prefix, "lead_rows"), _clean(spark, prefix, "lead_log"))
 
 
 def multi_profile_members(spark: SparkSession, prefix: str) -> DataFrame:
+    """Members with two or more profile rows, their home clubs and distinct expiry dates."""
     return referrals.multi_profile_members(_clean(spark, prefix, "user_logs"))
 
 
 def reward_revocations(spark: SparkSession, prefix: str) -> DataFrame:
+    """Referrals whose reward was granted and later withdrawn in the grant log."""
     return referrals.reward_revocations(_clean(spark, prefix, "grant_log_rows"))
 
 
 def successful_without_log(spark: SparkSession, prefix: str) -> DataFrame:
+    """Successful referrals with a positive reward and no grant-log row at all."""
     return referrals.successful_without_log(
         _clean(spark, prefix, "user_referrals"),
         _clean(spark, prefix, "user_referral_statuses"),
@@ -268,76 +303,93 @@ def successful_without_log(spark: SparkSession, prefix: str) -> DataFrame:
 
 
 def logs_before_referral(spark: SparkSession, prefix: str) -> DataFrame:
+    """Grant-log rows written before the earliest time their referral was made."""
     return referrals.logs_before_referral(_clean(spark, prefix, "grant_log_rows"), _clean(spark, prefix, "user_referrals"))
 
 
 def transaction_status_changes(spark: SparkSession, prefix: str) -> DataFrame:
+    """Purchases exported with two or more distinct statuses."""
     return referrals.transaction_status_changes(_clean(spark, prefix, "paid_transactions"))
 
 
 def reward_grant_latency(spark: SparkSession, prefix: str) -> DataFrame:
+    """Per UTC purchase month: grants, mean and max hours from purchase to grant, late and early grants."""
     return referrals.reward_grant_latency(
         _clean(spark, prefix, "user_referrals"), _clean(spark, prefix, "user_referral_logs"), _clean(spark, prefix, "paid_transactions")
     )
 
 
 def referrer_cohort_retention(spark: SparkSession, prefix: str) -> DataFrame:
+    """Referrer cohorts by UTC month of first referral and how many are active in each later month."""
     return referrals.referrer_cohort_retention(_clean(spark, prefix, "user_referrals"))
 
 
 def weekday_hour_heatmap(spark: SparkSession, prefix: str) -> DataFrame:
+    """Current referrals by local weekday (1 = Monday) and hour of day."""
     return referrals.weekday_hour_heatmap(_latest_state(spark, prefix))
 
 
 def time_to_status_update(spark: SparkSession, prefix: str) -> DataFrame:
+    """Per current status: referrals, mean and max hours from creation to last update, updates before creation."""
     return referrals.time_to_status_update(_latest_state(spark, prefix), _clean(spark, prefix, "user_referral_statuses"))
 
 
 def unclaimed_transactions_monthly(spark: SparkSession, prefix: str) -> DataFrame:
+    """Purchases no referral claims, per UTC month and status."""
     return referrals.unclaimed_transactions_monthly(_clean(spark, prefix, "paid_transactions"), _clean(spark, prefix, "user_referrals"))
 
 
 def status_reward_matrix(spark: SparkSession, prefix: str) -> DataFrame:
+    """Current referrals cross-counted by status and reward days."""
     return referrals.status_reward_matrix(
         _latest_state(spark, prefix), _clean(spark, prefix, "user_referral_statuses"), _clean(spark, prefix, "referral_rewards")
     )
 
 
 def pending_referral_aging(spark: SparkSession, prefix: str, as_of: AsOf = AUDIT_DATE) -> DataFrame:
+    """Pending referrals by age on ``as_of``, in buckets, with the oldest referral time."""
     return referrals.pending_referral_aging(_latest_state(spark, prefix), _clean(spark, prefix, "user_referral_statuses"), as_of)
 
 
 def expiring_referrers_with_pending(spark: SparkSession, prefix: str, as_of: AsOf = AUDIT_DATE) -> DataFrame:
+    """Members whose membership ends within ``days`` of ``as_of`` and who still have pending referrals."""
     return referrals.expiring_referrers_with_pending(
         _latest_state(spark, prefix), _clean(spark, prefix, "user_referral_statuses"), _clean(spark, prefix, "user_logs"), as_of
     )
 
 
 def referees_became_members(spark: SparkSession, prefix: str) -> DataFrame:
+    """Per referrer with at least one referee who became a member: distinct referees and member referees."""
     return referrals.referees_became_members(_clean(spark, prefix, "user_referrals"), _clean(spark, prefix, "user_logs"))
 
 
 def referral_to_purchase_lag(spark: SparkSession, prefix: str) -> DataFrame:
+    """Per purchase club: pairs, negative lags, exact median and 90th percentile and mean lag in hours."""
     return referrals.referral_to_purchase_lag(_clean(spark, prefix, "user_referrals"), _clean(spark, prefix, "paid_transactions"))
 
 
 def approx_lag_quantiles(spark: SparkSession, prefix: str) -> DataFrame:
+    """Per purchase club: exact pair count and approximate median and 90th percentile lag (mergeable sketches)."""
     return referrals.approx_lag_quantiles(_clean(spark, prefix, "user_referrals"), _clean(spark, prefix, "paid_transactions"))
 
 
 def approx_distinct_referees_per_club(spark: SparkSession, prefix: str) -> DataFrame:
+    """Approximate distinct referees per referrer home club (HyperLogLog++ sketches)."""
     return referrals.approx_distinct_referees_per_club(_clean(spark, prefix, "user_referrals"), _clean(spark, prefix, "user_logs"))
 
 
 def heavy_hitter_referrers(spark: SparkSession, prefix: str) -> DataFrame:
+    """Referrers holding at least ``min_share`` of all current referrals."""
     return referrals.heavy_hitter_referrers(_latest_state(spark, prefix))
 
 
 def zone_order_inversions(spark: SparkSession, prefix: str) -> DataFrame:
+    """Referral and purchase pairs whose order differs between true instants and the compared local clocks."""
     return referrals.zone_order_inversions(_clean(spark, prefix, "user_referrals"), _clean(spark, prefix, "paid_transactions"))
 
 
 def referee_entity_resolution(spark: SparkSession, prefix: str) -> DataFrame:
+    """Groups of referee ids sharing a normalized name and phone number."""
     return referrals.referee_entity_resolution(_clean(spark, prefix, "user_referrals"))
 
 
@@ -367,15 +419,18 @@ def quarantine_bad_referrals(spark: SparkSession, prefix: str, table_root: str |
 
 
 def referential_integrity_report(spark: SparkSession, prefix: str) -> DataFrame:
+    """Per reference between the tables: child rows checked, orphans and distinct orphan keys."""
     names = ("user_referrals", "grant_log_rows", "user_logs", "user_referral_statuses", "referral_rewards", "paid_transactions", "lead_log")
     return quality.referential_integrity_report({n: _clean(spark, prefix, n) for n in names})
 
 
 def value_vocabularies(spark: SparkSession, prefix: str) -> DataFrame:
+    """Raw spellings of coded fields with their cleaned and normalized values and row counts."""
     return quality.value_vocabularies(_raw(spark, prefix, "paid_transactions", "user_referrals", "lead_log", "user_logs"))
 
 
 def report_row_multiplicity(spark: SparkSession, prefix: str) -> DataFrame:
+    """For referrals with several report rows, how many matches each joined side contributes."""
     raw = _all_raw(spark, prefix)
     cleaned = audit.clean_all(raw)
     return quality.report_row_multiplicity(cleaned, audit.enrich_referrals(cleaned))
@@ -402,14 +457,17 @@ def ingest_raw_exports(spark: SparkSession, prefix: str, table_root: str | None
 
 
 def referral_chain_depth(spark: SparkSession, prefix: str) -> DataFrame:
+    """Per node reachable from a root referrer: the fewest referral steps from a root and how many roots reach it."""
     return graphs.referral_chain_depth(_clean(spark, prefix, "user_referrals"))
 
 
 def referral_network_components(spark: SparkSession, prefix: str) -> DataFrame:
+    """Connected groups of ids linked by referrals or by a shared normalized phone number."""
     return graphs.referral_network_components(_clean(spark, prefix, "user_referrals"), _clean(spark, prefix, "user_logs"))
 
 
 def referrer_influence_rank(spark: SparkSession, prefix: str) -> DataFrame:
+    """PageRank over referee -> referrer edges, with each node's number of distinct referees."""
     return graphs.referrer_influence_rank(_clean(spark, prefix, "user_referrals"))
 
 
@@ -436,11 +494,13 @@ def stream_referral_audit_append(spark: SparkSession, prefix: str, work_dir: str
 
 
 def stream_hourly_referral_counts(spark: SparkSession, prefix: str, work_dir: str | None = None) -> DataFrame:
+    """Distinct referrals and distinct cleaned rows per one-hour window of referral time."""
     work = _stream_work(spark, "stream_hourly_referral_counts", work_dir)
     return streams.hourly_referral_counts(spark, streams.table_stream(spark, streams.export_glob(prefix, "user_referrals"), "user_referrals"), work)
 
 
 def stream_daily_paid_by_location(spark: SparkSession, prefix: str, work_dir: str | None = None) -> DataFrame:
+    """Running count of distinct paid purchases per club and local day."""
     work = _stream_work(spark, "stream_daily_paid_by_location", work_dir)
     return streams.daily_paid_by_location(
         spark, streams.table_stream(spark, streams.export_glob(prefix, "paid_transactions"), "paid_transactions"), work
@@ -448,11 +508,13 @@ def stream_daily_paid_by_location(spark: SparkSession, prefix: str, work_dir: st
 
 
 def stream_referral_upsert_sink(spark: SparkSession, prefix: str, work_dir: str | None = None) -> DataFrame:
+    """Merge each batch of cleaned referral rows into a table keyed by referral_id."""
     work = _stream_work(spark, "stream_referral_upsert_sink", work_dir)
     return streams.referral_upsert_sink(spark, streams.table_stream(spark, streams.export_glob(prefix, "user_referrals"), "user_referrals"), work)
 
 
 def stream_latest_grant_state(spark: SparkSession, prefix: str, work_dir: str | None = None) -> DataFrame:
+    """Keep each referral's latest grant rows (ties kept) as a table, updated batch by batch."""
     work = _stream_work(spark, "stream_latest_grant_state", work_dir)
     return streams.latest_grant_state(
         spark, streams.table_stream(spark, streams.export_glob(prefix, "user_referral_logs"), "user_referral_logs"), work
@@ -460,6 +522,7 @@ def stream_latest_grant_state(spark: SparkSession, prefix: str, work_dir: str |
 
 
 def stream_revocation_alerts(spark: SparkSession, prefix: str, work_dir: str | None = None) -> DataFrame:
+    """One alert per referral whose granted reward was later withdrawn, kept exact as late rows arrive."""
     work = _stream_work(spark, "stream_revocation_alerts", work_dir)
     return streams.revocation_alerts(
         spark, streams.table_stream(spark, streams.export_glob(prefix, "user_referral_logs"), "user_referral_logs"), work
@@ -467,6 +530,7 @@ def stream_revocation_alerts(spark: SparkSession, prefix: str, work_dir: str | N
 
 
 def stream_referrer_burst_sessions(spark: SparkSession, prefix: str, work_dir: str | None = None) -> DataFrame:
+    """Bursts of referrals per referrer, recomputed for the referrers each batch touches."""
     work = _stream_work(spark, "stream_referrer_burst_sessions", work_dir)
     return streams.referrer_burst_sessions(spark, streams.table_stream(spark, streams.export_glob(prefix, "user_referrals"), "user_referrals"), work)
 
@@ -493,6 +557,7 @@ def member_profile_history(
 
 
 def monthly_reward_days_forecast(spark: SparkSession, prefix: str, as_of: AsOf = AUDIT_DATE) -> DataFrame:
+    """Per home club, reward days owed in the next months from a least-squares trend of the last year."""
     return models.monthly_reward_days_forecast(audited(spark, prefix, as_of))
 
 
@@ -515,6 +580,7 @@ def referral_success_model(spark: SparkSession, prefix: str) -> DataFrame:
 
 
 def referrer_anomaly_scores(spark: SparkSession, prefix: str) -> DataFrame:
+    """Referrers scored by robust z-scores of their referral behaviour and ranked for fraud review."""
     refs = _clean(spark, prefix, "user_referrals")
     bursts = streams.burst_sessions(refs.filter(refs["referrer_id"].isNotNull() & refs["referral_id"].isNotNull() & refs["referral_at"].isNotNull()))
     features = models.referrer_anomaly_features(
