@@ -3,7 +3,7 @@
 A fingerprint is an invertible Bloom lookup table: each paragraph's digest is added to one cell in each of
 three parts of the table. Subtracting one fingerprint from another leaves only digests that differ; cells
 with a single one give it away, which frees others, until the table is empty. If it can't be emptied it was
-too small for the difference, and both texts are sketched again in a table of twice the size.
+too small for the difference, and both texts are sketched again in a larger table.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ from xxhash import xxh64_intdigest
 
 # Cells of a fingerprint in each of its three parts.
 CELLS = 8
+# How many times as large the next sketch is if one was too small.
+GROWTH = 4
 # A longer paragraph is cut after words that their own checksum marks, one in eight, so that an edit moves no other cut.
 LONG_PARAGRAPH = 160
 
@@ -53,27 +55,30 @@ def digests(text: str) -> np.ndarray:
     return np.array(found, np.uint64)
 
 
-def mixed(keys: np.ndarray, salt: int) -> np.ndarray:
+def mixed(keys: np.ndarray, salt: np.ndarray) -> np.ndarray:
     """Well spread 64-bit numbers from ``keys``, different ones for each ``salt``."""
-    keys = (keys ^ np.uint64(salt * 0x9E3779B97F4A7C15 % (1 << 64))) * np.uint64(0xBF58476D1CE4E5B9)
+    keys = (keys ^ salt) * np.uint64(0xBF58476D1CE4E5B9)
     return (keys ^ (keys >> np.uint64(31))) * np.uint64(0x94D049BB133111EB) >> np.uint64(20)
 
 
+# A salt for each part of a sketch, and one for the checks.
+PARTS = np.array([[0], [0x9E3779B97F4A7C15], [0x3C6EF372FE94F82A]], np.uint64)
+CHECK = np.uint64(0xDAA66D2C7DDF743F)
+
+
 class Sketch:
     """Counts, and sums of digests and of their checks, in three parts of ``cells`` cells."""
 
-    def __init__(self, keys: np.ndarray, cells: int = CELLS):
+    def __init__(self, keys: np.ndarray, cells: int = CELLS, sign: np.ndarray | None = None):
         self.cells = cells
         self.count, self.keys, self.checks = np.zeros(3 * cells, np.int64), np.zeros(3 * cells, np.uint64), np.zeros(3 * cells, np.uint64)
-        self.add(keys, np.ones(len(keys), np.int64))
+        self.add(keys, np.ones(len(keys), np.int64) if sign is None else sign)
 
     def add(self, keys: np.ndarray, sign: np.ndarray) -> None:
-        check = mixed(keys, 9)
-        for part in range(3):
-            at = (mixed(keys, part) % np.uint64(self.cells)).astype(np.int64) + part * self.cells
-            np.add.at(self.count, at, sign)
-            np.bitwise_xor.at(self.keys, at, keys)
-            np.bitwise_xor.at(self.checks, at, check)
+        at = (mixed(keys, PARTS) % np.uint64(self.cells) + np.array([[0], [self.cells], [2 * self.cells]], np.uint64)).astype(np.int64).ravel()
+        np.add.at(self.count, at, np.tile(sign, 3))
+        np.bitwise_xor.at(self.keys, at, np.tile(keys, 3))
+        np.bitwise_xor.at(self.checks, at, np.tile(mixed(keys, CHECK), 3))
 
     def minus(self, other: Sketch) -> Sketch:
         left = Sketch(self.keys[:0], self.cells)
@@ -84,7 +89,7 @@ class Sketch:
         """The digests in this difference that only the first and only the second sketch had; None if there are too many. Empties the sketch."""
         mine, theirs = [self.keys[:0]], [self.keys[:0]]
         for _ in range(3 * self.cells):
-            pure = np.flatnonzero((np.abs(self.count) == 1) & (mixed(self.keys, 9) == self.checks))
+            pure = np.flatnonzero((np.abs(self.count) == 1) & (mixed(self.keys, CHECK) == self.checks))
             if not len(pure):
                 break
             keys, first = np.unique(self.keys[pure], return_index=True)
@@ -102,17 +107,19 @@ class Sketch:
         return base64.b64encode(raw).decode()
 
 
-def difference(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Digests that only ``a`` and only ``b`` has, read from their sketches."""
-    cells = CELLS
-    while (found := Sketch(a, cells).minus(Sketch(b, cells)).peel()) is None:
-        cells *= 2
+def difference(a: np.ndarray, b: np.ndarray, left: Sketch | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Digests that only ``a`` and only ``b`` has. ``left`` is the difference of their fingerprints, if these are known."""
+    found = (left or Sketch(a).minus(Sketch(b))).peel()
+    cells, both, sign = CELLS, np.concatenate([a, b]), np.repeat([1, -1], [len(a), len(b)])
+    while found is None:
+        cells *= GROWTH
+        found = Sketch(both, cells, sign).peel()
     return found
 
 
-def likeness(a: np.ndarray, b: np.ndarray) -> float:
+def likeness(a: np.ndarray, b: np.ndarray, left: Sketch | None = None) -> float:
     """The share of paragraphs in both texts that the other one has too; 1 for two texts without any."""
-    differing = sum(map(len, difference(a, b)))
+    differing = sum(map(len, difference(a, b, left)))
     return 1 - differing / (len(a) + len(b)) if len(a) + len(b) else 1.0
 
 
@@ -156,14 +163,16 @@ def version_fingerprints(docs: DataFrame) -> DataFrame:
             for start in range(0, batch.num_rows, 256):
                 for row in batch.slice(start, 256).to_pylist():
                     keys = digests(row["text"])
+                    sketch = Sketch(keys)
                     if last and last[0]["range"] == row["range"] and not last[0]["guest"]:
-                        doc, own = last
+                        doc, own, mine = last
                         text, cut = doc["text"], len(doc["text"]) // 3
                         edited = text[: len(text) - cut] + row["text"][:cut]
                         new = digests(edited)
+                        other = Sketch(new)
                         sha = hashlib.sha256(edited.encode()).hexdigest()
-                        rows.append((doc["doc_id"], len(text), sha, Sketch(own).text(), Sketch(new).text(), likeness(own, new), likeness(own, keys)))
-                    last = row, keys
+                        rows.append((doc["doc_id"], len(text), sha, mine.text(), other.text(), likeness(own, new, mine.minus(other)), likeness(own, keys, mine.minus(sketch))))
+                    last = row, keys, sketch
             if rows:
                 yield pa.RecordBatch.from_pylist([dict(zip(names, row, strict=True)) for row in rows], schema)
 
