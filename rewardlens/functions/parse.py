@@ -13,11 +13,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # ISO-8601 instant: date, 'T' or space, HH:mm:ss, optional fraction, optional
-# 'Z' or +HH:mm / -HH:mm offset. Text without an offset is UTC.
-ISO_INSTANT = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
+# 'Z' or +HH:mm / -HH:mm offset of at most 18 hours. Text without an offset is UTC.
+ISO_INSTANT = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(\.\d+)?(Z|[+-](?:0\d|1[0-7]):[0-5]\d|[+-]18:00)?\z"
 
 # A calendar date, alone or followed by 'T' and a time of day (and optional zone).
-ISO_DATE_PREFIX = r"^(\d{4}-\d{2}-\d{2})(T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})?)?$"
+ISO_DATE_PREFIX = r"^(\d{4}-\d{2}-\d{2})(T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})?)?\z"
 
 # Flag spellings, compared case-insensitively.
 TRUE_WORDS = ("t", "true", "y", "yes", "1")

@@ -16,7 +16,7 @@ from rewardlens.plans import audit, clean, graphs, models, quality, referrals, r
 from rewardlens.plans import state as state_plans
 from rewardlens.sources.tables import read_table
 from rewardlens.streaming import referral_streams as streams
-from rewardlens.sources.versioned import new_run_folder, publish, read_current, work_root
+from rewardlens.sources.versioned import latest_commit, new_run_folder, publish, read_current, work_root
 
 # Default audit date for the jobs below; pass as_of=None to judge as of today.
 AUDIT_DATE = "2025-01-01"
@@ -122,13 +122,16 @@ def merge_referral_delta(
 ) -> DataFrame:
     """Load the referrals updated before ``cutoff`` into a keyed table, then upsert the rest.
 
-    The base is published as the table's first version and the delta merged into
-    it as the next; the table read back holds each referral's current state.
+    The base becomes the first version of an empty table; a table that has a version already takes it as
+    another delta. So running the job again, also after a stop part way, never takes a referral away.
     """
     root = _table_root(spark, "merge_referral_delta", table_root)
     rows = clean.clean_user_referrals(read_table(spark, prefix, "user_referrals"))
     base, delta = state_plans.split_by_update(rows, cutoff)
-    state_plans.publish_state(base, root)
+    if latest_commit(spark, root) is None:
+        state_plans.publish_state(base, root)
+    else:
+        state_plans.merge_delta(spark, root, base)
     state_plans.merge_delta(spark, root, delta)
     return read_current(spark, root)
 

@@ -26,7 +26,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def reach_levels(edges: DataFrame, sources: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def reach_levels(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """Breadth-first reach from every source: (source, node, depth) with the fewest edges.
 
     ``edges`` has columns src, dst; ``sources`` has a column node. Each source
@@ -36,7 +36,7 @@ def reach_levels(edges: DataFrame, sources: DataFrame, max_rounds: int = 10_000)
     seen = cut_lineage(sources.select(F.col("node").alias("source"), "node", F.lit(0).alias("depth")).distinct())
     frontier = seen
     depth = 0
-    while depth < max_rounds:
+    while True:
         depth += 1
         step = cut_lineage(
             frontier.join(edges, frontier["node"] == edges["src"])
@@ -46,12 +46,11 @@ def reach_levels(edges: DataFrame, sources: DataFrame, max_rounds: int = 10_000)
             .withColumn("depth", F.lit(depth))
         )
         if step.isEmpty():
-            break
+            return seen
         seen = seen.unionByName(step)
         if depth % CHECKPOINT_EVERY == 0:
             seen = cut_lineage(seen)
         frontier = step
-    return seen
 
 
 def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -92,7 +91,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-13,
     sum to 1 when c = 1 / sum(x). Iterating x removes the global dangling term
     from every round, and on an acyclic graph it is exact after (longest path + 1)
     rounds; cycles converge geometrically. Rounds stop when the L1 change is at
-    most ``tolerance`` times sum(x).
+    most ``tolerance`` times sum(x); ranks that have not settled after ``max_rounds`` are an error.
     """
     nodes = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct()
     out_deg = edges.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("_out"))
@@ -112,5 +111,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-13,
         x = nxt.select("node", "x")
         if not change or change <= tolerance * total:
             break
+    else:
+        raise RuntimeError(f"ranks still change after {max_rounds} rounds")
     total = x.agg(F.sum("x").alias("_total")).withColumn("_one", F.lit(0))
     return x.withColumn("_one", F.lit(0)).join(F.broadcast(total), "_one").select("node", (F.col("x") / F.col("_total")).alias("rank"))

@@ -7,7 +7,7 @@ second implementation over the same raw tables.
 
 from __future__ import annotations
 
-ISO_INSTANT = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
+ISO_INSTANT = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(\.\d+)?(Z|[+-](?:0\d|1[0-7]):[0-5]\d|[+-]18:00)?$"
 ISO_DATE_PREFIX = r"^(\d{4}-\d{2}-\d{2})(T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})?)?$"
 QUANTITY = r"^\s*([+-]?\d+)(\.\d*)?\s*$"
 HOME_ZONE = "Asia/Jakarta"

@@ -19,9 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 
-# Options of published CSV: headed, text written as is, times with all six fraction digits.
+# Options of published CSV: headed, text written as is (also with line breaks, and with quotes doubled), times
+# with all six fraction digits.
 CSV_OPTIONS = {
     "header": True,
+    "multiLine": True,
+    "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from compare import rows_of_spark
 from conftest import TABLES, data_root
 from rewardlens import jobs
+from rewardlens.functions.parse import parse_utc_timestamp
 from rewardlens.plans import audit
 from rewardlens.sources.tables import read_table
 from rewardlens.sources.versioned import publish, read_current
@@ -84,3 +86,24 @@ def test_publish_same_version_twice_keeps_first(spark, scratch):
     assert read_current(spark, root).count() == 3
     publish(spark.range(7), root)
     assert read_current(spark, root).count() == 7
+
+
+def test_published_csv_keeps_line_breaks_and_quotes(spark, scratch):
+    # Made-up names for the test.
+    rows = [(1, 'a\nb'), (2, 'say "hi", ok'), (3, "back\\slash"), (4, None)]
+    publish(spark.createDataFrame(rows, "id int, name string"), f"{scratch}/breaks", fmt="csv")
+    assert sorted(map(tuple, read_current(spark, f"{scratch}/breaks", "id int, name string").collect())) == rows
+
+
+def test_merging_the_delta_again_keeps_every_referral(spark, scratch):
+    prefix = str(data_root() / "odd")
+    first = jobs.merge_referral_delta(spark, prefix, f"{scratch}/merged")
+    again = jobs.merge_referral_delta(spark, prefix, f"{scratch}/merged")
+    counts = [spark.read.parquet(str(folder)).count() for folder in sorted(Path(scratch, "merged", "data").iterdir())]
+    assert counts == sorted(counts) and again.count() == first.count()
+
+
+def test_impossible_times_are_null(spark):
+    texts = ["2025-01-01T10:00:00Z\n", "2025-01-01T10:00:00+99:99", "2025-01-01T10:00:00+07:00"]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").select("i", parse_utc_timestamp(F.col("t")).isNull()).collect()
+    assert [r[1] for r in sorted(rows)] == [True, True, False]

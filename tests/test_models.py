@@ -64,9 +64,8 @@ def test_forecast_matches_least_squares(spark, prefix):
         ts, ys = [], []
         for m, y in points.items():
             t = (m.year - last.year) * 12 + m.month - last.month
-            if t > -models.FORECAST_HISTORY_MONTHS:
-                ts.append(t)
-                ys.append(y)
+            ts.append(t)
+            ys.append(y)
         rows = sorted(by_club[club], key=lambda r: r["month"])
         assert len(rows) == models.FORECAST_HORIZON_MONTHS
         if len(ts) >= 2 and len(set(ts)) >= 2:
@@ -114,9 +113,23 @@ def test_anomaly_scores_match_robust_z(spark, prefix):
         med = col[math.ceil(0.5 * n) - 1]
         dev = np.sort(np.abs(feats[:, j] - med))
         mad = dev[math.ceil(0.5 * n) - 1]
-        z = np.maximum(0.0, (feats[:, j] - med) / max(1.4826 * mad, 1e-9))
-        score += np.minimum(z, models.ANOMALY_Z_CAP)
+        unit = 1.4826 * mad or 1.2533 * dev.mean() or 1.0
+        score += np.maximum(0.0, (feats[:, j] - med) / unit)
     for r, s in zip(got, score):
         assert math.isclose(r["score"], s, rel_tol=1e-9, abs_tol=1e-9)
     for r in got:
         assert r["rank"] == 1 + sum(1 for o in got if o["score"] > r["score"])
+
+
+def test_more_rare_events_rank_higher(spark):
+    # Made-up referrers for the test: equal but for their self-referrals.
+    rows = [(f"r{i:02d}", 5.0, 0.0, 0.0, {0: 100.0, 1: 1.0}.get(i, 0.0), 0.0, 0.0, 0.0) for i in range(40)]
+    features = spark.createDataFrame(rows, "referrer_id string, " + ", ".join(f"{name} double" for name in models.ANOMALY_FEATURES))
+    rank = {r["referrer_id"]: r["rank"] for r in models.referrer_anomaly_scores(features).collect()}
+    assert (rank["r00"], rank["r01"], rank["r02"]) == (1, 2, 3)
+
+
+def test_clubs_share_no_reward_days(spark, prefix):
+    audited = jobs.audited(spark, prefix)
+    owed = models.earned_referrals(audited).agg(F.sum("reward_days")).first()[0]
+    assert models.monthly_reward_days(audited).agg(F.sum("reward_days")).first()[0] == owed
