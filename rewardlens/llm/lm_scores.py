@@ -31,6 +31,8 @@ CLASSES = 1 << 14
 ALONE, DISCOUNT = 0.8, 0.5
 # A word with at least this share of all tokens is dealt out by its contexts too.
 FREQUENT = 1 / 2048
+# Pairs that are looked up at once.
+AT_ONCE = 1 << 17
 SEED = 42
 END = np.uint64(xxh64_intdigest("\n", SEED))
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -53,14 +55,13 @@ def corpus_counts(docs: DataFrame, held_out: int, fold: int) -> tuple[int, int,
     return tokens, sum(row["types"] for row in rows) + (ends > 0), totals, frequent | ({int(END): ends} if ends else {})
 
 
-def grouped(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Rows in sorted order, and where each distinct one begins."""
-    order = np.lexsort(columns[::-1])
-    fresh = np.zeros(len(order), bool)
-    for column in columns:
-        fresh[1:] |= np.diff(column[order]) != 0
-    fresh[:1] = True
-    return order, np.flatnonzero(fresh)
+def packed(names: list[str], kind: pa.DataType, key: int, values: tuple) -> pa.RecordBatch:
+    """A row of a key and of compressed arrays, which many small numbers take up far less room in than as rows."""
+    return pa.record_batch([pa.array([key], kind), pa.array([zstandard.compress(pickle.dumps(values), 1)])], names)
+
+
+def unpacked(raw: bytes) -> tuple:
+    return pickle.loads(zstandard.decompress(raw))
 
 
 def score_documents(docs: DataFrame, held_out: int = 7, fold: int = 2) -> DataFrame:
@@ -81,29 +82,33 @@ def score_documents(docs: DataFrame, held_out: int = 7, fold: int = 2) -> DataFr
             lists = pc.ascii_split_whitespace(pc.ascii_lower(texts))
             flat = lists.flatten()
             coded = pc.dictionary_encode(flat)
-            hashes = np.array([xxh64_intdigest(word, SEED) for word in coded.dictionary.to_pylist()], np.uint64)
+            hashes = np.array([*(xxh64_intdigest(word, SEED) for word in coded.dictionary.to_pylist()), END], np.uint64)
             real = pc.not_equal(flat, "").to_numpy(zero_copy_only=False)
             doc = np.append(np.asarray(pc.list_parent_indices(lists))[real], np.arange(len(texts)))
-            word = np.append(hashes[coded.indices.to_numpy(zero_copy_only=False)[real]], np.full(len(texts), END))
+            word = np.append(coded.indices.to_numpy(zero_copy_only=False)[real], np.full(len(texts), len(hashes) - 1))
             order = np.argsort(doc, kind="stable")
-            doc, word = doc[order], word[order]
-            context = np.append(CLASSES, word[:-1].view(np.int64) % CLASSES)
+            doc, word = doc[order], word[order].astype(np.int64)
+            context = np.append(CLASSES, (hashes.view(np.int64) % CLASSES)[word[:-1]])
             context[np.append(True, np.diff(doc) != 0)] = CLASSES
-            split = np.isin(word, common)
-            spread = word * np.uint64(0x9E3779B97F4A7C15) + np.where(split, context, 0).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
+            # A word, its context and the document make one number, so that a plain sort brings equal ones together.
+            keys, count = np.unique((word * (CLASSES + 1) + context) * len(texts) + doc, return_counts=True)
+            keys, doc = np.divmod(keys, len(texts))
+            word, context = np.divmod(keys, CLASSES + 1)
+            split = np.isin(hashes, common)[word]
+            spread = hashes[word] * np.uint64(0x9E3779B97F4A7C15) + np.where(split, context, 0).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
             shard = ((spread >> np.uint64(33)) % np.uint64(shards)).astype(np.int64)
-            order, first = grouped(shard, word, context, doc)
-            count = np.diff(np.append(first, len(order)))
-            shard, word, context, doc = (column[order[first]] for column in (shard, word, context, doc))
+            order = np.argsort(shard, kind="stable")
+            word, context, doc, count = (column[order] for column in (word, context, doc, count))
             doc_ids = ids.to_pylist()
             teaches = np.array([zlib.crc32(str("" if doc_id is None else doc_id).encode()) % held_out != fold for doc_id in doc_ids])
-            bounds = np.searchsorted(shard, np.arange(shards + 1))
+            bounds = np.searchsorted(shard[order], np.arange(shards + 1))
             for number in np.flatnonzero(np.diff(bounds)).tolist():
                 part = slice(bounds[number], bounds[number + 1])
                 here, local = np.unique(doc[part], return_inverse=True)
-                own, start = np.unique(word[part], return_index=True)
-                arrays = (task + row + here, [doc_ids[i] for i in here.tolist()], teaches[here], own, start, context[part].astype(np.uint16), local.astype(np.uint32), count[part].astype(np.uint32))
-                yield pa.record_batch([pa.array([number], pa.int32()), pa.array([zstandard.compress(pickle.dumps(arrays), 1)])], ["shard", "words"])
+                own, size = np.unique(word[part], return_counts=True)
+                small = [some.astype(np.min_scalar_type(int(some.max()))) for some in (here, size, context[part], local, count[part])]
+                yield packed(["shard", "words"], pa.int32(), number, (task + row, teaches[here], hashes[own], *small))
+            yield packed(["shard", "words"], pa.int32(), 0, (task + row, doc_ids))
             row += len(texts)
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,49 +116,78 @@ def score_documents(docs: DataFrame, held_out: int = 7, fold: int = 2) -> DataFr
         for batch in batches:
             for shard, raw in zip(batch.column("shard").to_pylist(), batch.column("words").to_pylist(), strict=True):
                 if shard != number and parts:
-                    yield scored(parts)
+                    yield from scored(parts)
                     parts = []
                 number = shard
-                parts.append(pickle.loads(zstandard.decompress(raw)))
+                part = unpacked(raw)
+                if len(part) == 2:  # the ids of a group of documents only pass through
+                    yield packed(["docs", "sums"], pa.int64(), part[0], part)
+                else:
+                    parts.append(part)
         if parts:
-            yield scored(parts)
-
-    def scored(parts: list[tuple]) -> pa.RecordBatch:
-        offset = np.cumsum([0, *(len(part[0]) for part in parts)])
-        row, doc_ids = np.concatenate([part[0] for part in parts]), [doc_id for part in parts for doc_id in part[1]]
-        teaches = np.concatenate([part[2] for part in parts])
-        word = np.concatenate([np.repeat(part[3], np.diff(np.append(part[4], len(part[5])))) for part in parts])
+            yield from scored(parts)
+
+    def scored(parts: list[tuple]) -> Iterator[pa.RecordBatch]:
+        groups = [(part[0], part[3]) for part in parts]
+        offset = np.cumsum([0, *(len(here) for _, here in groups)])
+        teaches = np.concatenate([part[1] for part in parts])
+        # A frequent word is known in all shards, whether or not a training text sent it here.
+        hashes, word = np.unique(np.concatenate([part[2] for part in parts] + [common]), return_inverse=True)
+        word = np.repeat(word[: len(word) - len(common)], np.concatenate([part[4] for part in parts]))
         context = np.concatenate([part[5] for part in parts])
-        doc = np.concatenate([part[6] + start for part, start in zip(parts, offset, strict=False)])
-        count = np.concatenate([part[7] for part in parts]).astype(np.int64)
-
-        learnt = teaches[doc]
-        order, first = grouped(word[learnt], context[learnt])
-        pair_word, pair_context = word[learnt][order[first]], context[learnt][order[first]]
-        pair_count = np.add.reduceat(count[learnt][order], first) if len(first) else count[:0]
-        known = np.union1d(pair_word, common)  # a frequent word is known in all shards
-        place = np.searchsorted(known, pair_word)
-        word_count = np.bincount(place, pair_count, len(known)).astype(np.int64)
-        word_count[np.searchsorted(known, common)] = common_counts
-
-        alone = (word_count - DISCOUNT) / total
-        mixed = ALONE * alone[place] + (1 - ALONE) * pair_count / classes[pair_context]
-        pairs = place.astype(np.uint64) * np.uint64(CLASSES + 1) + pair_context.astype(np.uint64)
-        trie = Trie(known, np.log10(alone), pairs, np.log10(mixed), CLASSES + 1)
+        doc = np.concatenate([part[6].astype(np.int32) + np.int32(start) for part, start in zip(parts, offset, strict=False)])
+        count = np.concatenate([part[7] for part in parts])
+        parts.clear()
+        pairs, pair = np.unique(word * (CLASSES + 1) + context, return_inverse=True)
+        del word, context
+
+        pair_count = np.bincount(pair, count * teaches[doc], len(pairs))
+        pair_word, pair_context = np.divmod(pairs, CLASSES + 1)
+        word_count = np.bincount(pair_word, pair_count, len(hashes))
+        word_count[np.searchsorted(hashes, common)] = common_counts
+
+        known, learnt = word_count > 0, pair_count > 0
+        alone = (word_count - DISCOUNT) / max(1, total)
+        mixed = ALONE * alone[pair_word[learnt]] + (1 - ALONE) * pair_count[learnt] / classes[pair_context[learnt]]
+        place = (np.cumsum(known) - 1)[pair_word[learnt]] * (CLASSES + 1) + pair_context[learnt]
+        trie = Trie(hashes[known], np.log10(alone[known]), place.astype(np.uint64), np.log10(mixed), CLASSES + 1)
         unknown = np.log10(DISCOUNT * types / total) if total else 0.0
-        logs = trie.score(word, context, unknown, np.log10(ALONE))
+        logs = np.concatenate([
+            trie.score(hashes[pair_word[i : i + AT_ONCE]], pair_context[i : i + AT_ONCE], unknown, np.log10(ALONE)) for i in range(0, len(pairs), AT_ONCE)
+        ])
+        seen = word_count[pair_word]
+        weights = (count, count * (seen > 0)[pair], count * np.log10(seen + 1)[pair], count * logs[pair])
+        sums = np.array([np.bincount(doc, weight, offset[-1]) for weight in weights])
+        for (docs_, here), start, stop in zip(groups, offset, offset[1:], strict=False):
+            n_tokens, n_known, base, score = sums[:, start:stop]
+            yield packed(["docs", "sums"], pa.int64(), docs_, (here, n_tokens.astype(np.uint32), n_known.astype(np.uint32), base, score.astype(np.float32)))
+
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, parts = None, []
+        for batch in batches:
+            for docs_, raw in zip(batch.column("docs").to_pylist(), batch.column("sums").to_pylist(), strict=True):
+                if docs_ != group and parts:
+                    yield added(parts)
+                    parts = []
+                group = docs_
+                parts.append(unpacked(raw))
+        if parts:
+            yield added(parts)
 
-        found = trie.words.find(word)
-        seen = np.where(found >= 0, np.append(word_count, 0)[found], 0)
-        sums = [np.bincount(doc, weights, len(row)) for weights in (count, count * (seen > 0), count * np.log10(seen + 1.0), count * logs)]
-        columns = [pa.array(row), pa.array(doc_ids, pa.int64()), pa.array(sums[0].astype(np.int64)), pa.array(sums[1].astype(np.int64)), pa.array(sums[2]), pa.array(sums[3])]
-        return pa.record_batch(columns, ["row", "doc_id", "n_tokens", "n_known", "base", "score"])
+    def added(parts: list[tuple]) -> pa.RecordBatch:
+        doc_ids = next(part[1] for part in parts if len(part) == 2)
+        sums = np.zeros((4, len(doc_ids)))
+        for part in parts:
+            if len(part) > 2:
+                sums[:, part[0]] += part[1:]
+        columns = [pa.array(doc_ids, pa.int64()), pa.array(sums[0].astype(np.int64)), pa.array(sums[1].astype(np.int64)), pa.array(sums[2]), pa.array(sums[3])]
+        return pa.record_batch(columns, ["doc_id", "n_tokens", "n_known", "base", "score"])
 
     blocks = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sent, "shard int, words binary")
     dealt = blocks.repartition(shards, "shard").sortWithinPartitions("shard")
-    partial = dealt.mapInArrow(summed, "row long, doc_id long, n_tokens long, n_known long, base double, score double")
-    whole = partial.groupBy("row", "doc_id").agg(*[F.sum(name).alias(name) for name in ("n_tokens", "n_known", "base", "score")])
-    return whole.select(
+    partial = dealt.mapInArrow(summed, "docs long, sums binary").repartition(shards, "docs").sortWithinPartitions("docs")
+    scores = partial.mapInArrow(whole, "doc_id long, n_tokens long, n_known long, base double, score double")
+    return scores.select(
         "doc_id",
         (F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % held_out == fold).alias("held_out"),
         "n_tokens",
