@@ -13,7 +13,7 @@ ODD_TEXTS = [
     None, "", " ", "\n\t", "a", "A b", "all rights reserved", "All  Rights, RESERVED! cc-by CC BY", "GNU General Public License",
     "Permission is hereby granted, free of any charge, to any person obtaining a copy of this software", "word " * 4000, "x" * 9000, "é à ü　ß 日本語\x00 end", "<|endoftext|> a <|endoftext|>",
     "a   b \n c\t d", "same text here", "same text here", "you idiot", "İstanbul ΑΣ  ",
-]
+]
 
 
 @pytest.fixture(scope="session")
