@@ -126,6 +126,8 @@ class Encoder:
         self.special = {token["content"]: token["id"] for token in spec["added_tokens"]}
         self.is_special = re.compile("|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) or r"(?!)")
         self.normalizer = Tokenizer.from_file(path).normalizer
+        # Whether a word of ASCII letters is just lower-cased.
+        self.lowers = self.normalizer is not None and self.word.findall(self.normalizer.normalize_str(" Ab")) == ["ab"]
         self.kept: dict[str, bytes] = {}
 
     def joined_symbols(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -168,6 +170,8 @@ class Encoder:
             before = len(words)
             if self.normalizer is None and piece[1:].isalpha() and piece[0] == " ":
                 words.append(piece)
+            elif self.lowers and piece[1:].isalpha() and piece[0] == " " and piece.isascii():
+                words.append(piece[1:].lower())
             elif self.is_special.search(piece) is None:
                 words += self.word.findall(self.normalizer.normalize_str(piece) if self.normalizer else piece)
             else:
