@@ -9,12 +9,14 @@ reruns are repeatable, and ``None`` means today.
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rewardlens.plans import audit, clean, graphs, models, quality, referrals, reports
+from rewardlens.plans import audit, clean, graphs, models, payouts, quality, referrals, refresh, reports, sharing
 from rewardlens.plans import state as state_plans
-from rewardlens.sources.tables import read_table
+from rewardlens.sources.tables import CSV_READ_OPTIONS, read_table, write_csv, write_read_csv
 from rewardlens.streaming import referral_streams as streams
 from rewardlens.sources.versioned import latest_commit, new_run_folder, publish, read_current, work_root
 
@@ -137,7 +139,7 @@ def merge_referral_delta(
 
 
 def _latest_state(spark: SparkSession, prefix: str) -> DataFrame:
-    return state_plans.latest_referral_state(clean.clean_user_referrals(read_table(spark, prefix, "user_referrals")))
+    return state_plans.current_rows(clean.clean_user_referrals(read_table(spark, prefix, "user_referrals")))
 
 
 # ---------------------------------------------------------------- report analytics
@@ -229,6 +231,62 @@ def verdict_change_between_dates(
     return reports.verdict_change_between_dates(enriched(spark, prefix), as_of_a, as_of_b)
 
 
+def refresh_audit_report(
+    spark: SparkSession, prefix: str, table_root: str | None = None, cutoff: dt.datetime = DELTA_CUTOFF, as_of: AsOf = AUDIT_DATE
+) -> DataFrame:
+    """Store the report over the rows before ``cutoff``, bring it up to date, and return the changed verdicts.
+
+    Both reports are versions of one table. A version that is there already is not written again, so the job
+    can run again, also after a stop part way.
+    """
+    root = _table_root(spark, "refresh_audit_report", table_root)
+    raw = _all_raw(spark, prefix)
+    first, later = refresh.split_deliveries(raw, cutoff)
+    publish(refresh.report_of(first, as_of), root, version=0)
+    stored = read_current(spark, root, version=0)
+    publish(refresh.refreshed(stored, raw, later, as_of), root, version=1)
+    return refresh.changed_verdicts(stored, read_current(spark, root, version=1))
+
+
+# The session setting with the secret of the pseudonyms; Spark hides settings of such names in its logs.
+PSEUDONYM_SECRET = "spark.rewardlens.pseudonym.secret"
+
+
+def pseudonymized_audit_report(
+    spark: SparkSession, prefix: str, output_path: str | None = None, secret: str | None = None, as_of: AsOf = AUDIT_DATE
+) -> DataFrame:
+    """The audit report with pseudonyms for names and phone numbers, written as headed CSV and read back.
+
+    ``secret`` defaults to the session setting ``spark.rewardlens.pseudonym.secret``. Without either, a new one
+    is drawn and forgotten, so the pseudonyms of this report match no other report.
+    """
+    secret = secret or spark.conf.get(PSEUDONYM_SECRET, None) or secrets.token_hex(32)
+    report = sharing.pseudonymized(audit.report_columns(audited(spark, prefix, as_of)), secret.encode())
+    return write_read_csv(report, _table_root(spark, "pseudonymized_audit_report", output_path))
+
+
+# ---------------------------------------------------------------- payouts
+
+
+def grant_verdict_conflicts(spark: SparkSession, prefix: str, table_root: str | None = None, as_of: AsOf = AUDIT_DATE) -> DataFrame:
+    """Per club and month, rewards to take back and to grant late; the referrals themselves are published as a table."""
+    root = _table_root(spark, "grant_verdict_conflicts", table_root)
+    publish(payouts.conflicting_referrals(audited(spark, prefix, as_of), as_of), root)
+    return payouts.grant_verdict_conflicts(read_current(spark, root))
+
+
+def late_grant_backlog(spark: SparkSession, prefix: str, as_of: AsOf = "2025-07-01", grace_days: int = 7) -> DataFrame:
+    """Successful, paid referrals still without a grant more than ``grace_days`` days after the purchase."""
+    names = ("user_referral_statuses", "referral_rewards", "paid_transactions", "user_referral_logs")
+    return payouts.late_grant_backlog(_latest_state(spark, prefix), *[_clean(spark, prefix, n) for n in names], as_of, grace_days)
+
+
+def referrer_payout_statement(spark: SparkSession, prefix: str, output_path: str | None = None, as_of: AsOf = AUDIT_DATE) -> DataFrame:
+    """Monthly statements per referrer, written as headed CSV in place of the earlier ones and read back."""
+    statement = payouts.referrer_payout_statement(audited(spark, prefix, as_of), _clean(spark, prefix, "user_logs"))
+    return write_read_csv(statement, _table_root(spark, "referrer_payout_statement", output_path))
+
+
 # ---------------------------------------------------------------- table analytics
 
 
@@ -439,7 +497,7 @@ def report_row_multiplicity(spark: SparkSession, prefix: str) -> DataFrame:
     return quality.report_row_multiplicity(cleaned, audit.enrich_referrals(cleaned))
 
 
-def ingest_raw_exports(spark: SparkSession, prefix: str, table_root: str | None = None, fmt: str = "parquet") -> DataFrame:
+def ingest_raw_exports(spark: SparkSession, prefix: str, table_root: str | None = None, fmt: str | None = None) -> DataFrame:
     """Land the seven raw exports (Parquet or headed CSV) as columnar tables and summarize the load.
 
     Each table is read with its declared columns (a mismatch fails the run),
@@ -456,6 +514,24 @@ def ingest_raw_exports(spark: SparkSession, prefix: str, table_root: str | None
     return quality.load_summary(landed)
 
 
+def csv_export_round_trip(spark: SparkSession, prefix: str, output_path: str | None = None) -> DataFrame:
+    """Write every raw table as ``<output_path>/<table>.csv``, prove that no value changed, and profile what the files hold.
+
+    Every job can read its tables from these files.
+    """
+    from rewardlens.sources.tables import TABLE_NAMES
+
+    root = _table_root(spark, "csv_export_round_trip", output_path)
+    written = {}
+    for name in TABLE_NAMES:
+        table = read_table(spark, prefix, name)
+        write_csv(table, f"{root}/{name}.csv")
+        written[name] = read_table(spark, root, name, "csv")
+        if quality.row_checksum(table) != quality.row_checksum(written[name]):
+            raise ValueError(f"the CSV files of {name} do not hold the rows of the table")
+    return quality.value_profile(written)
+
+
 # ---------------------------------------------------------------- referral graph
 
 
@@ -496,6 +572,14 @@ def stream_referral_audit_append(spark: SparkSession, prefix: str, work_dir: str
     return streams.referral_audit_append(spark, source, others, work, as_of)
 
 
+def stream_reward_due(spark: SparkSession, prefix: str, work_dir: str | None = None, as_of: AsOf = AUDIT_DATE) -> DataFrame:
+    """Referrals and purchases read as streams, with one notice per referral that has earned its reward."""
+    work = _stream_work(spark, "stream_reward_due", work_dir)
+    feeds = [streams.table_stream(spark, streams.export_glob(prefix, n), n) for n in ("user_referrals", "paid_transactions")]
+    others = {n: _clean(spark, prefix, n) for n in ("user_logs", "user_referral_statuses", "referral_rewards")}
+    return streams.reward_due(spark, *feeds, others, work, as_of)
+
+
 def stream_hourly_referral_counts(spark: SparkSession, prefix: str, work_dir: str | None = None) -> DataFrame:
     """Distinct referrals and distinct cleaned rows per one-hour window of referral time."""
     work = _stream_work(spark, "stream_hourly_referral_counts", work_dir)
@@ -541,22 +625,23 @@ def stream_referrer_burst_sessions(spark: SparkSession, prefix: str, work_dir: s
 # ---------------------------------------------------------------- history, forecasts, models
 
 
-def member_profile_history(
-    spark: SparkSession, prefix: str, table_root: str | None = None, export_date: dt.date = dt.date.fromisoformat(AUDIT_DATE)
-) -> DataFrame:
-    """Fold the profile export of ``export_date`` into a type-2 history table and read it back.
+def merge_profile_exports(spark: SparkSession, exports: DataFrame, table_root: str | None = None) -> DataFrame:
+    """Merge profile exports (raw rows with their ``export_date``) into the dated history kept under ``table_root``.
 
-    With an existing ``table_root`` the export is merged into the stored history;
-    otherwise a new history starts in a fresh folder under the checkpoint folder.
+    Rows of all exports are kept beside the history, so exports may come in any order and more than once.
     """
     root = _table_root(spark, "member_profile_history", table_root)
-    try:
-        history = read_current(spark, root)
-    except FileNotFoundError:
-        history = None
-    merged = models.merge_profile_export(history, _clean(spark, prefix, "user_logs"), export_date)
-    publish(merged, root)
-    return read_current(spark, root).select(*models.HISTORY_COLUMNS)
+    rows = clean.typed_user_logs(exports)
+    if latest_commit(spark, f"{root}/rows") is not None:
+        rows = read_current(spark, f"{root}/rows").unionByName(rows)
+    publish(rows.distinct(), f"{root}/rows")
+    publish(models.profile_history(read_current(spark, f"{root}/rows")), f"{root}/history")
+    return read_current(spark, f"{root}/history")
+
+
+def member_profile_history(spark: SparkSession, prefix: str, export_date: dt.date, table_root: str | None = None) -> DataFrame:
+    """Merge the profile export of ``export_date`` into the dated history of member profiles."""
+    return merge_profile_exports(spark, read_table(spark, prefix, "user_logs").withColumn("export_date", F.lit(export_date)), table_root)
 
 
 def monthly_reward_days_forecast(spark: SparkSession, prefix: str, as_of: AsOf = AUDIT_DATE) -> DataFrame:
@@ -576,8 +661,6 @@ def referral_success_model(spark: SparkSession, prefix: str) -> DataFrame:
     The held-out area under the ROC curve is attached as a column, so each
     scoring run carries the quality of the model that produced it.
     """
-    from pyspark.sql import functions as F
-
     scores, auc = models.referral_success_model(_success_features(spark, prefix))
     return scores.withColumn("holdout_auc", F.lit(auc))
 
@@ -596,14 +679,13 @@ def referrer_anomaly_scores(spark: SparkSession, prefix: str) -> DataFrame:
 
 
 def audit_end_to_end(spark: SparkSession, prefix: str, output_path: str | None = None, as_of: AsOf = AUDIT_DATE) -> DataFrame:
-    """The whole audit: load the seven exports, clean, join, judge, publish the CSV report, read it back.
+    """The whole audit: load the seven exports, clean, join, judge, write the CSV report, read it back.
 
     ``output_path`` defaults to a new folder under the checkpoint folder.
     """
     out = _table_root(spark, "audit_end_to_end", output_path)
     report = audit.run_audit(spark, prefix, out, as_of)
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in report.schema.fields)
-    return read_current(spark, out, schema=schema)
+    return spark.read.schema(report.schema).options(**CSV_READ_OPTIONS).csv(out)
 
 
 def sql_over_views(spark: SparkSession, prefix: str, as_of: AsOf = AUDIT_DATE) -> DataFrame:

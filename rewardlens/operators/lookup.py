@@ -40,6 +40,10 @@ def lookup(
     cond = None
     for i, k in enumerate(left_on):
         term = left[k] == r[f"_rk{i}"]
+        if dict(left.dtypes)[k] == "string":
+            # NULL matches nothing, so rows without a key may go to any task instead of all to one.
+            spread = F.coalesce(left[k], F.xxhash64(*[left[c] for c in left.columns]).cast("string"))
+            term = (spread == r[f"_rk{i}"]) & left[k].isNotNull()
         cond = term if cond is None else cond & term
     if when is not None:
         cond = cond & when

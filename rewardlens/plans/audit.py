@@ -30,8 +30,7 @@ from rewardlens.plans.clean import (
     clean_user_referral_logs,
     clean_user_referrals,
 )
-from rewardlens.sources.tables import TABLE_NAMES, load_tables
-from rewardlens.sources.versioned import publish
+from rewardlens.sources.tables import TABLE_NAMES, load_tables, write_csv
 
 log = logging.getLogger(__name__)
 
@@ -247,13 +246,12 @@ def run_audit(
     input_prefix: str,
     output_path: str | None = None,
     as_of: str | dt.date | None = None,
-    fmt: str = "parquet",
+    fmt: str | None = None,
 ) -> DataFrame:
-    """Load, clean, join, judge and (when ``output_path`` is given) publish the report as headed CSV.
+    """Load, clean, join, judge and (when ``output_path`` is given) write the report there as headed CSV.
 
-    Errors propagate to the caller; nothing is swallowed. Each run publishes a
-    new version under ``output_path`` that replaces the earlier one for readers
-    (see :mod:`rewardlens.sources.versioned`); row ids depend only on the data,
+    Errors propagate to the caller; nothing is swallowed. Each run replaces the
+    earlier report (see :func:`rewardlens.sources.tables.write_csv`); row ids depend only on the data,
     so a rerun after a stop gives the same rows. Values that failed to parse are
     counted per column and logged. Returns the report DataFrame.
     """
@@ -262,7 +260,7 @@ def run_audit(
     if output_path is not None:
         for row in unparsable_counts(raw).collect():
             log.warning("%s.%s: %d values did not parse", row["table_name"], row["column_name"], row["unparsable"])
-        publish(report, output_path, fmt="csv")
+        write_csv(report, output_path)
     return report
 
 

@@ -42,13 +42,9 @@ def clean_user_referral_logs(raw: DataFrame) -> DataFrame:
     return latest_rows_per_key(grant_log_rows(raw), ["user_referral_id"], "created_at")
 
 
-def clean_user_logs(raw: DataFrame) -> DataFrame:
-    """Member profile versions: copies under a new id dropped, text cleaned, club upper-cased.
-
-    A member keeps every remaining version, so one user_id can have several rows.
-    """
-    df = clean_strings(dedup_ignoring(raw, "id"))
-    return df.withColumns(
+def typed_user_logs(raw: DataFrame) -> DataFrame:
+    """Member profile rows with text cleaned, club upper-cased, expiry date and flag parsed; repeats stay."""
+    return clean_strings(raw).withColumns(
         {
             "homeclub": F.upper("homeclub"),
             "membership_expired_date": parse_date_prefix(F.col("membership_expired_date")),
@@ -57,6 +53,14 @@ def clean_user_logs(raw: DataFrame) -> DataFrame:
     )
 
 
+def clean_user_logs(raw: DataFrame) -> DataFrame:
+    """Member profile versions: copies under a new id dropped, then cleaned and typed.
+
+    A member keeps every remaining version, so one user_id can have several rows.
+    """
+    return typed_user_logs(dedup_ignoring(raw, "id"))
+
+
 def clean_paid_transactions(raw: DataFrame) -> DataFrame:
     """Distinct purchases, cleaned, wording title-cased, with the purchase's local clock time.
 

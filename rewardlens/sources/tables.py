@@ -7,8 +7,10 @@ object store such as ``s3a://``. The prefix is passed to Spark untouched.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # Declared columns and types of the raw exports, text kept as typed.
@@ -36,6 +38,21 @@ TABLE_NAMES = tuple(RAW_SCHEMAS)
 
 _EXTENSIONS = {"parquet": "parquet", "csv": "csv"}
 
+# Headed CSV as other tools write and read it: text as it is, quotes doubled, NULL as nothing and empty text as "".
+CSV_WRITE_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+# A file with line breaks in its text is read by one task, so large exports should come as many part files. The text
+# for NULL is a character that no text may hold, which keeps "" apart from NULL; a value of another type is an error.
+CSV_READ_OPTIONS = CSV_WRITE_OPTIONS | {"multiLine": True, "nullValue": "\uffff", "mode": "FAILFAST", "columnPruning": False}
+
+# Types in a Parquet export that hold a declared type without loss.
+_ACCEPTED = {"string": {"string", "void"}, "bigint": {"bigint", "int", "smallint", "tinyint", "void"}}
+
 
 def read_csv(spark: SparkSession, path: str, infer: bool = False) -> DataFrame:
     """Read any headed CSV, keeping text exactly; ``infer`` types columns from their values.
@@ -44,52 +61,40 @@ def read_csv(spark: SparkSession, path: str, infer: bool = False) -> DataFrame:
     number ``0812`` into a number, so the exports are read with declared types
     (:func:`read_table`) instead.
     """
-    return (
-        spark.read.option("header", True)
-        .option("inferSchema", infer)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("multiLine", True)
-        .option("escape", '"')
-        .csv(path)
-    )
+    return spark.read.options(**CSV_READ_OPTIONS).option("inferSchema", infer).csv(path)
 
 
 def table_path(prefix: str, name: str, fmt: str = "parquet") -> str:
     return f"{prefix.rstrip('/')}/{name}.{_EXTENSIONS[fmt]}"
 
 
-def _declared_columns(name: str) -> list[str]:
-    return [part.strip().split(" ")[0] for part in RAW_SCHEMAS[name].split(",")]
-
-
-def read_table(spark: SparkSession, prefix: str, name: str, fmt: str = "parquet") -> DataFrame:
+def read_table(spark: SparkSession, prefix: str, name: str, fmt: str | None = None) -> DataFrame:
     """Read one raw export with its declared columns and types.
 
-    Fails when the file's columns differ from the declared ones. CSV text is
-    kept exactly (no trimming, no type inference); a headed file is expected.
+    Without ``fmt``, the Parquet export is read if there is one, else the CSV export.
+    Fails when the columns or types differ from the declared ones; a CSV value that
+    does not fit its type fails the job that reads it. CSV text is kept exactly (no
+    trimming, no type inference); a headed file is expected.
     """
-    path = table_path(prefix, name, fmt)
-    declared = _declared_columns(name)
-    if fmt == "csv":
-        header = read_csv(spark, path).columns
-        _check_columns(name, header, declared)
-        df = (
-            spark.read.schema(RAW_SCHEMAS[name])
-            .option("header", True)
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .option("multiLine", True)
-            .option("escape", '"')
-            .csv(path)
-        )
-    elif fmt == "parquet":
-        df = spark.read.parquet(path)
-        _check_columns(name, df.columns, declared)
-        df = df.selectExpr(*[f"CAST(`{c}` AS {t})" for c, t in _typed_columns(name)])
-    else:
+    if fmt is None:
+        try:
+            return read_table(spark, prefix, name, "parquet")
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+        return read_table(spark, prefix, name, "csv")
+    if fmt not in _EXTENSIONS:
         raise ValueError(f"unsupported format {fmt!r}; use 'parquet' or 'csv'")
-    return df
+    path, declared = table_path(prefix, name, fmt), _typed_columns(name)
+    if fmt == "csv":
+        _check_columns(name, read_csv(spark, path).columns, [c for c, _ in declared])
+        return spark.read.schema(RAW_SCHEMAS[name]).options(**CSV_READ_OPTIONS).option("enforceSchema", False).csv(path)
+    df = spark.read.parquet(path)
+    _check_columns(name, df.columns, [c for c, _ in declared])
+    for (column, wanted), (_, found) in zip(declared, df.dtypes, strict=True):
+        if found not in _ACCEPTED[wanted]:
+            raise ValueError(f"column {column} of table {name} has type {found}, expected {wanted}")
+    return df.selectExpr(*[f"CAST(`{c}` AS {t})" for c, t in declared])
 
 
 def _typed_columns(name: str) -> list[tuple[str, str]]:
@@ -102,34 +107,29 @@ def _check_columns(name: str, found: list[str], declared: list[str]) -> None:
 
 
 def load_tables(
-    spark: SparkSession, prefix: str, names: Iterable[str] = TABLE_NAMES, fmt: str = "parquet"
+    spark: SparkSession, prefix: str, names: Iterable[str] = TABLE_NAMES, fmt: str | None = None
 ) -> dict[str, DataFrame]:
     """Read several raw exports from one prefix into a name -> DataFrame map."""
     return {n: read_table(spark, prefix, n, fmt) for n in names}
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write a headed CSV folder at ``path``, which must not exist yet.
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write ``df`` as a folder of headed CSV files that stands at ``path`` itself, for any tool to open.
 
-    Text is written as is (no padding trimmed). ``single_file`` funnels the output
-    through one task, as a small report for people may want; leave it off at scale.
-    To replace earlier output, publish a new version instead
-    (:func:`rewardlens.sources.versioned.publish` with ``fmt="csv"``).
+    An earlier output there is replaced but kept: it moves to ``<path>.earlier-<token>``. The new files are
+    complete before the folders change names, so a job that stops while it writes leaves the earlier output.
     """
-    out = df.repartition(1) if single_file else df
-    (
-        out.write.mode("errorifexists")
-        .option("header", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
-        .csv(path)
-    )
-
-
-def write_parquet(df: DataFrame, path: str, cluster_by: str | None = None, partitions: int | None = None) -> None:
-    """Write a Parquet folder at ``path`` (which must not exist yet), optionally clustered by a key."""
-    out = df
-    if cluster_by is not None:
-        out = (out.repartition(partitions, cluster_by) if partitions else out.repartition(cluster_by)).sortWithinPartitions(cluster_by)
-    out.write.mode("errorifexists").parquet(path)
+    spark, token = df.sparkSession, uuid.uuid4().hex
+    df.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(f"{path}.new-{token}")
+    folder = spark._jvm.org.apache.hadoop.fs.Path
+    files = folder(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if files.exists(folder(path)) and not files.rename(folder(path), folder(f"{path}.earlier-{token}")):
+        raise OSError(f"can't move the earlier output at {path}")
+    if not files.rename(folder(f"{path}.new-{token}"), folder(path)):
+        raise OSError(f"can't move the new output to {path}")
+
+
+def write_read_csv(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` with :func:`write_csv` and return what the files hold, with the columns and types of ``df``."""
+    write_csv(df, path)
+    return df.sparkSession.read.schema(df.schema).options(**CSV_READ_OPTIONS).csv(path)

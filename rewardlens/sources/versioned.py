@@ -18,31 +18,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-
-# Options of published CSV: headed, text written as is (also with line breaks, and with quotes doubled), times
-# with all six fraction digits.
-CSV_OPTIONS = {
-    "header": True,
-    "multiLine": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-}
+from rewardlens.sources.tables import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
 
 
 def _commits(spark: SparkSession, root: str) -> DataFrame | None:
     try:
         return spark.read.schema("version long, folder string, fmt string").json(f"{root}/_commits/*/*.json")
-    except AnalysisException:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
-def latest_commit(spark: SparkSession, root: str) -> tuple[int, str, str] | None:
-    """(version, folder, format) of the newest commit, or None when nothing is published."""
+def latest_commit(spark: SparkSession, root: str, version: int | None = None) -> tuple[int, str, str] | None:
+    """(version, folder, format) of the newest commit (of ``version``, if given), or None when there is none."""
     commits = _commits(spark, root)
     if commits is None:
         return None
+    if version is not None:
+        commits = commits.filter(F.col("version") == version)
     row = commits.orderBy(F.col("version").desc(), F.col("folder")).select("version", "folder", "fmt").first()
     return None if row is None else (row["version"], row["folder"], row["fmt"])
 
@@ -81,7 +75,7 @@ def publish(
     if partition_by is not None:
         writer = writer.partitionBy(partition_by)
     if fmt == "csv":
-        writer.options(**CSV_OPTIONS).csv(folder)
+        writer.options(**CSV_WRITE_OPTIONS).csv(folder)
     else:
         writer.parquet(folder)
     record = spark.createDataFrame([(version, folder, fmt)], "version long, folder string, fmt string")
@@ -119,9 +113,9 @@ def read_all_parts(spark: SparkSession, root: str, schema: StructType) -> DataFr
     return spark.read.schema(full).parquet(f"{root}/log").filter(F.col("_token").isin(tokens)).drop("_token")
 
 
-def read_current(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame:
-    """The newest committed version of the table at ``root``."""
-    last = latest_commit(spark, root)
+def read_current(spark: SparkSession, root: str, schema: str | None = None, version: int | None = None) -> DataFrame:
+    """The newest committed version of the table at ``root``, or the stated one."""
+    last = latest_commit(spark, root, version)
     if last is None:
         raise FileNotFoundError(f"no committed version under {root}")
     _, folder, fmt = last
@@ -129,7 +123,7 @@ def read_current(spark: SparkSession, root: str, schema: str | None = None) -> D
     if schema is not None:
         reader = reader.schema(schema)
     if fmt == "csv":
-        return reader.options(**CSV_OPTIONS).csv(folder)
+        return reader.options(**CSV_READ_OPTIONS).csv(folder)
     return reader.parquet(folder)
 
 

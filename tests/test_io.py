@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 from pathlib import Path
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,20 +14,14 @@ from conftest import TABLES, data_root
 from rewardlens import jobs
 from rewardlens.functions.parse import parse_utc_timestamp
 from rewardlens.plans import audit
-from rewardlens.sources.tables import read_table
+from rewardlens.sources.tables import read_table, write_csv
 from rewardlens.sources.versioned import publish, read_current
 
 
 def _csv_copy(spark, prefix: str) -> str:
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     for t in TABLES:
-        (
-            spark.read.parquet(f"{prefix}/{t}.parquet")
-            .write.option("header", True)
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .csv(f"{out}/{t}.csv")
-        )
+        write_csv(read_table(spark, prefix, t), f"{out}/{t}.csv")
     return out
 
 
@@ -69,14 +64,39 @@ def test_quarantine_and_passing_cover_distinct_raw_rows(spark, scratch):
     assert bad.filter(F.size("reasons") == 0).count() == 0
 
 
-def test_published_audit_equals_in_memory_report(spark, scratch):
+def test_written_report_is_replaced_in_place(spark, scratch):
     prefix = str(data_root() / "sf0.001")
-    out = f"{scratch}/audit"
-    report = audit.run_audit(spark, prefix, out, as_of="2025-01-01")
-    written = read_current(spark, out, schema=",".join(f"{f.name} {f.dataType.simpleString()}" for f in report.schema.fields))
-    assert rows_of_spark(written) == rows_of_spark(report)
-    audit.run_audit(spark, prefix, out, as_of="2025-01-01")
-    assert rows_of_spark(read_current(spark, out, schema=",".join(f"{f.name} {f.dataType.simpleString()}" for f in report.schema.fields))) == rows_of_spark(report)
+    out = f"{scratch}/audit.csv"
+    report = rows_of_spark(audit.run_audit(spark, prefix, as_of="2025-01-01"))
+    for earlier in range(2):
+        assert rows_of_spark(jobs.audit_end_to_end(spark, prefix, out)) == report
+        assert len(list(Path(scratch).glob("audit.csv.earlier-*"))) == earlier
+        # Another tool opens the files at the path itself.
+        assert duckdb.sql(f"SELECT count(*) FROM read_csv('{out}/*.csv', header = true)").fetchall() == [(sum(report.values()),)]
+
+
+def test_jobs_run_on_csv_exports(spark):
+    prefix = str(data_root() / "odd")
+    assert rows_of_spark(jobs.enrich_referrals(spark, _csv_copy(spark, prefix))) == rows_of_spark(jobs.enrich_referrals(spark, prefix))
+
+
+def test_csv_keeps_every_text(spark, scratch):
+    # Made-up texts for the test.
+    texts = ["", None, '"', 'a"b,', "\\", '\\"', "a\nb", "a\r\nb", "\r", "\t", " x ", "null", "#c", "e\u0301", "\u00a0"]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)] + [(None, None)], "id bigint, reward_value string")
+    write_csv(rows, f"{scratch}/texts/referral_rewards.csv")
+    assert rows_of_spark(read_table(spark, f"{scratch}/texts", "referral_rewards")) == rows_of_spark(rows)
+
+
+def test_values_of_another_type_are_errors(spark, scratch):
+    # Made-up rewards for the test, with a text for an id.
+    rows = spark.createDataFrame([("x", "3 days")], "id string, reward_value string")
+    write_csv(rows, f"{scratch}/typed/referral_rewards.csv")
+    with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED"):
+        read_table(spark, f"{scratch}/typed", "referral_rewards").collect()
+    rows.write.parquet(f"{scratch}/typed/referral_rewards.parquet")
+    with pytest.raises(ValueError, match="has type string"):
+        read_table(spark, f"{scratch}/typed", "referral_rewards")
 
 
 def test_publish_same_version_twice_keeps_first(spark, scratch):

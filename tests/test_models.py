@@ -4,15 +4,19 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import tempfile
 from collections import defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from compare import rows_of_spark
 from conftest import data_root
 from rewardlens import jobs
+from rewardlens.functions.text import clean_text
 from rewardlens.plans import models
+from rewardlens.sources.tables import read_table
 
 
 @pytest.fixture(scope="module")
@@ -20,33 +24,25 @@ def prefix():
     return str(data_root() / "odd")
 
 
-def test_profile_history_merges_exports(spark, prefix, scratch):
-    root = f"{scratch}/history"
-    first = jobs.member_profile_history(spark, prefix, table_root=root, export_date=dt.date(2025, 1, 1))
-    users = jobs.clean_user_logs(spark, prefix).filter(F.col("user_id").isNotNull())
-    versions = users.select("user_id", *models.PROFILE_COLUMNS).distinct().count()
-    assert first.count() == versions
-    current = first.filter("is_current").groupBy("user_id").count()
-    assert current.filter("count <> 1").count() == 0
-    assert current.count() == users.select("user_id").distinct().count()
-    again = jobs.member_profile_history(spark, prefix, table_root=root, export_date=dt.date(2025, 2, 1))
-    assert sorted(again.collect()) == sorted(first.collect())
-    # Made-up change for the test: every member whose id starts with 'a' moves to a new club in a later export.
-    moved = spark.read.parquet(f"{prefix}/user_logs.parquet").withColumn(
-        "homeclub", F.when(F.col("user_id").startswith("a"), F.lit("NEW CLUB")).otherwise(F.col("homeclub"))
-    )
-    moved_prefix = f"{scratch}/moved"
-    for t in ("user_logs",):
-        moved.write.parquet(f"{moved_prefix}/{t}.parquet")
-    later = jobs.member_profile_history(spark, moved_prefix, table_root=root, export_date=dt.date(2025, 3, 1))
-    movers = {r["user_id"] for r in later.filter(F.col("homeclub") == "NEW CLUB").collect()}
-    assert movers and all(u.startswith("a") for u in movers)
-    for r in later.filter(F.col("user_id").isin(*movers)).collect():
-        if r["homeclub"] == "NEW CLUB" and r["is_current"]:
-            assert r["valid_from"] == dt.date(2025, 3, 1) and r["valid_to"] is None
-    closed = later.filter(F.col("user_id").isin(*movers) & (F.col("valid_to") == F.lit(dt.date(2025, 3, 1)))).count()
-    assert closed >= len(movers)
-    assert later.filter("is_current").groupBy("user_id").count().filter("count <> 1").count() == 0
+def test_profile_history_in_any_order_of_exports(spark, prefix):
+    # Made-up exports for the test: the members' clubs change from month to month, and one export comes twice.
+    users = read_table(spark, prefix, "user_logs")
+    days = [dt.date(2025, month, 1) for month in (1, 2, 3)]
+    exports = [
+        users.withColumn("homeclub", F.when(F.col("id") % 3 == i, "NEW CLUB").otherwise(F.col("homeclub"))).withColumn("export_date", F.lit(day))
+        for i, day in enumerate(days)
+    ]
+    found = []
+    for order in ([0, 1, 2], [2, 0, 2, 1]):
+        root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        for i in order:
+            history = jobs.merge_profile_exports(spark, exports[i], root)
+        found.append(rows_of_spark(history))
+    assert found[0] == found[1]
+    members = users.select(clean_text(F.col("user_id")).alias("user_id")).dropna().distinct().count()
+    current = history.filter("is_current")
+    assert current.count() == current.select("user_id").distinct().count() == members
+    assert current.filter("valid_to IS NOT NULL").isEmpty()
 
 
 def test_forecast_matches_least_squares(spark, prefix):
