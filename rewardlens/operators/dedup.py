@@ -1,16 +1,15 @@
 """Deduplication and one-row-per-key reductions.
 
-All of them are aggregations with map-side partial aggregation, so a hot key
-(say one account holding a third of all rows) is combined inside each map task
-before the shuffle instead of landing whole in one reducer. ``latest_rows_per_key``
-joins the per-key maximum back; adaptive execution splits a skewed join side.
+All of them reduce rows inside each map task before the shuffle, by partial
+aggregation or a rank limit, so a hot key (say one account holding a third of all
+rows) does not land whole in one reducer.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -54,12 +53,8 @@ def latest_rows_per_key(df: DataFrame, keys: Sequence[str], ts: str) -> DataFram
     """Every row whose ``ts`` equals the newest ``ts`` of its key; ties are all kept.
 
     A NULL time is older than any time, so a key with only NULL times keeps all of
-    its rows. NULL keys form one group.
+    its rows. NULL keys form one group. Spark applies the rank limit before the
+    shuffle too, so of a hot key only each task's newest rows travel.
     """
-    newest = df.groupBy(*keys).agg(F.max(ts).alias("_newest")).select(
-        *[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)], "_newest"
-    )
-    cond = [F.col(k).eqNullSafe(F.col(f"_key{i}")) for i, k in enumerate(keys)]
-    joined = df.join(newest, cond, "inner")
-    keep = F.col("_newest").isNull() | (F.col(ts) == F.col("_newest"))
-    return joined.filter(keep).select(*df.columns)
+    newest_first = Window.partitionBy(*keys).orderBy(F.col(ts).desc_nulls_last())
+    return df.withColumn("_rank", F.rank().over(newest_first)).filter(F.col("_rank") == 1).select(*df.columns)

@@ -1,4 +1,4 @@
-"""Iterative graph algorithms on edge DataFrames: reachability levels, connected
+"""Iterative graph algorithms on edge DataFrames: depth below roots, connected
 components and PageRank.
 
 Each round is a join of the current state with the edges followed by a grouped
@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rewardlens.operators.lookup import hot_keys, spread_lookup
+
 # Rounds between checkpoints of the reachability state.
 CHECKPOINT_EVERY = 4
 
@@ -26,23 +28,23 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def reach_levels(edges: DataFrame, sources: DataFrame) -> DataFrame:
-    """Breadth-first reach from every source: (source, node, depth) with the fewest edges.
+def depths(edges: DataFrame, roots: DataFrame) -> DataFrame:
+    """The fewest edges from any root to each node that can be reached: (node, depth).
 
-    ``edges`` has columns src, dst; ``sources`` has a column node. Each source
-    reaches itself at depth 0. Pairs already reached are never expanded again,
-    so cycles end the search.
+    ``edges`` has distinct rows of src, dst; ``roots`` has a column node.
     """
-    seen = cut_lineage(sources.select(F.col("node").alias("source"), "node", F.lit(0).alias("depth")).distinct())
+    hubs = cut_lineage(hot_keys(edges, "src", edges.count()))
+    seen = cut_lineage(roots.select("node", F.lit(0).alias("depth")).distinct())
     frontier = seen
     depth = 0
     while True:
         depth += 1
         step = cut_lineage(
-            frontier.join(edges, frontier["node"] == edges["src"])
-            .select("source", F.col("dst").alias("node"))
+            spread_lookup(edges, "src", frontier, "node", "depth", "_from", hubs)
+            .filter(F.col("_from").isNotNull())
+            .select(F.col("dst").alias("node"))
             .distinct()
-            .join(seen.select("source", "node"), ["source", "node"], "left_anti")
+            .join(seen.select("node"), "node", "left_anti")
             .withColumn("depth", F.lit(depth))
         )
         if step.isEmpty():
@@ -53,6 +55,69 @@ def reach_levels(edges: DataFrame, sources: DataFrame) -> DataFrame:
         frontier = step
 
 
+def reached_pairs(edges: DataFrame, sources: DataFrame) -> DataFrame:
+    """Every pair (source, node) where a path leads from the source's first node to the node.
+
+    ``sources`` has the columns source (of any type) and node, its first node. Pairs already found are never
+    expanded again, so cycles end the search.
+    """
+    seen = cut_lineage(sources.select("source", "node").distinct())
+    frontier = seen
+    rounds = 0
+    while True:
+        rounds += 1
+        step = cut_lineage(
+            frontier.join(edges, frontier["node"] == edges["src"])
+            .select("source", F.col("dst").alias("node"))
+            .distinct()
+            .join(seen, ["source", "node"], "left_anti")
+        )
+        if step.isEmpty():
+            return seen
+        seen = seen.unionByName(step)
+        if rounds % CHECKPOINT_EVERY == 0:
+            seen = cut_lineage(seen)
+        frontier = step
+
+
+def root_counts(edges: DataFrame, reached: DataFrame) -> DataFrame:
+    """From how many roots each node can be reached: (node, roots).
+
+    ``reached`` is the result of :func:`depths` for all nodes without incoming edges. A node with one parent is
+    reached from the same roots as the parent, so it only points there, and pointers are followed by doubling
+    until they end at a root or where branches meet. Pairs with roots are kept for such meeting points alone, and
+    roots whose only way leads to the same meeting point count as one source with a weight.
+    """
+    total = edges.count()
+    live = spread_lookup(edges, "src", reached, "node", "depth", "_from", hot_keys(edges, "src", total))
+    live = cut_lineage(live.filter(F.col("_from").isNotNull()).select("src", "dst"))
+    parents = live.groupBy("dst").agg(F.count(F.lit(1)).alias("_parents"), F.min("src").alias("_parent"))
+    up = reached.join(parents, F.col("node") == F.col("dst"), "left")
+    up = cut_lineage(up.select("node", F.when(F.col("_parents") == 1, F.col("_parent")).otherwise(F.col("node")).alias("head")))
+    size = up.count()
+    while True:
+        hot = cut_lineage(hot_keys(up, "head", size))
+        further = cut_lineage(spread_lookup(up, "head", up, "node", "head", "_next", hot))
+        if further.filter(F.col("_next") != F.col("head")).isEmpty():
+            break
+        up = further.select("node", F.col("_next").alias("head"))
+
+    ways = spread_lookup(live, "dst", up, "node", "head", "_to", hot_keys(live, "dst", total)).filter(F.col("_to") == F.col("dst"))
+    ways = spread_lookup(ways.select("src", "dst"), "src", up, "node", "head", "_from", hot_keys(live, "src", total))
+    ways = cut_lineage(ways.select(F.col("_from").alias("src"), "dst").filter(F.col("src") != F.col("dst")).distinct())
+
+    roots = reached.filter(F.col("depth") == 0).select("node")
+    starts = ways.join(roots, F.col("src") == F.col("node"), "left_semi").groupBy("src").agg(F.count(F.lit(1)).alias("_ways"), F.min("dst").alias("_to"))
+    only = F.col("_ways") == 1
+    bundles = starts.groupBy(F.when(only, F.col("_to")).alias("_to"), F.when(~only, F.col("src")).alias("_own")).agg(
+        F.min("src").alias("node"), F.count(F.lit(1)).alias("weight")
+    )
+    pairs = reached_pairs(ways, bundles.select(F.struct("node", "weight").alias("source"), "node"))
+    met = pairs.filter(F.col("source.node") != F.col("node")).groupBy("node").agg(F.sum("source.weight").alias("roots"))
+    heads = cut_lineage(met.unionByName(roots.withColumn("roots", F.lit(1).cast("long"))))
+    return spread_lookup(up, "head", heads, "node", "roots", "roots", hot).select("node", "roots")
+
+
 def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Smallest labelled node per connected component, by label propagation with shortcuts.
 

@@ -49,3 +49,29 @@ def lookup(
         cond = cond & when
     out = left.join(r, cond, "left")
     return out.select(*[left[c] for c in left.columns], *[r[f"_rv_{name}"].alias(name) for name in columns])
+
+
+# A key with over one in so many of the rows is hot, so there are fewer hot keys than this.
+HOT_PARTS = 1000
+
+
+def hot_keys(rows: DataFrame, key: str, total: int) -> DataFrame:
+    """The keys (column ``_hot``) that each have over 1/HOT_PARTS of the ``total`` rows."""
+    counts = rows.filter(F.col(key).isNotNull()).groupBy(F.col(key).alias("_hot")).agg(F.count(F.lit(1)).alias("_n"))
+    return counts.filter(F.col("_n") * HOT_PARTS > total).select("_hot")
+
+
+def spread_lookup(rows: DataFrame, key: str, table: DataFrame, on: str, value: str, name: str, hot: DataFrame) -> DataFrame:
+    """Left-join ``value`` of ``table`` as ``name``, also where a few keys have most of the rows.
+
+    ``table`` has at most one row for each value of ``on``. The values of ``hot`` keys (from :func:`hot_keys`, so
+    fewer than HOT_PARTS) are broadcast. Their rows, and rows with a NULL key, need no match in the shuffled join
+    and are dealt evenly there.
+    """
+    found = table.select(F.col(on).alias("_on"), F.col(value).alias("_found"))
+    few = hot.join(found, F.col("_hot") == F.col("_on")).select("_hot", F.col("_found").alias("_hot_found"))
+    marked = rows.join(F.broadcast(few), F.col(key) == F.col("_hot"), "left")
+    by_key = F.col("_hot").isNull() & F.col(key).isNotNull()
+    dealt = F.when(by_key, F.col(key).cast("string")).otherwise(F.xxhash64(*rows.columns).cast("string"))
+    joined = marked.join(found, (dealt == F.col("_on").cast("string")) & by_key, "left")
+    return joined.select(*rows.columns, F.coalesce("_hot_found", "_found").alias(name))

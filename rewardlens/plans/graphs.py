@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rewardlens.functions.phone import normalize_phone
-from rewardlens.operators.graph import connected_components, cut_lineage, pagerank, reach_levels
+from rewardlens.operators.graph import connected_components, cut_lineage, depths, pagerank, root_counts
 
 
 def referral_edges(referrals: DataFrame) -> DataFrame:
@@ -29,10 +29,8 @@ def referral_chain_depth(referrals: DataFrame) -> DataFrame:
     edges = cut_lineage(referral_edges(referrals))
     targets = edges.select(F.col("dst").alias("node")).distinct()
     roots = edges.select(F.col("src").alias("node")).distinct().join(targets, "node", "left_anti")
-    levels = reach_levels(edges, roots)
-    return levels.groupBy(F.col("node").alias("node_id")).agg(
-        F.min("depth").cast("int").alias("depth"), F.count_distinct("source").alias("roots")
-    )
+    reached = cut_lineage(depths(edges, roots))
+    return reached.join(root_counts(edges, reached), "node").select(F.col("node").alias("node_id"), "depth", "roots")
 
 
 def referral_network_components(referrals: DataFrame, users: DataFrame) -> DataFrame:

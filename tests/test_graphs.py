@@ -127,3 +127,28 @@ def test_chain_depth_handles_cycles_and_shared_referees(spark):
     df = spark.createDataFrame(rows, "referrer_id string, referee_id string")
     got = {r["node_id"]: (r["depth"], r["roots"]) for r in graphs.referral_chain_depth(df).collect()}
     assert got == {"a": (0, 1), "r": (0, 1), "b": (1, 2), "c": (1, 2)}
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_root_counts_on_random_graphs(spark, seed):
+    # Made-up graphs for the test: many roots, meeting branches, cycles and one hub with most edges.
+    pick = np.random.default_rng(seed)
+    edges = {(int(a), int(b)) for a, b in zip(pick.integers(0, 60, 50), pick.integers(30, 90, 50)) if a != b}
+    edges |= {(0, n) for n in range(100, 160)} | {(n, 100) for n in range(200, 230)}
+    out = defaultdict(set)
+    for a, b in edges:
+        out[a].add(b)
+    roots = {a for a, _ in edges} - {b for _, b in edges}
+    expected = {}
+    for root in roots:
+        level, seen, depth = {root}, {root}, 0
+        while level:
+            for node in level:
+                best, count = expected.get(node, (depth, 0))
+                expected[node] = (min(best, depth), count + 1)
+            level = {m for n in level for m in out[n]} - seen
+            seen |= level
+            depth += 1
+    rows = spark.createDataFrame([(f"n{a}", f"n{b}") for a, b in edges], "referrer_id string, referee_id string")
+    got = {r["node_id"]: (r["depth"], r["roots"]) for r in graphs.referral_chain_depth(rows).collect()}
+    assert got == {f"n{node}": value for node, value in expected.items()}
