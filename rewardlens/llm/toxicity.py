@@ -29,6 +29,8 @@ LABELLED_SAMPLE = 6_000
 SUPPORT, SHARE, LIFT = 4, 0.01, 100.0
 # The new voters that are in most toxic documents stay.
 VOTERS = 400
+# Share of their distinct words that two near copies have in common.
+NEAR_COPY = 0.8
 # Letters of the word beginnings that are features beside whole words.
 STEMS = range(3, 9)
 
@@ -68,8 +70,12 @@ def label_model(votes: np.ndarray, prior: float) -> np.ndarray:
 
 
 def distinct_rows(bags: list[set[str]]) -> list[int]:
-    """Rows that share none of three samples of their long words with an earlier row, as near copies do; short texts count if their words differ."""
-    seen: set[tuple[int, int]] = set()
+    """Rows whose words are not nearly the same as those of an earlier row that stays.
+
+    Only rows that share one of three samples of their long words are compared, as near copies do; of short texts,
+    those with the same words.
+    """
+    alike: dict[tuple[int, int], list[int]] = defaultdict(list)
     rows = []
     for row, bag in enumerate(bags):
         hashes = [xxh32_intdigest(word) for word in bag if len(word) > 6]
@@ -77,12 +83,19 @@ def distinct_rows(bags: list[set[str]]) -> list[int]:
             signs = {(3, xxh32_intdigest(" ".join(sorted(bag))))}
         else:
             signs = {(0, min(hashes)), (1, max(hashes)), (2, min(x * 0x9E3779B1 % (1 << 32) for x in hashes))}
-        if not signs & seen:
+        if not any(near_copies(bag, bags[other]) for other in set().union(*(alike[sign] for sign in signs))):
             rows.append(row)
-        seen |= signs
+            for sign in signs:
+                alike[sign].append(row)
     return rows
 
 
+def near_copies(a: set[str], b: set[str]) -> bool:
+    """Whether two texts share at least NEAR_COPY of the words that either has."""
+    fewer, more = sorted((len(a), len(b)))
+    return fewer >= NEAR_COPY * more and len(a & b) >= NEAR_COPY * len(a | b)
+
+
 def train(texts: list[str], toxic: np.ndarray) -> tuple[dict[str, float], float]:
     """Weights of features, and the bias, from labelled texts. Of texts that are near copies, one counts."""
     if not len(texts):

@@ -19,7 +19,7 @@ from rewardlens.llm.license_scan import PHRASES, license_labels
 from rewardlens.llm.lm_scores import score_documents
 from rewardlens.llm.ngram_trie import Rising
 from rewardlens.llm.simhash import links, near_duplicates, without_near_duplicates
-from rewardlens.llm.toxicity import toxicity, without_toxic
+from rewardlens.llm.toxicity import distinct_rows, toxicity, without_toxic
 from rewardlens.llm.version_sketches import difference, digests, version_fingerprints
 
 
@@ -114,6 +114,14 @@ def test_toxicity_on_held_out_documents(spark):
     assert untaught[1]["predicted"] == 1 and untaught[2]["predicted"] == 0
 
 
+def test_only_near_copies_teach_once():
+    # Made-up word sets: the same long words are in many unrelated texts.
+    common = {f"everywhere{i}" for i in range(12)}
+    bags = [common | {f"w{row}x{i}" for i in range(30)} for row in range(20)]
+    copies = [{*sorted(bag)[1:], "other"} for bag in bags]
+    assert distinct_rows([*bags, *copies, {"a", "b"}, {"a", "c"}, {"b", "a"}]) == [*range(20), 40, 41]
+
+
 def simhash(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", lower(text))
     hashes = [xxh64_intdigest(" ".join(words[i : i + 3]), 42) for i in range(max(1, len(words) - 2))] if words else []
