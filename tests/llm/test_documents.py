@@ -74,7 +74,7 @@ def test_language_model(docs, texts):
     held = {i: zlib.crc32(str(i).encode()) % 7 == 2 for i in texts}
 
     def context(some, at):
-        return np.uint64(xxh64_intdigest(some[at - 1], lm_scores.SEED)).astype(np.int64) % lm_scores.CLASSES if at else -1
+        return some[at - 1] if at else "\n"
 
     words = Counter(word for i, some in tokens.items() if not held[i] for word in some)
     pairs = Counter((context(some, at), word) for i, some in tokens.items() if not held[i] for at, word in enumerate(some))
@@ -94,6 +94,19 @@ def test_language_model(docs, texts):
         assert row["score"] == pytest.approx(score, abs=2e-4 * len(tokens[i]))
 
 
+def test_each_word_is_a_context_of_its_own(spark):
+    # Made-up words: among 40,000 different ones, many agree in any few bits of their hashes.
+    texts = [" ".join(f"a{i} b{i}" for i in range(start, start + 100)) for start in range(0, 20_000, 100)]
+    rows = by_id(score_documents(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")))
+    total = rows[0]["train_tokens"]
+    taught = [i for i, row in rows.items() if not row["held_out"]]
+    alone = lm_scores.ALONE * (1 - lm_scores.DISCOUNT) / total
+    start = math.log10(alone + (1 - lm_scores.ALONE) / len(taught))
+    end = math.log10(lm_scores.ALONE * (len(taught) - lm_scores.DISCOUNT) / total + 1 - lm_scores.ALONE)
+    for i in taught:
+        assert rows[i]["score"] == pytest.approx(start + 199 * math.log10(alone + 1 - lm_scores.ALONE) + end, abs=0.05)
+
+
 @pytest.mark.parametrize("values", [[], [0], [7], [0, 1, 2, 3], [5, 2**40, 2**63 + 1, 2**64 - 1], [*range(0, 9000, 7)]])
 def test_rising_numbers_are_found(values):
     numbers = np.array(values, np.uint64)
