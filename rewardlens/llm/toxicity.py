@@ -21,8 +21,17 @@ from xxhash import xxh32_intdigest
 
 from rewardlens.llm.chunks import filtered, slices
 
-# Insults that vote from the start, whatever the labels say.
-INSULTS = ("idiot", "moron", "stupid", "loser", "scum", "trash", "worthless", "pathetic", "disgusting", "clown")
+# Insults that vote from the start, whatever the labels say: common ones of English, German, French and Spanish
+# that are hardly ever meant otherwise.
+INSULTS = (
+    *("idiot", "idiots", "moron", "morons", "stupid", "imbecile", "dumbass", "asshole", "assholes", "bastard", "bitch"),
+    *("scum", "scumbag", "loser", "losers", "dickhead", "motherfucker", "fucker", "wanker", "cunt", "whore", "douchebag"),
+    *("dimwit", "halfwit", "shithead", "idioten", "arschloch", "arschlöcher", "wichser", "hurensohn", "schlampe", "fotze"),
+    *("vollidiot", "trottel", "dummkopf", "schwachkopf", "drecksau", "missgeburt", "mistkerl", "abschaum", "blödmann"),
+    *("connard", "connards", "connasse", "salope", "salaud", "enculé", "imbécile", "abruti", "crétin", "enfoiré", "pétasse"),
+    *("idiote", "trouduc", "idiota", "idiotas", "imbécil", "estúpido", "estúpida", "gilipollas", "cabrón", "pendejo"),
+    *("puta", "hijueputa", "maricón", "malnacido"),
+)
 # Labelled documents that the voters and the classifier learn from, at most.
 LABELLED_SAMPLE = 6_000
 # A new voter must be in so many toxic documents, in such a share of them, and so many times as often as in clean ones.

@@ -127,6 +127,14 @@ def test_toxicity_on_held_out_documents(spark):
     assert untaught[1]["predicted"] == 1 and untaught[2]["predicted"] == 0
 
 
+def test_insults_of_all_languages_count_without_labels(spark):
+    # Made-up posts.
+    posts = ["you moron", "du Arschloch!", "quel connard.", "eres un gilipollas", "der nette Hund", "un retard de dix minutes"]
+    docs = spark.createDataFrame([*enumerate(posts)], "doc_id long, text string")
+    rows = by_id(toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int")))
+    assert [rows[i]["predicted"] for i in range(6)] == [1, 1, 1, 1, 0, 0]
+
+
 def test_only_near_copies_teach_once():
     # Made-up word sets: the same long words are in many unrelated texts.
     common = {f"everywhere{i}" for i in range(12)}
