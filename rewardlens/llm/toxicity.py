@@ -1,15 +1,15 @@
 """Toxicity scores by weak supervision.
 
-Many simple voters look for insults, for words and word beginnings that go with toxic labels, and for
-shouting. A generative model estimates from their agreement how often each is right, with voters that
+Many simple voters look for insults, and for words, word beginnings and kinds of shouting that go with toxic
+labels. A generative model estimates from their agreement how often each is right, with voters that
 repeat each other counting less, and gives every sampled document a probability. A linear classifier
-over word beginnings learns these probabilities and scores all documents.
+over the same signs learns these probabilities and scores all documents.
 """
 
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +40,12 @@ SUPPORT, SHARE, LIFT = 4, 0.01, 100.0
 VOTERS = 400
 # Share of their distinct words that two near copies have in common.
 NEAR_COPY = 0.8
+# Kinds of shouting, by patterns whose matches are counted in the text as it was written: a name that no word can
+# have, what is counted, out of what, and the least share.
+SHOUTING = (
+    ("mostly capitals", r"\p{Lu}", r"\p{L}", 0.5),
+    ("marks after many words", r"[!?#$%&*@]{2,}", r"\S+", 0.2),
+)
 # Letters of the word beginnings that are features beside whole words.
 STEMS = range(3, 9)
 
@@ -57,6 +63,16 @@ def words(text: str) -> set[str]:
 PUNCTUATION = ".,;:!?\"'()[]{}|*%$&#-_"
 
 
+def shouting(texts: pa.Array, names: Container[str]) -> dict[str, np.ndarray]:
+    """For each kind of shouting in ``names``: which texts have it."""
+    found = {}
+    for name, pattern, of, share in SHOUTING:
+        if name in names:
+            some, every = (pc.count_substring_regex(texts, x).to_numpy(zero_copy_only=False) for x in (pattern, of))
+            found[name] = (some > 0) & (some >= share * every)
+    return found
+
+
 def label_model(votes: np.ndarray, prior: float) -> np.ndarray:
     """Probability of being toxic for each row of 0/1 ``votes``, by expectation maximization without labels.
 
@@ -112,6 +128,9 @@ def train(texts: list[str], toxic: np.ndarray) -> tuple[dict[str, float], float]
     bags = [words(text) for text in texts]
     own = distinct_rows(bags)
     toxic, found = toxic[own], [set().union(*map(features, bags[row])) for row in own]
+    for name, loud in shouting(pa.array([texts[row] for row in own], pa.large_string()), {kind[0] for kind in SHOUTING}).items():
+        for row in np.flatnonzero(loud).tolist():
+            found[row].add(name)
     seen, bad = Counter(), Counter()
     for some, label in zip(found, toxic, strict=True):
         seen.update(some)
@@ -166,6 +185,9 @@ class Scorer:
         in_text: dict[int, set[str]] = defaultdict(set)
         for at in np.flatnonzero(known[place]).tolist():
             in_text[row[at]] |= marks[place[at]]
+        for name, loud in shouting(texts, self.weights).items():
+            for at in np.flatnonzero(loud).tolist():
+                in_text[at].add(name)
         sums = np.full(len(texts), self.bias)
         for number, some in in_text.items():
             sums[number] += sum(self.weights[name] for name in sorted(some))

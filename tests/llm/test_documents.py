@@ -135,6 +135,18 @@ def test_insults_of_all_languages_count_without_labels(spark):
     assert [rows[i]["predicted"] for i in range(6)] == [1, 1, 1, 1, 0, 0]
 
 
+def test_shouting_that_goes_with_toxic_labels(spark):
+    # Made-up posts that differ only in how they are written.
+    def post(i):
+        text = f"word{i} plain{i * 7 % 50} nice day tail{i % 90}"
+        return text.upper() if i % 20 == 0 else text.replace(" ", "$$$ ") if i % 20 == 1 else text
+
+    docs = spark.createDataFrame([(i, post(i)) for i in range(900)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 20 < 2)) for i in range(900)], "doc_id long, toxic int")
+    rows = by_id(toxicity(docs, labels))
+    assert [rows[i]["predicted"] for i in range(900)] == [int(i % 20 < 2) for i in range(900)]
+
+
 def test_only_near_copies_teach_once():
     # Made-up word sets: the same long words are in many unrelated texts.
     common = {f"everywhere{i}" for i in range(12)}
