@@ -9,7 +9,7 @@ over the same signs learns these probabilities and scores all documents.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Container, Iterator
+from collections.abc import Collection, Container, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -94,7 +94,7 @@ def label_model(votes: np.ndarray, prior: float) -> np.ndarray:
     return belief
 
 
-def distinct_rows(bags: list[set[str]]) -> list[int]:
+def distinct_rows(bags: list[Collection[str]]) -> list[int]:
     """Rows whose words are not nearly the same as those of an earlier row that stays.
 
     Only rows that share one of three samples of their long words are compared, as near copies do; of short texts,
@@ -108,26 +108,37 @@ def distinct_rows(bags: list[set[str]]) -> list[int]:
             signs = {(3, xxh32_intdigest(" ".join(sorted(bag))))}
         else:
             signs = {(0, min(hashes)), (1, max(hashes)), (2, min(x * 0x9E3779B1 % (1 << 32) for x in hashes))}
-        if not any(near_copies(bag, bags[other]) for other in set().union(*(alike[sign] for sign in signs))):
+        own = set(bag)
+        if not any(near_copies(own, bags[other]) for other in set().union(*(alike[sign] for sign in signs))):
             rows.append(row)
             for sign in signs:
                 alike[sign].append(row)
     return rows
 
 
-def near_copies(a: set[str], b: set[str]) -> bool:
-    """Whether two texts share at least NEAR_COPY of the words that either has."""
+def near_copies(a: set[str], b: Collection[str]) -> bool:
+    """Whether two texts share at least NEAR_COPY of the distinct words that either has."""
     fewer, more = sorted((len(a), len(b)))
-    return fewer >= NEAR_COPY * more and len(a & b) >= NEAR_COPY * len(a | b)
+    return fewer >= NEAR_COPY * more and (both := len(a.intersection(b))) >= NEAR_COPY * (fewer + more - both)
 
 
 def train(texts: list[str], toxic: np.ndarray) -> tuple[dict[str, float], float]:
     """Weights of features, and the bias, from labelled texts. Of texts that are near copies, one counts."""
     if not len(texts):
         return dict.fromkeys(INSULTS, 6.0), -3.0
-    bags = [words(text) for text in texts]
+    same: dict[str, str] = {}
+    bags = [tuple(same.setdefault(word, word) for word in words(text)) for text in texts]
     own = distinct_rows(bags)
-    toxic, found = toxic[own], [set().union(*map(features, bags[row])) for row in own]
+    toxic = toxic[own]
+    n_bad, n_clean = max(1, int(toxic.sum())), max(1, int((1 - toxic).sum()))
+    least = max(SUPPORT, SHARE * n_bad)
+    # Only signs that are in enough toxic texts can become voters; the many others are not kept for each text.
+    often = Counter()
+    for row, label in zip(own, toxic, strict=True):
+        often.update(set().union(*map(features, bags[row])) if label else ())
+    often = {*INSULTS, *(name for name, n in often.items() if n >= least)}
+    signs = {word: some for word in same if (some := features(word) & often)}
+    found = [set().union(*(signs[word] for word in bags[row] if word in signs)) for row in own]
     for name, loud in shouting(pa.array([texts[row] for row in own], pa.large_string()), {kind[0] for kind in SHOUTING}).items():
         for row in np.flatnonzero(loud).tolist():
             found[row].add(name)
@@ -135,8 +146,6 @@ def train(texts: list[str], toxic: np.ndarray) -> tuple[dict[str, float], float]
     for some, label in zip(found, toxic, strict=True):
         seen.update(some)
         bad.update(some if label else ())
-    n_bad, n_clean = max(1, int(toxic.sum())), max(1, int((1 - toxic).sum()))
-    least = max(SUPPORT, SHARE * n_bad)
     new = [name for name, n in bad.items() if n >= least and n / n_bad >= LIFT * (seen[name] - n + 0.5) / n_clean]
     voters = dict.fromkeys([*INSULTS, *sorted(new, key=lambda name: (-bad[name], name))[:VOTERS]])
     number = {name: place for place, name in enumerate(voters)}
@@ -156,11 +165,15 @@ def train(texts: list[str], toxic: np.ndarray) -> tuple[dict[str, float], float]
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, held_out: int = 5) -> DataFrame:
-    """Text and label of up to LABELLED_SAMPLE documents, none of them held out; the same ones each time."""
+    """Text and label of up to LABELLED_SAMPLE documents, none of them held out; the same ones each time.
+
+    Of rows that repeat an id, the first text in alphabetical order counts.
+    """
     known = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int")).dropna().distinct()
     known = known.filter(F.crc32(F.col("doc_id").cast("string")) % held_out != 0)
     known = known.orderBy(F.xxhash64("doc_id"), "toxic").limit(LABELLED_SAMPLE)
-    return docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(known), "doc_id").select("text", "toxic")
+    rows = docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(known), "doc_id")
+    return rows.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).orderBy("doc_id", "toxic").select("text", "toxic")
 
 
 class Scorer:

@@ -19,7 +19,7 @@ from rewardlens.llm.license_scan import PHRASES, license_labels
 from rewardlens.llm.lm_scores import score_documents
 from rewardlens.llm.ngram_trie import Rising
 from rewardlens.llm.simhash import links, near_duplicates, without_near_duplicates
-from rewardlens.llm.toxicity import distinct_rows, toxicity, without_toxic
+from rewardlens.llm.toxicity import distinct_rows, labelled_sample, toxicity, without_toxic
 from rewardlens.llm.version_sketches import difference, digests, version_fingerprints
 
 
@@ -147,6 +147,12 @@ def test_shouting_that_goes_with_toxic_labels(spark):
     assert [rows[i]["predicted"] for i in range(900)] == [int(i % 20 < 2) for i in range(900)]
 
 
+def test_a_repeated_id_teaches_once(spark):
+    docs = spark.createDataFrame([(i % 2 + 1, f"text {i}") for i in range(100)], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 0), (2, 1)], "doc_id long, toxic int")
+    assert [tuple(row) for row in labelled_sample(docs, labels, 1000).collect()] == [("text 0", 0), ("text 1", 1)]
+
+
 def test_only_near_copies_teach_once():
     # Made-up word sets: the same long words are in many unrelated texts.
     common = {f"everywhere{i}" for i in range(12)}
