@@ -54,7 +54,7 @@ def closest(passage: str, text: str) -> tuple[int, int]:
 class Passages:
     """Finds test items in texts, each with up to ``share`` edits for a character."""
 
-    def __init__(self, items: list[tuple[int, str]], share: float):
+    def __init__(self, items: list[tuple[int | None, str]], share: float):
         self.items, self.share = items, share
         at: dict[str, list[tuple[int, int]]] = {}
         for number, (_, passage) in enumerate(items):
@@ -86,10 +86,10 @@ class Passages:
         return found
 
 
-def blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
-    """The test items, read partition by partition, in lists of bounded size. Items without id or words are left out."""
+def blocks(benchmark: DataFrame) -> Iterator[list[tuple[int | None, str]]]:
+    """The test items, read partition by partition, in lists of bounded size. Items without words are left out."""
     block, size = [], 0
-    for row in benchmark.select("item_id", "text").dropna().distinct().toLocalIterator():
+    for row in benchmark.select("item_id", "text").dropna(subset=["text"]).distinct().toLocalIterator():
         if passage := plain(row["text"]):
             block.append((row["item_id"], passage))
             size += len(passage)
@@ -107,7 +107,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, share: float = EDI
     row gives its pairs again, and a NULL text or an empty benchmark none.
     """
 
-    def search(items: list[tuple[int, str]]) -> DataFrame:
+    def search(items: list[tuple[int | None, str]]) -> DataFrame:
         shared = docs.sparkSession.sparkContext.broadcast(items)
 
         def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,7 +140,7 @@ def without_passages(docs: DataFrame, benchmark: DataFrame, share: float = EDIT_
     return docs
 
 
-def _without(docs: DataFrame, items: list[tuple[int, str]], share: float) -> DataFrame:
+def _without(docs: DataFrame, items: list[tuple[int | None, str]], share: float) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(items)
 
     def clean(texts: pa.Array) -> np.ndarray:

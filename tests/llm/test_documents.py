@@ -188,6 +188,14 @@ def test_near_duplicates(docs, texts):
     assert left.columns == docs.columns and sorted(row["doc_id"] for row in left.collect()) == sorted({*components(prints, 2).values()})
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    # Made-up texts: two that share an id, one of them with a copy under a smaller id, and copies without an id.
+    a, b, c, d = (" ".join(f"{letter}{i}" for i in range(40)) for letter in "abcd")
+    rows = [(5, a), (5, b), (3, b), (None, c), (None, c), (None, a), (0, d), (None, d)]
+    left = without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(left) == 4 and {*map(tuple, left)} == {(0, d), (3, b), (5, a), (None, c)}
+
+
 @pytest.mark.parametrize("radius", [0, 1, 2, 3, 6])
 def test_links_join_the_same_groups(radius):
     random = np.random.default_rng(3)
@@ -208,8 +216,10 @@ def test_benchmark_passages(spark):
     rows = [(1, f"Before. {item.upper()}\n after"), (2, f"a {near} b"), (3, f"a {far} b"), (4, None), (5, ""), (6, item[:60])]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     tests = spark.createDataFrame([(9, item), (9, item), (8, None), (None, "x")], "item_id long, text string")
-    assert sorted(tuple(row)[:3] for row in benchmark_passages(docs, tests).collect()) == [(1, 9, 0), (2, 9, 2)]
-    assert sorted(row["doc_id"] for row in without_passages(docs, tests).collect()) == [3, 4, 5, 6]
+    # The item "x" has no id, and is in "fox".
+    found = {tuple(row)[:3] for row in benchmark_passages(docs, tests).collect()}
+    assert found == {(1, 9, 0), (2, 9, 2), (1, None, 0), (2, None, 0), (6, None, 0)}
+    assert sorted(row["doc_id"] for row in without_passages(docs, tests).collect()) == [3, 4, 5]
     assert benchmark_passages(docs, tests.limit(0)).count() == 0
 
 
