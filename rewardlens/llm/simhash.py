@@ -42,15 +42,15 @@ def simhash(text: str, shingle: int) -> int:
     return int(np.packbits(2 * counts > len(hashes), bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """doc_id and the 64-bit SimHash of each whole text, as a signed long."""
+def fingerprints(docs: DataFrame, shingle: int = 3, id_type: str = "long") -> DataFrame:
+    """doc_id, as ``id_type``, and the 64-bit SimHash of each whole text, as a signed long."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, texts in slices(batches):
             found = np.array([simhash(text, shingle) for text in texts.to_pylist()], np.uint64)
             yield pa.record_batch([ids, pa.array(found.view(np.int64))], ["doc_id", "fingerprint"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(hashed, "doc_id long, fingerprint long")
+    return docs.select(F.col("doc_id").cast(id_type), "text").mapInArrow(hashed, f"doc_id {id_type}, fingerprint long")
 
 
 def planes(prints: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -128,7 +128,14 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataF
     Repeated rows are returned as often as they come.
     """
     prints = stored(fingerprints(docs, shingle), "fingerprints")
-    kinds = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")).filter("first IS NOT NULL"), "distinct-fingerprints")
+    kinds = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")).filter("first IS NOT NULL")
+    component = F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id")
+    return prints.join(groups(kinds, radius), "fingerprint", "left").select("doc_id", "fingerprint", component)
+
+
+def groups(kinds: DataFrame, radius: int) -> DataFrame:
+    """fingerprint and component_id, the smallest ``first`` that a chain of links reaches, for distinct fingerprints and values of ``first``."""
+    kinds = stored(kinds, "distinct-fingerprints")
     count = radius + 2
     edges_at = [64 * part // count for part in range(count + 1)]
     masks = [((1 << edges_at[part + 1]) - (1 << edges_at[part])) for part in range(count)]
@@ -162,17 +169,21 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataF
     pairs = stored(buckets.mapInArrow(linked, "u long, v long"), "links").distinct()
     nodes = pairs.select(F.explode(F.array("u", "v")).alias("node")).distinct()
     parts = connected_components(pairs, nodes.withColumn("label", F.col("node")))
-    named = kinds.join(parts, kinds["first"] == parts["node"], "left").select("fingerprint", F.coalesce("component", "first").alias("component_id"))
-    component = F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id")
-    return prints.join(named, "fingerprint", "left").select("doc_id", "fingerprint", component)
+    return kinds.join(parts, kinds["first"] == parts["node"], "left").select("fingerprint", F.coalesce("component", "first").alias("component_id"))
 
 
 def without_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest doc_id, with all its columns.
+    """One row of each group of near duplicates, the one with the smallest doc_id, with all its columns.
 
-    Of rows that repeat an id one stays. Rows without an id belong to no group and stay.
+    Rows without an id are in groups like all others, and stay only if no row of their group has one. Among rows
+    with the same id, a hash of the text decides.
     """
-    groups = near_duplicates(docs, shingle, radius)
-    more = stored(groups.filter("component_id < doc_id").select("doc_id").distinct(), "near-duplicates")
-    named = docs.filter("doc_id IS NOT NULL").join(more, "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    return named.select(docs.columns).unionByName(docs.filter("doc_id IS NULL"))
+    # An id and a text make a row's key; the hash tells a missing id from 0.
+    key = {"_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(0)), "_digest": F.xxhash64("text", F.col("doc_id").isNull())}
+    keyed = docs.withColumns(key)
+    named = keyed.select(F.struct(F.col("doc_id").isNull().alias("unnamed"), "_id", "_digest").alias("doc_id"), "text")
+    prints = stored(fingerprints(named, shingle, "struct<unnamed:boolean,_id:bigint,_digest:bigint>"), "fingerprints")
+    kinds = prints.select("fingerprint", F.col("fingerprint").alias("first")).distinct()
+    best = prints.join(groups(kinds, radius), "fingerprint").groupBy("component_id").agg(F.min("doc_id").alias("best"))
+    kept = stored(best.select("best._id", "best._digest"), "kept-documents")
+    return keyed.dropDuplicates(["_id", "_digest"]).join(kept, ["_id", "_digest"], "left_semi").select(docs.columns)
