@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from rewardlens.llm.storage import stored
 from rewardlens.operators.row_id import ordered_positions
 
-# Nodes in a run, and levels that one task builds at once.
+# Nodes in a run, and levels that a task builds of a block.
 FAN, LEVELS = 16, 3
 HEX = 64
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
@@ -36,15 +36,15 @@ def leaf(fields: list[Column]) -> Column:
 class Block:
     """Part of a tree that grows node by node. The first block of a tree stops at a single node, since it may be all there is."""
 
-    def __init__(self, number: int):
-        self.number, self.root = number, ""
-        self.open: list[tuple[list[str], list[list[dict]]]] = [([], []) for _ in range(LEVELS)]
+    def __init__(self, number: int, levels: int):
+        self.number, self.levels, self.root = number, levels, ""
+        self.open: list[tuple[list[str], list[list[dict]]]] = [([], []) for _ in range(levels)]
         self.runs: list[tuple[str | None, list[dict]]] = []
 
     def append(self, digest: str, witnesses: list[dict] | list[list[dict]] = (), level: int = 0) -> None:
         """Add a node at the end of a level, with the witnesses of the runs below it."""
         self.root = digest
-        if level < LEVELS:
+        if level < self.levels:
             digests, below = self.open[level]
             digests.append(digest)
             below.append(witnesses)
@@ -69,11 +69,11 @@ class Block:
             higher = any(more for more, _ in self.open[level + 1 :])
             if digests and (self.number or higher or len(digests) > 1):
                 self.close(level)
-        first = self.number * FAN ** (LEVELS - 1)
+        first = self.number * FAN ** (self.levels - 1)
         return [{"number": first + at, "run": run, "above": above} for at, (run, above) in enumerate(self.runs or [(None, [])])]
 
 
-def appended(nodes: DataFrame) -> DataFrame:
+def appended(nodes: DataFrame, levels: int) -> DataFrame:
     """The runs of ``nodes`` (tree, place, digest), with their witnesses inside their block; the block's root is in its first row.
 
     A tree of one node has a row without a run.
@@ -86,7 +86,7 @@ def appended(nodes: DataFrame) -> DataFrame:
             for tree, number, digest in zip(*(batch.column(name).to_pylist() for name in ("tree", "block", "digest")), strict=True):
                 if key != (tree, number):
                     rows += finished(key, block)
-                    key, block = (tree, number), Block(number)
+                    key, block = (tree, number), Block(number, levels)
                 block.append(digest)
             if rows:
                 yield pa.RecordBatch.from_pylist(rows, schema)
@@ -99,15 +99,15 @@ def appended(nodes: DataFrame) -> DataFrame:
 
     step = pa.struct([("run", pa.string()), ("at", pa.int32())])
     schema = pa.schema([("tree", pa.string()), ("number", pa.int64()), ("run", pa.string()), ("above", pa.list_(step)), ("block", pa.int64()), ("root", pa.string())])
-    blocks = nodes.withColumn("block", F.expr(f"place div {FAN**LEVELS}"))
+    blocks = nodes.withColumn("block", F.expr(f"place div {FAN**levels}"))
     return blocks.repartition("tree", "block").sortWithinPartitions("tree", "block", "place").mapInArrow(build, RUNS)
 
 
-def trees(nodes: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+def trees(nodes: DataFrame, levels: int) -> tuple[list[DataFrame], DataFrame]:
     """The runs of each round of appends, from the lowest up, and the root of each tree (tree, root)."""
     rounds = []
     while True:
-        rounds.append(stored(appended(nodes), "tree-runs"))
+        rounds.append(stored(appended(nodes, levels), "tree-runs"))
         nodes = rounds[-1].filter("root IS NOT NULL").select("tree", F.col("block").alias("place"), F.col("root").alias("digest"))
         if nodes.filter("place > 0").isEmpty():
             return rounds, nodes.select("tree", F.col("digest").alias("root"))
@@ -136,7 +136,7 @@ def extended(rounds: list[DataFrame], tops: DataFrame) -> DataFrame:
     return upper
 
 
-def manifest(docs: DataFrame, received: Column | None = None) -> DataFrame:
+def manifest(docs: DataFrame, received: Column | None = None, levels: int = LEVELS) -> DataFrame:
     """For each document its leaf, its source's subroot, the root of the whole table and its witness; and a check of ``received``.
 
     ``received`` is the text as it arrived, by default the text itself: folding its digest with the witness gives
@@ -151,11 +151,11 @@ def manifest(docs: DataFrame, received: Column | None = None) -> DataFrame:
     placed = ordered_positions(digests, ["doc_id", "leaf"], ["source"])
     places = F.explode(F.expr("sequence(_first, _first + _copies - 1)"))
     leaves = stored(placed.select(F.col("source").alias("tree"), "doc_id", "leaf", "other", places.alias("place")), "leaves")
-    rounds, subroots = trees(leaves.select("tree", "place", F.col("leaf").alias("digest")))
+    rounds, subroots = trees(leaves.select("tree", "place", F.col("leaf").alias("digest")), levels)
 
     sources = ordered_positions(subroots.withColumn("named", F.col("tree").isNotNull()), ["named", "tree"])
     sources = stored(sources.select(F.col("tree").alias("source"), F.col("root").alias("subroot"), F.col("_first").alias("place")), "subroots")
-    top_rounds, roots = trees(sources.select(F.lit("").alias("tree"), "place", F.col("subroot").alias("digest")))
+    top_rounds, roots = trees(sources.select(F.lit("").alias("tree"), "place", F.col("subroot").alias("digest")), levels)
     root = roots.first()
     nothing = roots.select("tree", F.array().cast(WITNESS).alias("beyond"), F.col("root").alias("subroot"))
     above = extended(top_rounds, nothing).drop("subroot")

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from rewardlens.llm.decontamination import benchmark_passages
 from rewardlens.llm.license_scan import license_labels
 from rewardlens.llm.lm_scores import score_documents
+from rewardlens.llm.minhash import similar_documents
 from rewardlens.llm.packing import pack
 from rewardlens.llm.simhash import near_duplicates
+from rewardlens.llm.token_alignment import token_alignment
 from rewardlens.llm.token_counts import token_counts
 from rewardlens.llm.token_files import read_token_files, write_token_files
 from rewardlens.llm.toxicity import toxicity
@@ -77,3 +79,13 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The documents that contain a benchmark item, with the item."""
     return benchmark_passages(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of documents that each document shares most of its word pairs with."""
+    return similar_documents(table(spark, folder, "documents"), size=2)
+
+
+def aligned_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in each document."""
+    return token_alignment(table(spark, folder, "documents"), tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model"))
