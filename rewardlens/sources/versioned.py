@@ -14,7 +14,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -105,12 +105,27 @@ def append_part(df: DataFrame, root: str, part: int, partition_by: str | None =
 
 def read_all_parts(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
     """Every committed part of the append log at ``root`` as one DataFrame (``schema`` includes any partition column)."""
+    return _committed_rows(spark, root, schema).drop("_token")
+
+
+def _committed_rows(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
     commits = _commits(spark, root)
-    tokens = [] if commits is None else [r["folder"] for r in commits.groupBy("version").agg(F.min("folder").alias("folder")).collect()]
-    if not tokens:
-        return spark.createDataFrame([], schema)
+    if commits is None:
+        return spark.createDataFrame([], StructType([*schema.fields, StructField("_token", StringType())]))
+    tokens = commits.groupBy("version").agg(F.min("folder").alias("_token")).select("_token")
     full = StructType(list(schema.fields) + [StructField("_token", StringType())])
-    return spark.read.schema(full).parquet(f"{root}/log").filter(F.col("_token").isin(tokens)).drop("_token")
+    return spark.read.schema(full).parquet(f"{root}/log").join(tokens, "_token", "left_semi").select(*full.names)
+
+
+def read_newest_rows(spark: SparkSession, root: str, schema: StructType, key: str) -> DataFrame:
+    """For each ``key``, its rows in the newest committed part that has any.
+
+    So a part states anew all there is about the keys it names, and says nothing about others: a keyed table is
+    kept up to date by writing the changed keys alone. A task passes on no older rows of a key than its newest.
+    """
+    newest_first = Window.partitionBy(key).orderBy(F.substring("_token", 1, 12).desc())
+    rows = _committed_rows(spark, root, schema).withColumn("_rank", F.rank().over(newest_first))
+    return rows.filter(F.col("_rank") == 1).select(*schema.names)
 
 
 def read_current(spark: SparkSession, root: str, schema: str | None = None, version: int | None = None) -> DataFrame:
