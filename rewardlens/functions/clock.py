@@ -39,8 +39,10 @@ def follows_in_month(later: Column, earlier: Column) -> Column:
     return (later > earlier) & (F.month(later) == F.month(earlier))
 
 
-def as_date(as_of: str | dt.date | None) -> Column:
-    """A date literal for an audit date; ``None`` means the current date."""
+def as_date(as_of: str | dt.date | Column | None) -> Column:
+    """A date literal for an audit date; ``None`` means the current date, and a column gives each row its own."""
+    if isinstance(as_of, Column):
+        return as_of
     if as_of is None:
         return F.current_date()
     if isinstance(as_of, str):

@@ -14,7 +14,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rewardlens.plans import audit, clean, graphs, models, payouts, quality, referrals, refresh, reports, sharing
+from rewardlens.plans import anydate, audit, clean, delivery, graphs, history, models, payouts, quality, referrals, refresh, reports, sharing
 from rewardlens.plans import state as state_plans
 from rewardlens.sources.tables import CSV_READ_OPTIONS, read_table, write_csv, write_read_csv
 from rewardlens.streaming import referral_streams as streams
@@ -142,6 +142,11 @@ def _latest_state(spark: SparkSession, prefix: str) -> DataFrame:
     return state_plans.current_rows(clean.clean_user_referrals(read_table(spark, prefix, "user_referrals")))
 
 
+def referrer_profile_at_referral(spark: SparkSession, prefix: str) -> DataFrame:
+    """The profile that each current referral's referrer had when the referral was made."""
+    return history.referrer_profile_at_referral(_latest_state(spark, prefix), read_table(spark, prefix, "user_logs"), read_table(spark, prefix, "user_log_times"))
+
+
 # ---------------------------------------------------------------- report analytics
 
 
@@ -248,6 +253,26 @@ def refresh_audit_report(
     return refresh.changed_verdicts(stored, read_current(spark, root, version=1))
 
 
+def audit_for_any_date(spark: SparkSession, prefix: str, table_root: str | None = None) -> DataFrame:
+    """Store the report with the periods of audit dates for which each row holds, and return the stored table.
+
+    SQL then has the report of any date without a new audit: ``SELECT * FROM referral_report_as_of(DATE '2025-01-01')``.
+    """
+    root = _table_root(spark, "audit_for_any_date", table_root)
+    publish(anydate.verdict_periods(enriched(spark, prefix)), root)
+    periods = read_current(spark, root)
+    anydate.register_report_function(periods)
+    return periods
+
+
+def report_file_delivery(spark: SparkSession, prefix: str, output_root: str | None = None, as_of: AsOf = AUDIT_DATE) -> DataFrame:
+    """Hand over the audit report as one headed CSV file; returns its control totals, also kept beside it."""
+    totals = delivery.deliver_report(referral_audit_report(spark, prefix, as_of), _table_root(spark, "report_file_delivery", output_root))
+    return totals.select(
+        "file_name", "bytes", "sha256", "report_rows", "referrals", "valid_rows", "invalid_rows", "undecided_rows", "reward_days"
+    )
+
+
 # The session setting with the secret of the pseudonyms; Spark hides settings of such names in its logs.
 PSEUDONYM_SECRET = "spark.rewardlens.pseudonym.secret"
 

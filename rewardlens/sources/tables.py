@@ -36,6 +36,13 @@ RAW_SCHEMAS: dict[str, str] = {
 
 TABLE_NAMES = tuple(RAW_SCHEMAS)
 
+# Feeds that date the changes of profiles and purchases; the audit does without them.
+FEED_SCHEMAS: dict[str, str] = {
+    "user_log_times": "id bigint, changed_at string",
+    "transaction_status_log": "id bigint, transaction_id string, transaction_status string, changed_at string",
+}
+_SCHEMAS = RAW_SCHEMAS | FEED_SCHEMAS
+
 _EXTENSIONS = {"parquet": "parquet", "csv": "csv"}
 
 # Headed CSV as other tools write and read it: text as it is, quotes doubled, NULL as nothing and empty text as "".
@@ -88,7 +95,7 @@ def read_table(spark: SparkSession, prefix: str, name: str, fmt: str | None = No
     path, declared = table_path(prefix, name, fmt), _typed_columns(name)
     if fmt == "csv":
         _check_columns(name, read_csv(spark, path).columns, [c for c, _ in declared])
-        return spark.read.schema(RAW_SCHEMAS[name]).options(**CSV_READ_OPTIONS).option("enforceSchema", False).csv(path)
+        return spark.read.schema(_SCHEMAS[name]).options(**CSV_READ_OPTIONS).option("enforceSchema", False).csv(path)
     df = spark.read.parquet(path)
     _check_columns(name, df.columns, [c for c, _ in declared])
     for (column, wanted), (_, found) in zip(declared, df.dtypes, strict=True):
@@ -98,7 +105,7 @@ def read_table(spark: SparkSession, prefix: str, name: str, fmt: str | None = No
 
 
 def _typed_columns(name: str) -> list[tuple[str, str]]:
-    return [tuple(part.strip().split(" ")[:2]) for part in RAW_SCHEMAS[name].split(",")]
+    return [tuple(part.strip().split(" ")[:2]) for part in _SCHEMAS[name].split(",")]
 
 
 def _check_columns(name: str, found: list[str], declared: list[str]) -> None:
@@ -113,14 +120,17 @@ def load_tables(
     return {n: read_table(spark, prefix, n, fmt) for n in names}
 
 
-def write_csv(df: DataFrame, path: str) -> None:
+def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write ``df`` as a folder of headed CSV files that stands at ``path`` itself, for any tool to open.
 
+    With ``single_file`` one task writes all rows to one file; the work before it still runs in parallel.
+
     An earlier output there is replaced but kept: it moves to ``<path>.earlier-<token>``. The new files are
     complete before the folders change names, so a job that stops while it writes leaves the earlier output.
     """
     spark, token = df.sparkSession, uuid.uuid4().hex
-    df.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(f"{path}.new-{token}")
+    rows = df.repartition(1) if single_file else df
+    rows.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(f"{path}.new-{token}")
     folder = spark._jvm.org.apache.hadoop.fs.Path
     files = folder(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
     if files.exists(folder(path)) and not files.rename(folder(path), folder(f"{path}.earlier-{token}")):

@@ -18,6 +18,8 @@ TABLES = (
     "referral_rewards",
     "paid_transactions",
     "lead_log",
+    "user_log_times",
+    "transaction_status_log",
 )
 
 
