@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import secrets
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -241,16 +242,36 @@ def refresh_audit_report(
 ) -> DataFrame:
     """Store the report over the rows before ``cutoff``, bring it up to date, and return the changed verdicts.
 
-    Both reports are versions of one table. A version that is there already is not written again, so the job
-    can run again, also after a stop part way.
+    Each run publishes both reports as new versions of one table, so the job can run again with other rows or
+    dates, and after a stop part way. :func:`audit_report_change_feed` keeps one report over many deliveries.
     """
     root = _table_root(spark, "refresh_audit_report", table_root)
     raw = _all_raw(spark, prefix)
     first, later = refresh.split_deliveries(raw, cutoff)
-    publish(refresh.report_of(first, as_of), root, version=0)
-    stored = read_current(spark, root, version=0)
-    publish(refresh.refreshed(stored, raw, later, as_of), root, version=1)
-    return refresh.changed_verdicts(stored, read_current(spark, root, version=1))
+    stored = read_current(spark, root, version=publish(refresh.report_of(first, as_of), root))
+    current = read_current(spark, root, version=publish(refresh.refreshed(stored, raw, later, as_of), root))
+    return refresh.changed_verdicts(stored, current)
+
+
+# Times that part the rows into deliveries: a row comes in the first one whose time is after its own.
+DELIVERY_CUTOFFS = (dt.datetime(2024, 7, 1), dt.datetime(2025, 1, 1), dt.datetime(2025, 4, 1))
+
+
+def audit_report_change_feed(
+    spark: SparkSession, prefix: str, table_root: str | None = None, cutoffs: Sequence[dt.datetime] = DELIVERY_CUTOFFS, as_of: AsOf = AUDIT_DATE
+) -> DataFrame:
+    """Keep the report current over the deliveries between ``cutoffs``, and return the rows each one added or removed.
+
+    Rows that stay keep their id. Deliveries that are complete under ``table_root`` are skipped, so the job can be
+    run again with further cutoffs.
+    """
+    root = _table_root(spark, "audit_report_change_feed", table_root)
+    raw = _all_raw(spark, prefix)
+    for number, cutoff in enumerate([*cutoffs, None]):
+        delivered = refresh.split_deliveries(raw, cutoff)[0] if cutoff else raw
+        later = refresh.split_deliveries(delivered, cutoffs[number - 1])[1] if number else delivered
+        refresh.deliver(root, number + 1, delivered, later, as_of)
+    return refresh.change_feed(spark, root, read_current(spark, f"{root}/report").schema)
 
 
 def audit_for_any_date(spark: SparkSession, prefix: str, table_root: str | None = None) -> DataFrame:

@@ -5,14 +5,18 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from rewardlens.functions.parse import parse_utc_timestamp
 from rewardlens.functions.text import clean_strings, clean_text
+from rewardlens.operators.graph import cut_lineage
+from rewardlens.operators.row_id import with_row_id
 from rewardlens.operators.rules import holds, verdict_label
 from rewardlens.plans import sqlparts as q
 from rewardlens.plans.audit import AUDITED_CTES_SQL, audited_rows, clean_all, enrich_referrals, report_columns
+from rewardlens.sources.versioned import append_part, is_committed, publish, read_all_parts, read_current
 
 # The time that tells when a row of a growing table was delivered.
 DELIVERED_AT = {"user_referrals": "updated_at", "user_referral_logs": "created_at", "paid_transactions": "transaction_at"}
@@ -61,6 +65,61 @@ def changed_verdicts(before: DataFrame, after: DataFrame) -> DataFrame:
     return sets.filter(F.col("verdicts_before") != F.col("verdicts_after"))
 
 
+# The report's row id: a row keeps it for as long as it is in the report, and no other row ever gets it.
+ROW_ID = "referral_details_id"
+
+
+def report_changes(stored: DataFrame, fresh: DataFrame, first_id: int) -> DataFrame:
+    """What turns ``stored`` (rows with ids) into ``fresh`` (rows without): change, id and row.
+
+    Equal rows are counted, so only surplus copies are added or removed. New rows are numbered from ``first_id``.
+    """
+    row = F.struct(*fresh.columns).alias("_row")
+    wanted = cut_lineage(fresh.groupBy(row).agg(F.count(F.lit(1)).alias("_wanted")))
+    copies = stored.select(ROW_ID, row).withColumn("_nth", F.row_number().over(Window.partitionBy("_row").orderBy(ROW_ID)))
+    removed = copies.join(wanted, "_row", "left").filter(F.col("_nth") > F.coalesce("_wanted", F.lit(0)))
+    held = copies.groupBy("_row").agg(F.count(F.lit(1)).alias("_held"))
+    missing = wanted.join(held, "_row", "left").withColumn("_more", F.col("_wanted") - F.coalesce("_held", F.lit(0))).filter("_more > 0")
+    added = with_row_id(missing.select("_row.*", F.explode(F.sequence(F.lit(1).cast("long"), "_more")).alias("_copy")), ROW_ID, ["referral_at"])
+    return removed.select(F.lit("removed").alias("change"), ROW_ID, "_row.*").unionByName(
+        added.drop("_copy").withColumns({"change": F.lit("added"), ROW_ID: F.col(ROW_ID) + first_id})
+    )
+
+
+def deliver(root: str, delivery: int, raw: Mapping[str, DataFrame], later: Mapping[str, DataFrame], as_of: str | dt.date | None) -> None:
+    """Bring the report under ``root`` up to date with delivery 1, 2, ..., and add the changes to its feed.
+
+    ``raw`` holds all rows delivered so far, ``later`` those of this delivery. The feed is written first and the
+    report follows from it, so a delivery that stopped part way can be repeated, and one that is complete is skipped.
+    """
+    spark = raw["user_referrals"].sparkSession
+    reports, feed = f"{root}/report", f"{root}/feed"
+    if is_committed(spark, reports, delivery):
+        return
+    fresh = report_of(raw, as_of)
+    schema = StructType([StructField(ROW_ID, LongType()), *fresh.schema.fields])
+    before = read_current(spark, reports, version=delivery - 1) if delivery > 1 else spark.createDataFrame([], schema)
+    if not is_committed(spark, feed, delivery):
+        held = before
+        if delivery > 1:
+            touched = cut_lineage(touched_referrals(raw, later))
+            affected = raw["user_referrals"].join(touched, clean_text(F.col("referral_id")).eqNullSafe(F.col("_touched")), "left_semi")
+            fresh = report_of({**raw, "user_referrals": affected}, as_of)
+            held = before.join(touched, before["referral_id"].eqNullSafe(touched["_touched"]), "left_semi")
+        last_id = change_feed(spark, root, schema).agg(F.max(ROW_ID)).first()[0]
+        changes = report_changes(held, fresh, 0 if last_id is None else last_id + 1)
+        append_part(changes.withColumn("delivery", F.lit(delivery)), feed, delivery)
+    changes = change_feed(spark, root, schema).filter(F.col("delivery") == delivery)
+    gone = changes.filter("change = 'removed'").select(ROW_ID)
+    publish(before.join(gone, ROW_ID, "left_anti").unionByName(changes.filter("change = 'added'").select(*schema.names)), reports, version=delivery)
+
+
+def change_feed(spark: SparkSession, root: str, report_schema: StructType) -> DataFrame:
+    """All changes under ``root``: delivery, change ('added' or 'removed') and the report row with its id."""
+    head = [StructField("delivery", IntegerType()), StructField("change", StringType())]
+    return read_all_parts(spark, f"{root}/feed", StructType([*head, *report_schema.fields]))
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statement: two full audits, the first over views of the rows delivered before 2025.
 

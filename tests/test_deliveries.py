@@ -13,7 +13,9 @@ import pytest
 from compare import rows_of_spark
 from conftest import data_root
 from rewardlens import jobs
-from rewardlens.plans import delivery
+from rewardlens.plans import delivery, refresh
+from rewardlens.sources.tables import TABLE_NAMES
+from rewardlens.sources.versioned import read_current
 
 
 @pytest.fixture(scope="module")
@@ -50,3 +52,26 @@ def test_report_file(spark, prefix):
         assert read[0] == report.columns and len(read) - 1 == totals["report_rows"] == rows.count()
         found = Counter(row["is_business_logic_valid"] for row in rows.select("is_business_logic_valid").collect())
         assert (totals["valid_rows"], totals["invalid_rows"], totals["undecided_rows"]) == (found[True], found[False], found[None])
+
+
+def test_change_feed(spark, prefix):
+    """Each delivery's changes turn the report before it into a full audit of all rows so far, and ids stay with their rows."""
+    root, cutoffs = tempfile.mkdtemp(prefix="run-", dir="/tmp"), jobs.DELIVERY_CUTOFFS[1:]
+    feed = [*map(tuple, jobs.audit_report_change_feed(spark, prefix, root, cutoffs).collect())]
+    raw = {name: spark.read.parquet(f"{prefix}/{name}.parquet") for name in TABLE_NAMES}
+    rows: dict[int, tuple] = {}
+    given: set[int] = set()
+    for number, cutoff in enumerate([*cutoffs, None], 1):
+        now = [row for row in feed if row[0] == number]
+        for _, _, row_id, *row in (row for row in now if row[1] == "removed"):
+            assert rows.pop(row_id) == tuple(row)
+        added = {row[2]: tuple(row[3:]) for row in now if row[1] == "added"}
+        assert not given & added.keys() and len(added) == sum(row[1] == "added" for row in now)
+        assert not {*added.values()} & {tuple(row[3:]) for row in now if row[1] == "removed"}
+        given |= added.keys()
+        rows |= added
+        audit = refresh.report_of(refresh.split_deliveries(raw, cutoff)[0] if cutoff else raw, jobs.AUDIT_DATE)
+        assert Counter(rows.values()) == Counter(map(tuple, audit.collect()))
+    assert {tuple(row) for row in read_current(spark, f"{root}/report").collect()} == {(row_id, *row) for row_id, row in rows.items()}
+    again = jobs.audit_report_change_feed(spark, prefix, root, cutoffs)
+    assert Counter(map(tuple, again.collect())) == Counter(feed)
