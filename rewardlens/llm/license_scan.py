@@ -2,12 +2,13 @@
 
 All runs of two and three words of all texts are joined by hash with the runs of the known notices. A hit
 says at which word a notice would begin; hits that agree on that lie on one diagonal. Diagonals that lie
-close together are one notice with words put in or left out. Last, the words themselves are compared.
+close together are one notice with words put in or left out. A hit counts only if its words are the notice's own,
+and a notice only if such hits cover enough of it. No row ever holds more of a text than three words.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Phrases that count only if all their words stand next to each other.
@@ -25,6 +26,13 @@ NOTICES = {
     "licensed under cc by nc 4 0": "cc-by-nc",
     "this work is licensed under a creative commons attribution 4 0 international license": "cc-by",
     "this work is released into the public domain": "public-domain",
+    "this is free and unencumbered software released into the public domain": "public-domain",
+    "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted": "isc",
+    "this software is provided as is without any express or implied warranty": "zlib",
+    "under the terms of the gnu affero general public license": "agpl",
+    "this work is licensed under a creative commons attribution sharealike 4 0 international license": "cc-by-sa",
+    "this font software is licensed under the sil open font license": "ofl",
+    "made available under the terms of the eclipse public license": "epl",
 }
 # Words that may be put in or left out between neighbouring diagonals; the least share of a notice's runs, and then of its words.
 GAP, VOTES, COVER = 3, 0.3, 0.8
@@ -44,55 +52,63 @@ def runs(first: Column, second: Column, third: Column) -> Column:
     return F.array(F.xxhash64(F.lit(2), first, second), F.xxhash64(F.lit(3), first, second, third))
 
 
-def templates(docs: DataFrame) -> DataFrame:
-    """Each run of each notice: hash, notice, at (its place there), and the notice's label, words, number of runs and kind."""
-    rows = []
-    for number, (text, label) in enumerate([*PHRASES.items(), *NOTICES.items()]):
-        parts = text.split()
-        size = min(3, len(parts))
-        rows += [(number, label, parts, len(parts) - size + 1, text in PHRASES, at, *(parts[at : at + size] + [None])[:3]) for at in range(len(parts) - size + 1)]
-    table = docs.sparkSession.createDataFrame(rows, "notice int, label string, template array<string>, runs int, phrase boolean, at int, a string, b string, c string")
-    return table.withColumn("run", F.when(F.col("c").isNull(), runs(F.col("a"), F.col("b"), F.col("c"))[0]).otherwise(runs(F.col("a"), F.col("b"), F.col("c"))[1])).drop("a", "b", "c")
+def followed(words: Column) -> Column:
+    """Each word with the two after it, which are NULL beyond the end."""
+    size = F.greatest(F.size(words), F.lit(1))
+    return F.arrays_zip(words.alias("a"), F.slice(words, 2, size).alias("b"), F.slice(words, 3, size).alias("c"))
 
 
-def license_spans(docs: DataFrame) -> DataFrame:
+def known_notices(spark: SparkSession) -> DataFrame:
+    """The phrases and notices above: text, label and phrase (whether all words must stand next to each other)."""
+    rows = [(text, label, text in PHRASES) for text, label in [*PHRASES.items(), *NOTICES.items()]]
+    return spark.createDataFrame(rows, "text string, label string, phrase boolean")
+
+
+def templates(notices: DataFrame) -> DataFrame:
+    """Each run of each notice: run (its hash), notice, label, phrase, size (words), width (words in a run), at (place) and its words."""
+    split = notices.select(F.xxhash64("text", "label").alias("notice"), "label", "phrase", words(F.col("text")).alias("words"))
+    split = split.withColumn("size", F.size("words")).withColumn("width", F.least("size", F.lit(3))).filter("size > 1")
+    placed = split.select("*", F.posexplode(followed(F.col("words"))).alias("at", "own")).drop("words").filter("at <= size - width")
+    hashes = runs(F.col("own.a"), F.col("own.b"), F.col("own.c"))
+    return placed.withColumn("run", hashes[F.col("width") - 2])
+
+
+def license_spans(docs: DataFrame, notices: DataFrame | None = None) -> DataFrame:
     """Every document with its notices: doc_id, text_key, n_words and spans (label, phrase, start, cover).
 
-    ``start`` is the notice's first word, counted from 0, and ``cover`` the share of its words that are there.
-    Rows that are equal in doc_id and text are one document. A NULL or empty text has no words and no spans.
+    ``start`` is the notice's first word, counted from 0, and ``cover`` the share of its words that are there, in
+    runs of three. Rows that are equal in doc_id and text are one document. A NULL or empty text has no words and no
+    spans. ``notices`` is a table like :func:`known_notices`, also of whole license texts; those of one word never match.
     """
-    split = docs.select(F.col("doc_id"), F.xxhash64("text").alias("text_key"), words(F.col("text")).alias("words"))
-    n = F.size("words")
-    following = F.arrays_zip(F.col("words").alias("a"), F.slice("words", 2, F.greatest(n, F.lit(1))).alias("b"), F.slice("words", 3, F.greatest(n, F.lit(1))).alias("c"))
-    placed = split.select("doc_id", "text_key", "words", F.posexplode(following).alias("place", "word"))
-    hashed = placed.select("doc_id", "text_key", "words", "place", F.explode(runs(F.col("word.a"), F.col("word.b"), F.col("word.c"))).alias("run"))
-    known = F.broadcast(templates(docs))
-    hits = hashed.join(known, "run").withColumn("start", F.col("place") - F.col("at"))
-    span = F.expr("transform(template, (word, i) -> get(words, start + i))")
-    diagonals = (
-        hits.select("doc_id", "text_key", "notice", "label", "template", "runs", "phrase", "start", span.alias("span"))
-        .groupBy("doc_id", "text_key", "notice", "start")
-        .agg(*[F.first(name).alias(name) for name in ("label", "template", "runs", "phrase", "span")], F.count(F.lit(1)).alias("votes"))
-    )
+    # The built-in list is small whatever the documents; a table of one's own is joined as its size allows.
+    known = F.broadcast(templates(known_notices(docs.sparkSession))) if notices is None else templates(notices)
+    split = docs.select("doc_id", F.xxhash64("text").alias("text_key"), words(F.col("text")).alias("words"))
+    placed = split.select("doc_id", "text_key", F.posexplode(followed(F.col("words"))).alias("place", "word"))
+    hashed = placed.select("*", F.explode(runs(F.col("word.a"), F.col("word.b"), F.col("word.c"))).alias("run"))
+    same = F.expr("word.a = own.a AND word.b = own.b AND (width = 2 OR word.c = own.c)")
+    hits = hashed.join(known, "run").filter(same).withColumn("start", F.col("place") - F.col("at"))
+    notice = ["doc_id", "text_key", "notice", "label", "phrase", "size", "width"]
+    diagonals = hits.groupBy(*notice, "start").agg(F.collect_set("at").alias("at"))
     in_notice = Window.partitionBy("doc_id", "text_key", "notice").orderBy("start")
     fresh = F.col("phrase") | (F.col("start") - F.lag("start", 1, -(10**9)).over(in_notice) > GAP)
-    merged = diagonals.withColumn("fresh", fresh.cast("int")).withColumn("group", F.sum("fresh").over(in_notice))
-    same = F.expr("filter(sequence(0, size(template) - 1), i -> get(span, i) <=> template[i])")
+    merged = diagonals.withColumn("fresh", fresh.cast("int")).withColumn("group", F.sum("fresh").over(in_notice)).withColumn("at", F.explode("at"))
+    there = F.expr("size(array_distinct(flatten(transform(at, i -> sequence(i, i + width - 1)))))")
     spans = (
-        merged.groupBy("doc_id", "text_key", "notice", "group")
-        .agg(F.first("label").alias("label"), F.first("phrase").alias("phrase"), F.min("start").alias("start"), (F.sum("votes") / F.first("runs")).alias("votes"), F.first(F.size("template")).alias("size"), F.array_distinct(F.flatten(F.collect_list(same))).alias("there"))
-        .withColumn("cover", F.size("there") / F.col("size"))
+        merged.groupBy(*notice, "group")
+        .agg(F.min("start").alias("start"), F.collect_set("at").alias("at"))
+        .withColumns({"votes": F.size("at") / (F.col("size") - F.col("width") + 1), "cover": there / F.col("size")})
         .filter((F.col("votes") >= VOTES) & (F.col("cover") >= F.when(F.col("phrase"), 1.0).otherwise(COVER)))
     )
     found = spans.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("label", "phrase", F.greatest("start", F.lit(0)).alias("start"), "cover")).alias("spans"))
-    every = split.select("doc_id", "text_key", n.alias("n_words")).distinct()
+    every = split.select("doc_id", "text_key", F.size("words").alias("n_words")).distinct()
     return every.alias("d").join(found.alias("f"), F.expr("d.doc_id <=> f.doc_id AND d.text_key = f.text_key"), "left").select("d.doc_id", "d.text_key", "n_words", F.coalesce("spans", F.array()).alias("spans"))
 
 
-def license_labels(docs: DataFrame) -> DataFrame:
+def license_labels(docs: DataFrame, notices: DataFrame | None = None) -> DataFrame:
     """For each document: n_words, its exact phrases (n_base, first_word, last_word, base_labels), all labels, and a score.
 
     The score is the best cover of any notice, 0 without one. Labels are distinct, sorted and joined by commas.
+    A NULL or empty text has no words and no labels, and repeated rows give one row.
     """
     base = F.filter("spans", lambda span: span["phrase"])
     starts = F.transform(base, lambda span: span["start"].cast("long"))
@@ -100,7 +116,7 @@ def license_labels(docs: DataFrame) -> DataFrame:
     def label(spans: Column) -> Column:
         return F.array_join(F.array_sort(F.array_distinct(F.transform(spans, lambda span: span["label"]))), ",")
 
-    return license_spans(docs).select(
+    return license_spans(docs, notices).select(
         "doc_id",
         F.col("n_words").cast("long").alias("n_words"),
         F.size(base).cast("long").alias("n_base"),

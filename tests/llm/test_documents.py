@@ -15,7 +15,7 @@ from xxhash import xxh64_intdigest
 
 from rewardlens.llm import lm_scores
 from rewardlens.llm.decontamination import benchmark_passages, closest, without_passages
-from rewardlens.llm.license_scan import PHRASES, license_labels
+from rewardlens.llm.license_scan import COVER, GAP, NOTICES, PHRASES, license_labels
 from rewardlens.llm.lm_scores import score_documents
 from rewardlens.llm.ngram_trie import Rising
 from rewardlens.llm.simhash import links, near_duplicates, without_near_duplicates
@@ -48,6 +48,49 @@ def test_license_notice_with_a_word_put_in(docs):
     assert [row["labels"] for row in license_labels(docs.filter("text LIKE '%free of any%'")).collect()] == ["mit"]
 
 
+def test_license_notices_against_plain_search(spark):
+    """Made up: notices with words replaced, put in and left out, some rows twice. A label needs enough of its runs near one place."""
+    random = np.random.default_rng(3)
+    rows = []
+    for number in range(150):
+        notice = list(NOTICES)[number % len(NOTICES)].split()
+        for _ in range(random.integers(0, 5)):
+            at = int(random.integers(len(notice)))
+            notice[at : at + int(random.integers(2))] = ["w"] * int(random.integers(2))
+        rows.append((number, " ".join(["x", "y"] * int(random.integers(5)) + notice + ["z"])))
+    got = by_id(license_labels(spark.createDataFrame(rows + rows[:50], "doc_id long, text string")))
+    assert len(got) == len(rows)
+    for doc_id, text in rows:
+        words, labels = text.split(), set()
+        for notice, label in [*PHRASES.items(), *NOTICES.items()]:
+            own = notice.split()
+            width = min(3, len(own))
+            places = sorted({(i - j, j) for i in range(len(words) - width + 1) for j in range(len(own) - width + 1) if words[i : i + width] == own[j : j + width]})
+            groups, last = [], None
+            for start, at in places:
+                if last is None or (start != last if notice in PHRASES else start - last > GAP):
+                    groups.append(set())
+                groups[-1].add(at)
+                last = start
+            cover = max((len({at + i for at in group for i in range(width)}) / len(own) for group in groups), default=0)
+            if cover >= (1 if notice in PHRASES else COVER):
+                labels.add(label)
+        assert {*got[doc_id]["labels"].split(",")} - {""} == labels, text
+
+
+def test_license_notices_of_ones_own(spark):
+    notices = spark.createDataFrame([("You may cook, but not sell, this Soup.", "soup", False)], "text string, label string, phrase boolean")
+    docs = spark.createDataFrame([(1, "you may cook but not sell this soup"), (2, "all rights reserved"), (3, None)], "doc_id long, text string")
+    assert {row["doc_id"]: row["labels"] for row in license_labels(docs, notices).collect()} == {1: "soup", 2: "", 3: ""}
+
+
+def test_license_phrases_in_a_very_long_text(spark):
+    """Five million characters with a hundred thousand phrases."""
+    text = "all rights reserved, and that is all there is to say. " * 100_000
+    row = license_labels(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert (row["n_words"], row["n_base"], row["first_word"], row["last_word"]) == (1_100_000, 100_000, 0, 1_099_989)
+
+
 def test_versions(docs, texts):
     got, order = by_id(version_fingerprints(docs)), sorted(texts, reverse=True)
     assert got.keys() == texts.keys()
