@@ -178,12 +178,15 @@ def without_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2)
     Rows without an id are in groups like all others, and stay only if no row of their group has one. Among rows
     with the same id, a hash of the text decides.
     """
-    # An id and a text make a row's key; the hash tells a missing id from 0.
-    key = {"_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(0)), "_digest": F.xxhash64("text", F.col("doc_id").isNull())}
-    keyed = docs.withColumns(key)
-    named = keyed.select(F.struct(F.col("doc_id").isNull().alias("unnamed"), "_id", "_digest").alias("doc_id"), "text")
-    prints = stored(fingerprints(named, shingle, "struct<unnamed:boolean,_id:bigint,_digest:bigint>"), "fingerprints")
+    # An id and a text make a row's key; the hash tells a missing id from 0. The row itself is one value, so no name can clash.
+    keyed = docs.select(
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("id"),
+        F.xxhash64("text", F.col("doc_id").isNull()).alias("digest"),
+        F.struct(*[docs[f"`{name}`"] for name in docs.columns]).alias("row"),
+    )
+    named = keyed.select(F.struct(F.col("row.doc_id").isNull().alias("unnamed"), "id", "digest").alias("doc_id"), "row.text")
+    prints = stored(fingerprints(named, shingle, "struct<unnamed:boolean,id:bigint,digest:bigint>"), "fingerprints")
     kinds = prints.select("fingerprint", F.col("fingerprint").alias("first")).distinct()
     best = prints.join(groups(kinds, radius), "fingerprint").groupBy("component_id").agg(F.min("doc_id").alias("best"))
-    kept = stored(best.select("best._id", "best._digest"), "kept-documents")
-    return keyed.dropDuplicates(["_id", "_digest"]).join(kept, ["_id", "_digest"], "left_semi").select(docs.columns)
+    kept = stored(best.select("best.id", "best.digest"), "kept-documents")
+    return keyed.join(kept, ["id", "digest"], "left_semi").dropDuplicates(["id", "digest"]).select("row.*")

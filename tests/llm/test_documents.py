@@ -259,16 +259,52 @@ def test_benchmark_passages(spark):
     rows = [(1, f"Before. {item.upper()}\n after"), (2, f"a {near} b"), (3, f"a {far} b"), (4, None), (5, ""), (6, item[:60])]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     tests = spark.createDataFrame([(9, item), (9, item), (8, None), (None, "x")], "item_id long, text string")
-    # The item "x" has no id, and is in "fox".
+    # The item "x" has no id, and is a letter of "fox" but the whole of one text.
+    docs = docs.unionByName(spark.createDataFrame([(7, " X\n")], "doc_id long, text string"))
     found = {tuple(row)[:3] for row in benchmark_passages(docs, tests).collect()}
-    assert found == {(1, 9, 0), (2, 9, 2), (1, None, 0), (2, None, 0), (6, None, 0)}
-    assert sorted(row["doc_id"] for row in without_passages(docs, tests).collect()) == [3, 4, 5]
+    assert found == {(1, 9, 0), (2, 9, 2), (7, None, 0)}
+    assert sorted(row["doc_id"] for row in without_passages(docs, tests).collect()) == [3, 4, 5, 6]
     assert benchmark_passages(docs, tests.limit(0)).count() == 0
 
 
-def test_closest_is_the_smallest_edit_distance():
-    assert closest("kitten", "a sitting cat") == (2, 8)
-    assert closest("abc", "") == (3, 0)
+def edit_distance(a, b):
+    row = [*range(len(b) + 1)]
+    for i, letter in enumerate(a, 1):
+        before, row[0] = row[0], i
+        for j, other in enumerate(b, 1):
+            before, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, before + (letter != other))
+    return row[-1]
+
+
+def test_closest_is_the_smallest_edit_distance_to_whole_words():
+    assert closest("no", "i know a notebook. enough", 0) is None
+    assert closest("no", "say no.", 0) == (0, 6)
+    random = np.random.default_rng(5)
+    for _ in range(300):
+        text, passage = ("".join(random.choice(list("ab ."), size, p=[0.4, 0.3, 0.2, 0.1])) for size in (18, 6))
+        cuts = [place for place in range(len(text) + 1) if place in (0, len(text)) or not text[place - 1 : place + 1].isalnum()]
+        want = min(edit_distance(passage, text[a:b]) for a in cuts for b in cuts if a < b)
+        got = closest(passage, text, 3)
+        assert (got[0] if got else None) == (want if want <= 3 else None), (text, passage)
+
+
+def test_passages_planted_in_documents(spark, texts):
+    """Real texts with items put in, some with edits: those within the allowed share are found, and no others."""
+    random, share = np.random.default_rng(6), 0.05
+    sources = [text.split() for text in texts.values() if len(text.split()) > 80][:40]
+    items = [(number, " ".join(words[20:32])) for number, words in enumerate(sources)]
+    docs, want = [], set()
+    for number, item in items:
+        letters = list(item)
+        for place in random.choice(len(letters), int(random.integers(0, 8)), replace=False):
+            letters[place] = "#"
+        docs.append((number, " ".join(["before", "it", "".join(letters), "after"])))
+        if edit_distance(item.lower(), "".join(letters).lower()) <= int(len(item) * share):
+            want.add(number)
+    rows = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    got = {row["doc_id"] for row in benchmark_passages(*rows, share).collect() if row["doc_id"] == row["item_id"]}
+    assert got == want and 0 < len(want) < len(items)
+
 
 
 @pytest.mark.parametrize("job", [license_labels, version_fingerprints, score_documents, near_duplicates, without_near_duplicates])
