@@ -30,7 +30,7 @@ from rewardlens.llm.ngram_trie import Trie
 # Groups of words, the most frequent of each of which may be dealt out.
 GROUPS = 1 << 14
 # Share of a prediction that comes from the word alone, and what absolute discounting takes off each count for new words.
-ALONE, DISCOUNT = 0.8, 0.5
+ALONE, DISCOUNT = 0.6, 0.5
 # A word with at least this share of all tokens is dealt out by its contexts too.
 FREQUENT = 1 / 2048
 # Pairs that are looked up at once.
@@ -121,7 +121,7 @@ def score_documents(docs: DataFrame, held_out: int = 7, fold: int = 2) -> DataFr
         for _, teaches, hashes, _, context, doc, count, shard in dealt(batches):
             learnt = teaches[doc]
             counts = np.bincount(context[learnt], count[learnt], len(hashes)).astype(np.int64)
-            before, asker = np.divmod(np.unique(context[learnt] * shards + shard[learnt]), shards)
+            before, asker = np.divmod(np.unique(context * shards + shard), shards)
             home = spread(hashes[before], shards)
             order = np.argsort(home, kind="stable")
             before, asker = before[order], asker[order]
@@ -205,6 +205,8 @@ def score_documents(docs: DataFrame, held_out: int = 7, fold: int = 2) -> DataFr
         logs = np.concatenate([
             trie.score(hashes[pair_word[i : i + AT_ONCE]], pair_context[i : i + AT_ONCE], unknown, np.log10(ALONE)) for i in range(0, len(pairs), AT_ONCE)
         ])
+        # After a context that no training text has, the word alone decides.
+        logs -= np.log10(ALONE) * (context_total[pair_context] == 0)
         seen = word_count[pair_word]
         weights = (count, count * (seen > 0)[pair], count * np.log10(seen + 1)[pair], count * logs[pair])
         sums = np.array([np.bincount(doc, weight, offset[-1]) for weight in weights])

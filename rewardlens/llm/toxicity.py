@@ -32,12 +32,10 @@ INSULTS = (
     *("idiote", "trouduc", "idiota", "idiotas", "imbécil", "estúpido", "estúpida", "gilipollas", "cabrón", "pendejo"),
     *("puta", "hijueputa", "maricón", "malnacido"),
 )
-# Labelled documents that the voters and the classifier learn from, at most.
+# Labelled documents that the voters and the classifier learn from, at most, unless the caller says otherwise.
 LABELLED_SAMPLE = 6_000
 # A new voter must be in so many toxic documents, in such a share of them, and so many times as often as in clean ones.
 SUPPORT, SHARE, LIFT = 4, 0.01, 100.0
-# The new voters that are in most toxic documents stay.
-VOTERS = 400
 # Share of their distinct words that two near copies have in common.
 NEAR_COPY = 0.8
 # Kinds of shouting, by patterns whose matches are counted in the text as it was written: a name that no word can
@@ -147,7 +145,7 @@ def train(texts: list[str], toxic: np.ndarray) -> tuple[dict[str, float], float]
         seen.update(some)
         bad.update(some if label else ())
     new = [name for name, n in bad.items() if n >= least and n / n_bad >= LIFT * (seen[name] - n + 0.5) / n_clean]
-    voters = dict.fromkeys([*INSULTS, *sorted(new, key=lambda name: (-bad[name], name))[:VOTERS]])
+    voters = dict.fromkeys([*INSULTS, *sorted(new)])
     number = {name: place for place, name in enumerate(voters)}
     votes = np.zeros((len(found), len(number)))
     for row, some in enumerate(found):
@@ -164,14 +162,14 @@ def train(texts: list[str], toxic: np.ndarray) -> tuple[dict[str, float], float]
     return dict(zip(number, weights[:-1].tolist(), strict=True)), float(weights[-1])
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, held_out: int = 5) -> DataFrame:
-    """Text and label of up to LABELLED_SAMPLE documents, none of them held out; the same ones each time.
+def labelled_sample(docs: DataFrame, labels: DataFrame, held_out: int = 5, sample: int = LABELLED_SAMPLE) -> DataFrame:
+    """Text and label of up to ``sample`` documents, none of them held out; the same ones each time.
 
     Of rows that repeat an id, the first text in alphabetical order counts.
     """
     known = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int")).dropna().distinct()
     known = known.filter(F.crc32(F.col("doc_id").cast("string")) % held_out != 0)
-    known = known.orderBy(F.xxhash64("doc_id"), "toxic").limit(LABELLED_SAMPLE)
+    known = known.orderBy(F.xxhash64("doc_id"), "toxic").limit(sample)
     rows = docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(known), "doc_id")
     return rows.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).orderBy("doc_id", "toxic").select("text", "toxic")
 
@@ -179,9 +177,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, held_out: int = 5) -> Da
 class Scorer:
     """The trained classifier, for columns of text."""
 
-    def __init__(self, docs: DataFrame, labels: DataFrame, held_out: int):
-        sample = labelled_sample(docs, labels, held_out).toPandas()
-        self.weights, self.bias = train(sample["text"].fillna("").tolist(), sample["toxic"].to_numpy(dtype=np.int64))
+    def __init__(self, docs: DataFrame, labels: DataFrame, held_out: int, sample: int):
+        known = labelled_sample(docs, labels, held_out, sample).toPandas()
+        self.weights, self.bias = train(known["text"].fillna("").tolist(), known["toxic"].to_numpy(dtype=np.int64))
         self.signs = {name[:3] for name in self.weights}
 
     def scores(self, texts: pa.Array) -> np.ndarray:
@@ -207,13 +205,14 @@ class Scorer:
         return 1 / (1 + np.exp(-np.clip(sums, -30, 30)))
 
 
-def toxicity(docs: DataFrame, labels: DataFrame, held_out: int = 5) -> DataFrame:
+def toxicity(docs: DataFrame, labels: DataFrame, held_out: int = 5, sample: int = LABELLED_SAMPLE) -> DataFrame:
     """doc_id, held_out, score (0 to 1) and predicted (score of at least 0.5) for each row.
 
-    Documents whose CRC-32 of the id is a multiple of ``held_out`` never teach the model. An empty or NULL
+    Documents whose CRC-32 of the id is a multiple of ``held_out`` never teach the model, and at most ``sample``
+    others do. An empty or NULL
     text gets the score of a text without any sign; without labels only the built-in insults count.
     """
-    scorer = Scorer(docs, labels, held_out)
+    scorer = Scorer(docs, labels, held_out, sample)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, texts in slices(batches):
@@ -224,7 +223,7 @@ def toxicity(docs: DataFrame, labels: DataFrame, held_out: int = 5) -> DataFrame
     return scores.select("doc_id", mod.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
-def without_toxic(docs: DataFrame, labels: DataFrame, held_out: int = 5) -> DataFrame:
+def without_toxic(docs: DataFrame, labels: DataFrame, held_out: int = 5, sample: int = LABELLED_SAMPLE) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose text is not predicted to be toxic."""
-    scorer = Scorer(docs, labels, held_out)
+    scorer = Scorer(docs, labels, held_out, sample)
     return filtered(docs, lambda texts: scorer.scores(texts) < 0.5)

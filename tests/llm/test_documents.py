@@ -125,15 +125,19 @@ def test_language_model(docs, texts):
     for (before, _), n in pairs.items():
         after[before] += n
     total, types = sum(words.values()), len(words)
+
+    def chance(before, word):
+        """All unknown words together have one share."""
+        alone = (words[word] - lm_scores.DISCOUNT if word in words else lm_scores.DISCOUNT * types) / total
+        return lm_scores.ALONE * alone + (1 - lm_scores.ALONE) * pairs[before, word] / after[before] if before in after else alone
+
+    for before in ("\n", next(iter(words)), "a word that no text has"):
+        assert sum(chance(before, word) for word in [*words, None]) == pytest.approx(1)
     for i, row in by_id(score_documents(docs)).items():
         base = sum(math.log10((words[word] + 1) / (total + types + 1)) for word in tokens[i])
         assert (row["held_out"], row["n_tokens"], row["train_tokens"]) == (held[i], len(tokens[i]), total)
         assert row["n_known"] == sum(word in words for word in tokens[i]) and row["base_score"] == pytest.approx(base)
-        score = 0.0
-        for at, word in enumerate(tokens[i]):
-            alone = (words[word] - lm_scores.DISCOUNT if word in words else lm_scores.DISCOUNT * types) / total
-            before = context(tokens[i], at)
-            score += math.log10(lm_scores.ALONE * alone + (1 - lm_scores.ALONE) * pairs[before, word] / max(1, after[before]))
+        score = sum(math.log10(chance(context(tokens[i], at), word)) for at, word in enumerate(tokens[i]))
         assert row["score"] == pytest.approx(score, abs=2e-4 * len(tokens[i]))
 
 
