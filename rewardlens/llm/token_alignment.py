@@ -25,8 +25,8 @@ from tokenizers import Tokenizer
 from rewardlens.llm.chunks import Encoder, byte_letters, ragged, slices
 from rewardlens.llm.storage import stored
 
-# Texts whose pairs are counted together.
-CHUNK_BYTES = 8 << 20
+# Texts whose pairs are counted together, and aligned pieces that a worker keeps from chunk to chunk.
+CHUNK_BYTES, KEPT_PIECES = 4 << 20, 150_000
 COUNTS = "array<struct<id:bigint,n:bigint>>"
 
 
@@ -54,6 +54,11 @@ class Aligner(Encoder):
         if any("▁" in name[1:] and name.strip("▁") for name in names):
             raise ValueError(f"{other} has tokens that go on after a space")
 
+    def texts(self, texts: pa.Array) -> tuple[list[tuple], np.ndarray, np.ndarray]:
+        if len(self.kept) > KEPT_PIECES:
+            self.kept.clear()
+        return super().texts(texts)
+
     def encode(self, pieces: list[str]) -> list[tuple[int, int, str, bytes]]:
         """For each piece, which is empty or begins with a space: tokens on either side, its groups as text, and its links.
 
