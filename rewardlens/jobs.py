@@ -691,7 +691,7 @@ def member_profile_history(spark: SparkSession, prefix: str, export_date: dt.dat
 
 
 def monthly_reward_days_forecast(spark: SparkSession, prefix: str, as_of: AsOf = AUDIT_DATE) -> DataFrame:
-    """Per home club, reward days owed in the next months from a least-squares trend of the last year."""
+    """Per home club, reward days owed in the next months from a least-squares trend of all its history."""
     return models.monthly_reward_days_forecast(audited(spark, prefix, as_of))
 
 

@@ -247,20 +247,21 @@ def run_audit(
     output_path: str | None = None,
     as_of: str | dt.date | None = None,
     fmt: str | None = None,
+    single_file: bool = False,
 ) -> DataFrame:
     """Load, clean, join, judge and (when ``output_path`` is given) write the report there as headed CSV.
 
     Errors propagate to the caller; nothing is swallowed. Each run replaces the
     earlier report (see :func:`rewardlens.sources.tables.write_csv`); row ids depend only on the data,
     so a rerun after a stop gives the same rows. Values that failed to parse are
-    counted per column and logged. Returns the report DataFrame.
+    counted per column and logged. With ``single_file`` the report is one CSV file. Returns the report DataFrame.
     """
     raw = load_tables(spark, input_prefix, TABLE_NAMES, fmt)
     report = referral_report(enrich_referrals(clean_all(raw)), as_of)
     if output_path is not None:
         for row in unparsable_counts(raw).collect():
             log.warning("%s.%s: %d values did not parse", row["table_name"], row["column_name"], row["unparsable"])
-        write_csv(report, output_path)
+        write_csv(report, output_path, single_file)
     return report
 
 

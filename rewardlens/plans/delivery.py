@@ -11,17 +11,13 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rewardlens.plans.quality import row_checksum
 from rewardlens.sources.tables import CSV_READ_OPTIONS, write_csv
 from rewardlens.sources.versioned import new_run_folder, publish, read_current
 
 READ_AT_ONCE = 8 << 20
 
 
-def content(rows: DataFrame) -> tuple:
-    """The number of rows and two sums over their hashes: equal for equal rows in any order."""
-    return tuple(rows.agg(F.count(F.lit(1)), F.sum(F.xxhash64("*").cast("decimal(20,0)")), F.sum(F.hash("*").cast("long"))).first())
-
-
 def sealed(files: DataFrame) -> DataFrame:
     """``path`` with the bytes and the SHA-256 of each file, read piece by piece where a task runs."""
 
@@ -50,7 +46,7 @@ def deliver_report(report: DataFrame, root: str) -> DataFrame:
     rows = spark.read.schema(report.schema).parquet(f"{folder}/rows")
     write_csv(rows, f"{folder}/csv", single_file=True)
     written = spark.read.schema(report.schema).options(**CSV_READ_OPTIONS).csv(f"{folder}/csv")
-    if content(rows) != content(written):
+    if row_checksum(rows) != row_checksum(written):
         raise OSError(f"the file in {folder}/csv differs from the report")
     verdict = F.col("is_business_logic_valid")
     totals = written.agg(
