@@ -15,9 +15,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rewardlens.plans import anydate, audit, clean, delivery, graphs, history, models, payouts, quality, referrals, refresh, reports, sharing
+from rewardlens.plans import anydate, audit, clean, delivery, erasure, graphs, history, ledger, models, pastaudits, payouts, quality, referrals
+from rewardlens.plans import refresh, reports, sharing
 from rewardlens.plans import state as state_plans
-from rewardlens.sources.tables import CSV_READ_OPTIONS, read_table, write_csv, write_read_csv
+from rewardlens.sources.tables import CSV_READ_OPTIONS, read_table, table_path, write_csv, write_read_csv
 from rewardlens.streaming import referral_streams as streams
 from rewardlens.sources.versioned import latest_commit, new_run_folder, publish, read_current, work_root
 
@@ -286,6 +287,16 @@ def audit_for_any_date(spark: SparkSession, prefix: str, table_root: str | None
     return periods
 
 
+# Month ends for which the history of the audit is rebuilt.
+HISTORY_MONTHS = pastaudits.month_ends(dt.date(2024, 1, 1), dt.date(2025, 6, 1))
+
+
+def month_end_audit_history(spark: SparkSession, prefix: str, month_ends: Sequence[dt.date] = HISTORY_MONTHS) -> DataFrame:
+    """How the audit stood at each month end, from the rows known by then; explains later corrections."""
+    feeds = [read_table(spark, prefix, name) for name in ("user_log_times", "transaction_status_log")]
+    return pastaudits.audit_history(_all_raw(spark, prefix), *feeds, month_ends)
+
+
 def report_file_delivery(spark: SparkSession, prefix: str, output_root: str | None = None, as_of: AsOf = AUDIT_DATE) -> DataFrame:
     """Hand over the audit report as one headed CSV file; returns its control totals, also kept beside it."""
     totals = delivery.deliver_report(referral_audit_report(spark, prefix, as_of), _table_root(spark, "report_file_delivery", output_root))
@@ -311,6 +322,21 @@ def pseudonymized_audit_report(
     return write_read_csv(report, _table_root(spark, "pseudonymized_audit_report", output_path))
 
 
+def erase_deleted_members(spark: SparkSession, prefix: str, output_prefix: str | None = None) -> DataFrame:
+    """Write the profiles and referrals anew without names and phones of deleted members; returns the log of what went.
+
+    The new exports lie under ``output_prefix``, which must not hold any yet. The audit runs on them together
+    with the other exports: ``clean_all(load_tables(spark, prefix) | load_tables(spark, output_prefix, PERSONAL))``.
+    """
+    out = _table_root(spark, "erase_deleted_members", output_prefix)
+    raw = _raw(spark, prefix, *erasure.PERSONAL)
+    for name, rows in erasure.without_deleted_members(**raw).items():
+        rows.write.mode("errorifexists").parquet(table_path(out, name))
+    logs = [erasure.erasure_log(name, raw[name], read_table(spark, out, name)) for name in raw]
+    publish(logs[0].unionByName(logs[1]), f"{out}/log")
+    return read_current(spark, f"{out}/log")
+
+
 # ---------------------------------------------------------------- payouts
 
 
@@ -327,6 +353,16 @@ def late_grant_backlog(spark: SparkSession, prefix: str, as_of: AsOf = "2025-07-
     return payouts.late_grant_backlog(_latest_state(spark, prefix), *[_clean(spark, prefix, n) for n in names], as_of, grace_days)
 
 
+def reward_ledger(spark: SparkSession, prefix: str, table_root: str | None = None, as_of: AsOf = AUDIT_DATE) -> DataFrame:
+    """Store and return the ledger of reward days: credited once paid and granted, taken back after a refund or withdrawal."""
+    root = _table_root(spark, "reward_ledger", table_root)
+    publish(ledger.possible_rewards(enriched(spark, prefix), as_of), f"{root}/rewards")
+    grants = clean.grant_log_rows(read_table(spark, prefix, "user_referral_logs"))
+    statuses = ledger.purchase_statuses(read_table(spark, prefix, "transaction_status_log"))
+    publish(ledger.reward_ledger(read_current(spark, f"{root}/rewards"), grants, statuses), f"{root}/ledger")
+    return read_current(spark, f"{root}/ledger")
+
+
 def referrer_payout_statement(spark: SparkSession, prefix: str, output_path: str | None = None, as_of: AsOf = AUDIT_DATE) -> DataFrame:
     """Monthly statements per referrer, written as headed CSV in place of the earlier ones and read back."""
     statement = payouts.referrer_payout_statement(audited(spark, prefix, as_of), _clean(spark, prefix, "user_logs"))

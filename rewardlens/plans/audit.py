@@ -66,26 +66,29 @@ def clean_all(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
-def enrich_referrals(clean: Mapping[str, DataFrame]) -> DataFrame:
+def enrich_referrals(clean: Mapping[str, DataFrame], also: Mapping[str, Mapping[str, str]] | None = None) -> DataFrame:
     """Each cleaned referral left-joined to its latest grant log, referrer profile, status,
     reward, purchase and (for lead referrals only) lead; times on local clocks.
 
-    No referral row is lost; repeated keys on a joined side multiply rows.
+    No referral row is lost; repeated keys on a joined side multiply rows. ``also`` names further columns to
+    add at the end, by table: new name -> column. Those of the referrals keep their names.
     """
+    also = also or {}
     ref = clean["user_referrals"]
     df = lookup(
         ref,
         clean["user_referral_logs"],
         "referral_id",
         "user_referral_id",
-        {"is_reward_granted": "is_reward_granted", "log_created_at": to_local(F.col("created_at"), HOME_ZONE)},
+        {"is_reward_granted": "is_reward_granted", "log_created_at": to_local(F.col("created_at"), HOME_ZONE)}
+        | also.get("user_referral_logs", {}),
     )
     df = lookup(
         df,
         clean["user_logs"],
         "referrer_id",
         "user_id",
-        {c: c for c in ("name", "phone_number", "homeclub", "membership_expired_date", "is_deleted")},
+        {c: c for c in ("name", "phone_number", "homeclub", "membership_expired_date", "is_deleted")} | also.get("user_logs", {}),
     )
     df = lookup(
         df, clean["user_referral_statuses"], "user_referral_status_id", "id", {"referral_status": "description"}
@@ -101,7 +104,8 @@ def enrich_referrals(clean: Mapping[str, DataFrame]) -> DataFrame:
             "transaction_type": "transaction_type",
             "transaction_location": "transaction_location",
             "transaction_at": "transaction_at_local",
-        },
+        }
+        | also.get("paid_transactions", {}),
     )
     df = lookup(
         df,
@@ -114,7 +118,7 @@ def enrich_referrals(clean: Mapping[str, DataFrame]) -> DataFrame:
     df = df.withColumns(
         {"referral_at": to_local(F.col("referral_at"), HOME_ZONE), "updated_at": to_local(F.col("updated_at"), HOME_ZONE)}
     )
-    return df.select(*ENRICHED_COLUMNS)
+    return df.select(*ENRICHED_COLUMNS, *[name for columns in also.values() for name in columns])
 
 
 def earned_reward_conditions(as_of: str | dt.date | None) -> dict[str, Column]:
