@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import secrets
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,8 @@ from pyspark.sql import functions as F
 from rewardlens.plans import anydate, audit, clean, delivery, erasure, graphs, history, ledger, models, pastaudits, payouts, quality, referrals
 from rewardlens.plans import refresh, reports, sharing
 from rewardlens.plans import state as state_plans
-from rewardlens.sources.tables import CSV_READ_OPTIONS, read_table, table_path, write_csv, write_read_csv
+from rewardlens.sources.bucketed import store_bucketed, stored_tables
+from rewardlens.sources.tables import CSV_READ_OPTIONS, TABLE_NAMES, read_table, table_path, write_csv, write_read_csv
 from rewardlens.streaming import referral_streams as streams
 from rewardlens.sources.versioned import latest_commit, new_run_folder, publish, read_current, work_root
 
@@ -33,8 +35,6 @@ def _raw(spark: SparkSession, prefix: str, *names: str) -> dict[str, DataFrame]:
 
 
 def _all_raw(spark: SparkSession, prefix: str) -> dict[str, DataFrame]:
-    from rewardlens.sources.tables import TABLE_NAMES
-
     return _raw(spark, prefix, *TABLE_NAMES)
 
 
@@ -586,8 +586,6 @@ def ingest_raw_exports(spark: SparkSession, prefix: str, table_root: str | None
     published as a new version under ``table_root/<table>``, and counted from
     what was written.
     """
-    from rewardlens.sources.tables import TABLE_NAMES
-
     root = _table_root(spark, "ingest_raw_exports", table_root)
     landed = {}
     for name in TABLE_NAMES:
@@ -601,8 +599,6 @@ def csv_export_round_trip(spark: SparkSession, prefix: str, output_path: str | N
 
     Every job can read its tables from these files.
     """
-    from rewardlens.sources.tables import TABLE_NAMES
-
     root = _table_root(spark, "csv_export_round_trip", output_path)
     written = {}
     for name in TABLE_NAMES:
@@ -770,6 +766,28 @@ def audit_end_to_end(spark: SparkSession, prefix: str, output_path: str | None =
     return spark.read.schema(report.schema).options(**CSV_READ_OPTIONS).csv(out)
 
 
+def store_audit_tables(spark: SparkSession, prefix: str, name: str, table_root: str | None = None, buckets: int | None = None) -> None:
+    """Clean the exports and store them in the catalog, bucketed by the keys that the audit joins on.
+
+    ``buckets`` defaults to the session's number of shuffle partitions.
+    """
+    count = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    store_bucketed(audit.clean_all(_all_raw(spark, prefix)), audit.BUCKET_KEYS, name, _table_root(spark, "store_audit_tables", table_root), count)
+
+
+def report_over_stored_tables(spark: SparkSession, name: str, as_of: AsOf = AUDIT_DATE) -> DataFrame:
+    """The audit report over tables that :func:`store_audit_tables` stored; only referrals are shuffled, never what they join."""
+    tables = stored_tables(spark, TABLE_NAMES, name)
+    return audit.referral_report(audit.enrich_referrals(tables, bucketed=True), as_of)
+
+
+def bucketed_audit_report(spark: SparkSession, prefix: str, as_of: AsOf = AUDIT_DATE) -> DataFrame:
+    """Store the cleaned tables under a new name, for any number of later reports, and return the first report over them."""
+    name = f"audit_{uuid.uuid4().hex}"
+    store_audit_tables(spark, prefix, name)
+    return report_over_stored_tables(spark, name, as_of)
+
+
 def sql_over_views(spark: SparkSession, prefix: str, as_of: AsOf = AUDIT_DATE) -> DataFrame:
     """The enriched referral rows read through Spark SQL over the registered views."""
     audit.register_views(audit.clean_all(_all_raw(spark, prefix)), as_of)

@@ -66,12 +66,25 @@ def clean_all(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
-def enrich_referrals(clean: Mapping[str, DataFrame], also: Mapping[str, Mapping[str, str]] | None = None) -> DataFrame:
+# The join key of each cleaned table, by which it is stored in buckets for repeated audits.
+BUCKET_KEYS = {
+    "user_referrals": "referral_id",
+    "user_referral_logs": "user_referral_id",
+    "user_logs": "user_id",
+    "paid_transactions": "transaction_id",
+    "lead_log": "lead_id",
+}
+
+
+def enrich_referrals(
+    clean: Mapping[str, DataFrame], also: Mapping[str, Mapping[str, str]] | None = None, bucketed: bool = False
+) -> DataFrame:
     """Each cleaned referral left-joined to its latest grant log, referrer profile, status,
     reward, purchase and (for lead referrals only) lead; times on local clocks.
 
     No referral row is lost; repeated keys on a joined side multiply rows. ``also`` names further columns to
-    add at the end, by table: new name -> column. Those of the referrals keep their names.
+    add at the end, by table: new name -> column. Those of the referrals keep their names. ``bucketed`` says
+    that the tables are stored in buckets by BUCKET_KEYS.
     """
     also = also or {}
     ref = clean["user_referrals"]
@@ -82,6 +95,7 @@ def enrich_referrals(clean: Mapping[str, DataFrame], also: Mapping[str, Mapping[
         "user_referral_id",
         {"is_reward_granted": "is_reward_granted", "log_created_at": to_local(F.col("created_at"), HOME_ZONE)}
         | also.get("user_referral_logs", {}),
+        bucketed=bucketed,
     )
     df = lookup(
         df,
@@ -238,13 +252,6 @@ def register_views(tables: Mapping[str, DataFrame], as_of: str | dt.date | None
     report_columns(audited_rows(enriched, as_of)).createOrReplaceTempView("referral_report")
 
 
-def unparsable_counts(raw: Mapping[str, DataFrame]) -> DataFrame:
-    """Rows per table and column whose cleaned text did not parse (times, flags, dates, zones)."""
-    from rewardlens.plans.quality import data_quality_profile
-
-    return data_quality_profile(raw).filter(F.col("unparsable") > 0).select("table_name", "column_name", "unparsable")
-
-
 def run_audit(
     spark: SparkSession,
     input_prefix: str,
@@ -258,14 +265,17 @@ def run_audit(
     Errors propagate to the caller; nothing is swallowed. Each run replaces the
     earlier report (see :func:`rewardlens.sources.tables.write_csv`); row ids depend only on the data,
     so a rerun after a stop gives the same rows. Values that failed to parse are
-    counted per column and logged. With ``single_file`` the report is one CSV file. Returns the report DataFrame.
+    counted per column, while the audit itself reads them, and logged. With ``single_file`` the report is one CSV file. Returns the report DataFrame.
     """
+    from rewardlens.plans.quality import counting_unparsable, unparsable_counts
+
     raw = load_tables(spark, input_prefix, TABLE_NAMES, fmt)
-    report = referral_report(enrich_referrals(clean_all(raw)), as_of)
+    counted, counts = counting_unparsable(raw)
+    report = referral_report(enrich_referrals(clean_all(counted)), as_of)
     if output_path is not None:
-        for row in unparsable_counts(raw).collect():
-            log.warning("%s.%s: %d values did not parse", row["table_name"], row["column_name"], row["unparsable"])
         write_csv(report, output_path, single_file)
+        for found in unparsable_counts(raw, counts):
+            log.warning("%s.%s: %d values did not parse", *found)
     return report
 
 
