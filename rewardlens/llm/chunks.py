@@ -11,6 +11,7 @@ is white space. Arrow cuts the texts there, and only pieces that were not seen b
 from __future__ import annotations
 
 import functools
+import heapq
 import json
 import re
 from collections.abc import Callable, Iterator
@@ -32,6 +33,8 @@ KEPT_PIECES, KEPT_LENGTH = 400_000, 64
 # Bytes of text, and words, that are worked on at once; they bound a worker's memory.
 BYTES_AT_ONCE = 8 << 20
 WORDS_AT_ONCE = 1 << 16
+# Words of more bytes are joined by themselves: a step for all words would pass over them thousands of times.
+LONG_WORD = 2000
 
 
 def slices(batches: Iterator[pa.RecordBatch], size: int = BYTES_AT_ONCE) -> Iterator[tuple[pa.Array, pa.Array]]:
@@ -130,8 +133,38 @@ class Encoder:
         self.lowers = self.normalizer is not None and self.word.findall(self.normalizer.normalize_str(" Ab")) == ["ab"]
         self.kept: dict[str, bytes] = {}
 
+    @functools.cached_property
+    def rank_of(self) -> dict[int, int]:
+        """The rank of each pair, for single look-ups."""
+        used = self.ranks.keys != -1
+        return dict(zip(self.ranks.keys[used].tolist(), self.ranks.rank[used].tolist(), strict=True))
+
+    def joined_word(self, symbols: list[int]) -> list[int]:
+        """Tokens of one long word, whose possible joins wait in a heap by rank and place."""
+        rank_of, joined, count = self.rank_of, self.joined, len(symbols)
+        before, after = list(range(-1, count - 1)), list(range(1, count + 1))
+        ranks = map(rank_of.get, (a << 32 | b for a, b in zip(symbols, symbols[1:], strict=False)))
+        heap = [rank << 32 | at for at, rank in enumerate(ranks) if rank is not None]
+        heapq.heapify(heap)
+        while heap:
+            rank, at = divmod(heapq.heappop(heap), 1 << 32)
+            gone = after[at]
+            # Earlier joins may have taken one of the two symbols.
+            if symbols[at] < 0 or gone == count or rank_of.get(symbols[at] << 32 | symbols[gone]) != rank:
+                continue
+            symbols[at], symbols[gone] = int(joined[rank]), -1
+            after[at] = after[gone]
+            if after[at] < count:
+                before[after[at]] = at
+            for left in (before[at], at):
+                if left >= 0 and after[left] < count:
+                    new = rank_of.get(symbols[left] << 32 | symbols[after[left]])
+                    if new is not None:
+                        heapq.heappush(heap, new << 32 | left)
+        return [symbol for symbol in symbols if symbol >= 0]
+
     def joined_symbols(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Tokens of each non-empty word, and how many: all words are joined in step."""
+        """Tokens of each non-empty word, and how many: all words but very long ones are joined in step."""
         sizes = np.fromiter(map(len, words), np.int64, len(words))
         owner = np.repeat(np.arange(len(words)), sizes)
         raw = np.frombuffer(b"".join(words), np.uint8)
@@ -139,6 +172,13 @@ class Encoder:
         ends = np.cumsum(sizes) - 1
         symbols[ends] = self.last_byte[raw[ends]]
         done: list[tuple[np.ndarray, np.ndarray]] = []
+        long = np.flatnonzero(sizes > LONG_WORD)
+        for word in long.tolist():
+            tokens = self.joined_word(symbols[ends[word] + 1 - sizes[word] : ends[word] + 1].tolist())
+            done.append((np.full(len(tokens), word), np.array(tokens)))
+        if len(long):
+            short = np.repeat(sizes <= LONG_WORD, sizes)
+            symbols, owner = symbols[short], owner[short]
         while len(symbols):
             last = np.append(owner[1:] != owner[:-1], True)
             starts = np.append(0, np.flatnonzero(last)[:-1] + 1)

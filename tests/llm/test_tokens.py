@@ -4,15 +4,19 @@ from __future__ import annotations
 
 import io
 import os
+import random
+import string
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from rewardlens.llm.chunks import Encoder
 from rewardlens.llm.packing import pack, plan
 from rewardlens.llm.token_counts import token_counts
 from rewardlens.llm.token_files import pack_numbers, read_blocks, read_token_files, unpack_numbers, write_block, write_token_files
@@ -35,6 +39,16 @@ def test_token_counts(docs, texts):
     assert got == {i: (len(texts[i].encode()), len(ids), len(ids) > 300) for i, ids in expected.items()}
 
 
+@pytest.mark.parametrize("path", [BYTES, WORDS])
+def test_words_of_any_length(path):
+    """Very long words are joined by themselves; made-up letters, so that joins compete."""
+    letters = random.Random(5)
+    long = ["".join(letters.choices(kind, k=size)) for kind in ("ab", "etaoin", string.ascii_lowercase) for size in (1999, 2000, 2001, 9000)]
+    texts = [*long, "a" * 30_001, f"to {long[3]} and {long[7]} the end", "é" * 2500 + "x", "the" * 2000, "", "short", " " * 5000 + "x", "=-" * 3000]
+    expected = encoded(path, dict(enumerate(texts)))
+    assert [ids.tolist() for ids in Encoder(path).ids(pa.array(texts))] == list(expected.values())
+
+
 def test_token_files(docs, texts):
     start, expected = 0, {}
     for doc_id, ids in sorted(encoded(WORDS, texts).items()):
