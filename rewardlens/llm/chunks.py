@@ -246,7 +246,16 @@ class Encoder:
         place = coded.indices.to_numpy(zero_copy_only=False).copy()
         own = pc.if_else(whole, texts, pc.list_element(lists, 0)).to_pylist() if len(texts) else []
         place[first[:-1]] = len(coded.dictionary) + np.arange(len(own))
-        pieces = [*map(" ".__add__, coded.dictionary.to_pylist()), *own]
+        words = coded.dictionary.to_pylist()
+        pieces = [*map(" ".__add__, words), *own]
+        if "" in words:
+            # Two spaces leave an empty piece between them. Both go to the piece that follows, as a tokenizer may join them.
+            between = place == words.index("")
+            between[first[1:] - 1] = False
+            at = np.flatnonzero(between)
+            doubled, number = np.unique(place[at + 1], return_inverse=True)
+            place[at], place[at + 1] = len(pieces), len(pieces) + 1 + number
+            pieces += ["", *(" " + pieces[one] for one in doubled.tolist())]
         known = list(map(self.kept.get, pieces))
         new = [number for number, tokens in enumerate(known) if tokens is None]
         if len(self.kept) + len(new) > KEPT_PIECES:

@@ -171,3 +171,11 @@ def test_token_alignment(spark, docs, texts, empty):
     got = {row["doc_id"]: tuple(row)[1:] for row in token_alignment.token_alignment(both, *files, chunk_bytes=1 << 16).collect()}
     assert got == dict(plain_alignment(texts | more, *files))
     assert token_alignment.token_alignment(empty, *files).count() == 0
+
+
+def test_two_spaces_are_aligned_as_one_token(spark):
+    """Made-up texts with letters that no token joins to a space, so that a tokenizer joins the two spaces instead."""
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    texts = dict(enumerate(["23  Ⅷ and  Ⅷ", "a  ा b  c  ा", "end.  Next  one", "Ⅷ Ⅷ", "b  "]))
+    rows = token_alignment.token_alignment(spark.createDataFrame([*texts.items()], "doc_id long, text string"), *files).collect()
+    assert {row["doc_id"]: tuple(row)[1:] for row in rows} == dict(plain_alignment(texts, *files))
