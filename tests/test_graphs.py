@@ -10,6 +10,7 @@ import pytest
 from conftest import data_root
 from rewardlens import jobs
 from rewardlens.functions.phone import normalize_phone
+from rewardlens.operators.graph import connected_components
 from rewardlens.plans import graphs
 from pyspark.sql import functions as F
 
@@ -152,3 +153,12 @@ def test_root_counts_on_random_graphs(spark, seed):
     rows = spark.createDataFrame([(f"n{a}", f"n{b}") for a, b in edges], "referrer_id string, referee_id string")
     got = {r["node_id"]: (r["depth"], r["roots"]) for r in graphs.referral_chain_depth(rows).collect()}
     assert got == {f"n{node}": value for node, value in expected.items()}
+
+
+def test_size_estimate_of_a_long_chain_stays_small(spark):
+    """A chain takes many rounds of joins; the planner's estimate must not multiply from round to round."""
+    links = spark.range(300).selectExpr("format_string('n%04d', id) AS u", "format_string('n%04d', id + 1) AS v")
+    nodes = spark.range(301).selectExpr("format_string('n%04d', id) AS node").withColumn("label", F.col("node"))
+    found = connected_components(links, nodes)
+    assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1 << 30
+    assert {tuple(row) for row in found.collect()} == {(f"n{i:04d}", "n0000") for i in range(301)}
