@@ -46,3 +46,19 @@ def test_stored_tables_join_without_a_shuffle(spark):
         assert rows_of_spark(rows) == rows_of_spark(jobs.enriched(spark, prefix))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+
+
+def test_referrals_and_purchases_move_once_to_be_distinct_and_joined(spark):
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        cleaned = audit.clean_all(load_tables(spark, str(data_root() / "odd")))
+        referrals, logs, purchases = (cleaned[name] for name in ("user_referrals", "user_referral_logs", "paid_transactions"))
+        granted = referrals.join(logs, referrals["referral_id"] == logs["user_referral_id"], "left")
+        bought = purchases.join(logs, purchases["transaction_id"] == logs["user_referral_id"], "left")
+        for rows in (granted, bought):
+            plan = rows._jdf.queryExecution().executedPlan().toString()
+            # One for the left side, two for the grant log: its copies, and its latest rows, which the join takes as they are.
+            assert plan.count("Exchange hashpartitioning") == 3
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
