@@ -11,9 +11,9 @@ import pytest
 from compare import rows_of_spark
 from conftest import data_root
 from rewardlens import jobs
-from rewardlens.plans import audit, quality
+from rewardlens.plans import audit, quality, reports
 from rewardlens.sources.bucketed import stored_tables
-from rewardlens.sources.tables import TABLE_NAMES, load_tables
+from rewardlens.sources.tables import RAW_SCHEMAS, TABLE_NAMES, load_tables
 
 
 def logged(caplog, spark, prefix):
@@ -52,7 +52,7 @@ def test_referrals_and_purchases_move_once_to_be_distinct_and_joined(spark):
     broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        cleaned = audit.clean_all(load_tables(spark, str(data_root() / "odd")))
+        cleaned = audit.clean_all({name: spark.createDataFrame([], schema) for name, schema in RAW_SCHEMAS.items()})
         referrals, logs, purchases = (cleaned[name] for name in ("user_referrals", "user_referral_logs", "paid_transactions"))
         granted = referrals.join(logs, referrals["referral_id"] == logs["user_referral_id"], "left")
         bought = purchases.join(logs, purchases["transaction_id"] == logs["user_referral_id"], "left")
@@ -62,3 +62,13 @@ def test_referrals_and_purchases_move_once_to_be_distinct_and_joined(spark):
             assert plan.count("Exchange hashpartitioning") == 3
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+
+
+def test_reward_summary_reads_the_audit_once(spark):
+    rows = spark.createDataFrame(
+        [("a", "r1", True, True, 10), ("a", "r1", True, True, 20), ("a", "r2", None, False, 5), ("a", None, True, True, 7), (None, "r3", False, False, 5)],
+        "referrer_id string, referral_id string, verdict boolean, v1 boolean, reward_days int",
+    )
+    summary = reports.referrer_reward_summary(rows)
+    assert "Join" not in summary._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(row) for row in summary.collect()} == {("a", 4, 2, 3, 0, 1, 20), (None, 1, 1, 0, 1, 0, 0)}
