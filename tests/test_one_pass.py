@@ -64,6 +64,13 @@ def test_referrals_and_purchases_move_once_to_be_distinct_and_joined(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
 
 
+def test_joins_move_only_what_a_report_reads(spark):
+    tables = audit.clean_all({name: spark.createDataFrame([], schema) for name, schema in RAW_SCHEMAS.items()})
+    plan = reports.rule_hit_counts(audit.audited_rows(audit.enrich_referrals(tables), jobs.AUDIT_DATE))._jdf.queryExecution().optimizedPlan().toString()
+    # The rules read no names, and no column of the leads, which match a referral once at most.
+    assert "trim(transaction_id" in plan and "trim(referee_name" not in plan and "source_category" not in plan
+
+
 def test_reward_summary_reads_the_audit_once(spark):
     rows = spark.createDataFrame(
         [("a", "r1", True, True, 10), ("a", "r1", True, True, 20), ("a", "r2", None, False, 5), ("a", None, True, True, 7), (None, "r3", False, False, 5)],
