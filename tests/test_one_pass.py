@@ -7,10 +7,12 @@ import tempfile
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import rows_of_spark
 from conftest import data_root
 from rewardlens import jobs
+from rewardlens.operators.row_id import with_row_id
 from rewardlens.plans import audit, quality, reports
 from rewardlens.sources.bucketed import stored_tables
 from rewardlens.sources.tables import RAW_SCHEMAS, TABLE_NAMES, load_tables
@@ -71,6 +73,14 @@ def test_joins_move_only_what_a_report_reads(spark):
     assert "trim(transaction_id" in plan and "trim(referee_name" not in plan and "source_category" not in plan
 
 
+def test_row_ids_move_the_rows_once(spark):
+    rows = with_row_id(spark.range(100).select((F.col("id") % 7).alias("x"), "id"), "row", ["x"])
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    # After the rows were put in order, only the number of rows in each range moves.
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert [row.row for row in rows.orderBy("x", "id").collect()] == [*range(100)]
+
+
 def test_reward_summary_reads_the_audit_once(spark):
     rows = spark.createDataFrame(
         [("a", "r1", True, True, 10), ("a", "r1", True, True, 20), ("a", "r2", None, False, 5), ("a", None, True, True, 7), (None, "r3", False, False, 5)],
