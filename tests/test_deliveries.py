@@ -54,6 +54,20 @@ def test_report_file(spark, prefix):
         assert (totals["valid_rows"], totals["invalid_rows"], totals["undecided_rows"]) == (found[True], found[False], found[None])
 
 
+def test_report_file_is_joined_from_parts(spark, prefix, monkeypatch):
+    """No task writes or parses more than a part, and the one file still has one header and every row once."""
+    monkeypatch.setattr(delivery, "PART_ROWS", 7)
+    report = jobs.referral_audit_report(spark, prefix).limit(40)
+    totals = delivery.deliver_report(report, tempfile.mkdtemp(prefix="run-", dir="/tmp")).first()
+    file = Path(totals["path"].removeprefix("file:"))
+    parts = [*file.parent.parent.glob("parts/*.csv")]
+    assert len(parts) >= 6 and all(len([*csv.reader(open(part, newline="", encoding="utf-8"))]) <= 8 for part in parts)
+    with open(file, newline="", encoding="utf-8") as text:
+        read = [*csv.reader(text)]
+    assert read[0] == report.columns and sorted(int(row[0]) for row in read[1:]) == sorted(row[0] for row in report.collect())
+    assert totals["report_rows"] == 40
+
+
 def test_change_feed(spark, prefix):
     """Each delivery's changes turn the report before it into a full audit of all rows so far, and ids stay with their rows."""
     root, cutoffs = tempfile.mkdtemp(prefix="run-", dir="/tmp"), jobs.DELIVERY_CUTOFFS[1:]
