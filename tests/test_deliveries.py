@@ -89,3 +89,13 @@ def test_change_feed(spark, prefix):
     assert {tuple(row) for row in read_current(spark, f"{root}/report").collect()} == {(row_id, *row) for row_id, row in rows.items()}
     again = jobs.audit_report_change_feed(spark, prefix, root, cutoffs)
     assert Counter(map(tuple, again.collect())) == Counter(feed)
+
+
+def test_changes_between_reports_with_copies(spark):
+    """Only surplus copies change, and both reports are dealt out once to find them."""
+    columns = "referral_id string, referral_at timestamp_ntz"
+    stored = spark.createDataFrame([(0, "a", None), (1, "a", None), (2, "a", None), (3, "b", None), (4, None, None)], f"{refresh.ROW_ID} long, {columns}")
+    fresh = spark.createDataFrame([("a", None), ("b", None), ("b", None), ("c", None), (None, None)], columns)
+    changes = refresh.report_changes(stored, fresh, 5)
+    assert "Join" not in changes.filter("change = 'removed'")._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(map(tuple, changes.collect())) == [("added", 5, "b", None), ("added", 6, "c", None), ("removed", 1, "a", None), ("removed", 2, "a", None)]
