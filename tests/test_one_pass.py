@@ -13,9 +13,9 @@ from compare import rows_of_spark
 from conftest import data_root
 from rewardlens import jobs
 from rewardlens.operators.row_id import with_row_id
-from rewardlens.plans import audit, quality, reports
+from rewardlens.plans import audit, pastaudits, quality, reports
 from rewardlens.sources.bucketed import stored_tables
-from rewardlens.sources.tables import RAW_SCHEMAS, TABLE_NAMES, load_tables
+from rewardlens.sources.tables import FEED_SCHEMAS, RAW_SCHEMAS, TABLE_NAMES, load_tables
 
 
 def logged(caplog, spark, prefix):
@@ -89,3 +89,11 @@ def test_reward_summary_reads_the_audit_once(spark):
     summary = reports.referrer_reward_summary(rows)
     assert "Join" not in summary._jdf.queryExecution().executedPlan().toString()
     assert {tuple(row) for row in summary.collect()} == {("a", 4, 2, 3, 0, 1, 20), (None, 1, 1, 0, 1, 0, 0)}
+
+
+def test_past_audits_move_no_copies_for_each_date(spark):
+    tables = {name: spark.createDataFrame([], schema) for name, schema in (RAW_SCHEMAS | FEED_SCHEMAS).items()}
+    history = pastaudits.audit_history(tables, tables["user_log_times"], tables["transaction_status_log"], jobs.HISTORY_MONTHS)
+    above, repeated, _ = history._jdf.queryExecution().executedPlan().toString().partition("Generate explode")
+    # After the rows were repeated, only the sums of each group move.
+    assert repeated and above.count("Exchange hashpartitioning") == 1
