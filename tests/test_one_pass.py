@@ -13,7 +13,7 @@ from compare import rows_of_spark
 from conftest import data_root
 from rewardlens import jobs
 from rewardlens.operators.row_id import with_row_id
-from rewardlens.plans import audit, pastaudits, quality, reports
+from rewardlens.plans import audit, pastaudits, quality, refresh, reports
 from rewardlens.sources.bucketed import stored_tables
 from rewardlens.sources.tables import FEED_SCHEMAS, RAW_SCHEMAS, TABLE_NAMES, load_tables
 
@@ -97,3 +97,24 @@ def test_past_audits_move_no_copies_for_each_date(spark):
     above, repeated, _ = history._jdf.queryExecution().executedPlan().toString().partition("Generate explode")
     # After the rows were repeated, only the sums of each group move.
     assert repeated and above.count("Exchange hashpartitioning") == 1
+
+
+def test_touched_referrals_are_picked_where_the_audit_deals_them_out(spark):
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        raw = {name: spark.createDataFrame([], schema) for name, schema in RAW_SCHEMAS.items()}
+        stored = refresh.report_of(raw, jobs.AUDIT_DATE)
+        whole, touched = (rows._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") for rows in (
+            stored, refresh.report_of_touched(raw, spark.createDataFrame([], "_touched string"), jobs.AUDIT_DATE)
+        ))
+        # One more than for all referrals: the touched ids.
+        assert touched == whole + 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+
+
+def test_referrals_without_an_id_are_judged_again(spark):
+    rows = spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], "referral_id string, n int")
+    for touched in ([("a",)], [("a",), (None,)]):
+        assert {row.n for row in refresh.of_touched(rows, spark.createDataFrame(touched, "_touched string")).collect()} == {1, 3}
