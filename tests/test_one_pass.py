@@ -13,7 +13,7 @@ from compare import rows_of_spark
 from conftest import data_root
 from rewardlens import jobs
 from rewardlens.operators.row_id import with_row_id
-from rewardlens.plans import audit, pastaudits, quality, refresh, reports
+from rewardlens.plans import audit, clean, pastaudits, quality, refresh, reports
 from rewardlens.sources.bucketed import stored_tables
 from rewardlens.sources.tables import FEED_SCHEMAS, RAW_SCHEMAS, TABLE_NAMES, load_tables
 
@@ -73,6 +73,39 @@ def test_joins_move_only_what_a_report_reads(spark):
     assert "trim(transaction_id" in plan and "trim(referee_name" not in plan and "source_category" not in plan
 
 
+def test_whole_rows_move_for_the_referral_and_its_referrer_only(spark):
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        raw = {name: spark.createDataFrame([], schema) for name, schema in RAW_SCHEMAS.items()}
+        tables = audit.clean_all(raw) | {"user_referrals": clean.placed_user_referrals(raw["user_referrals"])}
+        rows = audit.enrich_referrals(tables, keys=clean.placed_referral_keys(raw["user_referrals"]))
+        mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+        steps = rows._jdf.queryExecution().explainString(mode).split("\n\n")
+        wide = [step for step in steps if ") Exchange\n" in step and "referee_name" in step]
+        # The last two belong to the small lookups, which are broadcast otherwise.
+        assert [key for step in wide for key in ("_key", "referrer_id", "status_id", "reward_id") if key in step.partition("hashpartitioning")[2]] == [
+            "_key", "referrer_id", "status_id", "reward_id"
+        ]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+
+
+def test_leads_and_purchases_are_found_from_afar(spark):
+    # Made-up rows: ids that repeat with different purchases, rows without an id, copies, and purchases with two versions.
+    rows = [("a", "p1", "t1", "Lead"), ("a", "p2", "t2", "Lead"), ("a", "p1", "t2", "Partner"), (" ", "p1", "t1", "Lead"), (None, "p2", None, "Lead"), (None, None, "t2", None)]
+    made = {
+        "user_referrals": [(i, "r", who, "N", "1", source, "2024-01-01T00:00:00Z", None, 1, None, bought) for i, who, bought, source in rows * 2],
+        "paid_transactions": [("t1", s, None, "X", "NEW", None) for s in ("PAID", "REFUNDED", " PAID")] + [("t2", "PAID", None, "Y", "NEW", None)],
+        "lead_log": [(1, "p1", "Web"), (2, "p2", None), (3, "p1", "Mail")],
+    }
+    raw = {name: spark.createDataFrame(made.get(name, []), schema) for name, schema in RAW_SCHEMAS.items()}
+    tables = audit.clean_all(raw)
+    placed = tables | {"user_referrals": clean.placed_user_referrals(raw["user_referrals"])}
+    found = rows_of_spark(audit.enrich_referrals(placed, keys=clean.placed_referral_keys(raw["user_referrals"])))
+    assert found == rows_of_spark(audit.enrich_referrals(tables)) and found.total() == 10
+
+
 def test_row_ids_move_the_rows_once(spark):
     rows = with_row_id(spark.range(100).select((F.col("id") % 7).alias("x"), "id"), "row", ["x"])
     plan = rows._jdf.queryExecution().executedPlan().toString()
